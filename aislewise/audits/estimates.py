@@ -33,8 +33,10 @@ def estimate_log_scale(events: DataFrame) -> DataFrame:
     daily = events.groupBy(utc_date(event_instant(events)).alias("day")).agg(
         F.count("*").alias("events"), *[_distinct_sketch(value).alias(name) for name, value in counted.items()]
     )
+    no_events = events.sparkSession.range(1).toDF("events")
     return (
-        daily.withColumn("period", F.explode(F.array_compact(F.array(F.col("day").cast("string"), F.lit("all")))))
+        daily.unionByName(no_events, allowMissingColumns=True)
+        .withColumn("period", F.explode(F.array_compact(F.array(F.col("day").cast("string"), F.lit("all")))))
         .groupBy("period")
         .agg(
             F.sum("events").alias("events"),

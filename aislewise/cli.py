@@ -25,7 +25,7 @@ Result = DataFrame | Mapping[str, DataFrame] | None
 _PATH_HELP = {
     "exports": "CSV export files, plain or gzip",
     "log": "the raw event log",
-    "delivery": "the late events",
+    "delivery": "the delivered events",
     "events": "the cleaned events",
     "profile": "the user profile table",
     "behavior": "the user behaviour table",
@@ -110,8 +110,8 @@ def build_parser() -> argparse.ArgumentParser:
     study = command("study", run_study, "log", "output")
     study.add_argument("--rebuild", action="store_true", help="redo finished stages too")
 
-    command("store-events", late_deliveries.create_event_store, "log", "store")
-    command("merge-events", late_deliveries.merge_delivery, "delivery", "store")
+    delivery = command("merge-events", late_deliveries.merge_delivery, "delivery", "store")
+    delivery.add_argument("--origin", help="the tag for the inserted events")
     command("store-profiles", late_deliveries.create_profile_store, "log", "store")
     command("refresh-profiles", late_deliveries.refresh_profiles, "log", "delivery", "store")
 

@@ -112,15 +112,16 @@ def category_value_counts(
     )
 
 
-def collapse_rare_values(
+def frequent_values(
     events: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS, rare_share: float = RARE_SHARE
-) -> DataFrame:
-    """Replace rare values with `other`, separately in each column.
-
-    The lookup holds the frequent values, of which a column has under `2 / rare_share` however long the log is.
-    """
+) -> Lookup:
+    """The values that are not rare. A column has under `2 / rare_share` of them, however long the log is."""
     counts = category_value_counts(events, columns, rare_share)
-    frequent = Lookup(counts.where("NOT is_rare").drop("events"), ["column_name", "category_value"])
+    return Lookup(counts.where("NOT is_rare").drop("events"), ["column_name", "category_value"])
+
+
+def collapse_rare_values(events: DataFrame, frequent: Lookup, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """Replace every value that is not among the `frequent_values` of its column with `other`."""
     for name in columns:
         keyed = events.withColumns({"column_name": F.lit(name), "category_value": F.col(name)})
         kept = F.when(F.col("is_rare").isNotNull(), F.col(name)).otherwise(OTHER)
@@ -143,5 +144,8 @@ def clean_events(raw: DataFrame, rare_share: float = RARE_SHARE) -> DataFrame:
     if ARRIVAL_POSITION not in raw.columns:
         raw = raw.withColumn(ARRIVAL_POSITION, F.monotonically_increasing_id())
     events = standardize_events(raw.select(ARRIVAL_POSITION, *EVENT_COLUMNS))
-    ordered = order_events(collapse_rare_values(events, rare_share=rare_share))
-    return ordered.select(ARRIVAL_POSITION, STORED_POSITION, *CLEAN_EVENT_COLUMNS)
+    frequent = frequent_values(events, rare_share=rare_share)
+    # The levels are derived after the sort, which keeps it narrow. Only a broadcast lookup preserves its order.
+    cleaned = collapse_rare_values(split_category_path(order_events(events.drop(*CATEGORY_LEVELS))), frequent)
+    in_order = cleaned if frequent.is_small else cleaned.orderBy(STORED_POSITION)
+    return in_order.select(ARRIVAL_POSITION, STORED_POSITION, *CLEAN_EVENT_COLUMNS)

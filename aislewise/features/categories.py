@@ -27,7 +27,7 @@ def smoothed_rates(counts: DataFrame, prior_views: float = PRIOR_VIEWS) -> DataF
     three views and one sale does not top the list.
     """
     views, purchases = F.col("cat_view_count"), F.col("cat_purchase_count")
-    shop_rate = counts.agg(eps_ratio(F.sum(purchases), F.sum(views))).scalar()
+    shop_rate = counts.agg(eps_ratio(F.sum(purchases), F.sum(views))).first()[0] or 0.0
     return counts.where(views > 0).withColumns(
         {
             "cat_conversion_rate": eps_ratio(purchases, views),

@@ -16,6 +16,11 @@ def sql_double(number: float) -> str:
     return f"double('{float(number)!r}')"
 
 
+def double_array(columns: Sequence[str]) -> str:
+    """SQL text for an array of the columns as doubles, with NaN as null."""
+    return "array(" + ", ".join(f"nanvl(double({quoted(name)}), NULL)" for name in columns) + ")"
+
+
 def path_part(path: Column, index: int) -> Column:
     """One zero-based piece of a dotted path; null if the path is shorter."""
     return F.get(F.split(path, r"\."), index)

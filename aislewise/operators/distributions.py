@@ -6,11 +6,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.functions.numeric import is_finite, nan_to_null, sample_std
+from aislewise.functions.numeric import is_finite, nan_to_null
 from aislewise.functions.text import quoted
+from aislewise.operators.moments import column_moments
 from aislewise.operators.ordering import with_position
 from aislewise.operators.quantiles import QUARTILES, column_quantiles, exact_quantiles
-from aislewise.operators.reshape import fill_grid, melt
+from aislewise.operators.reshape import fill_grid
 from aislewise.operators.skew import Lookup
 from aislewise.sources.tables import small_table
 
@@ -54,11 +55,11 @@ def missing_values(df: DataFrame) -> DataFrame:
 
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles, in one row per column."""
-    value = nan_to_null(F.col("value"))
-    per_column = melt(df, columns).groupBy("column_name").agg(F.count(value), F.avg(value), sample_std(value))
-    moments = {name: figures for name, *figures in per_column.collect()}
     quantiles = column_quantiles(df, columns, (0, *QUARTILES, 1))
-    rows = [(name, *moments.get(name, (0, None, None)), *quantiles.get(name, [None] * 5)) for name in columns]
+    rows = [
+        (name, moments.present, moments.mean, moments.sample_std, *quantiles.get(name, [None] * 5))
+        for name, moments in column_moments(df, columns).items()
+    ]
     return small_table(df.sparkSession, rows, _DESCRIPTION)
 
 

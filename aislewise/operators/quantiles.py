@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.numeric import nan_to_null
 from aislewise.operators.ordering import with_running_totals
-from aislewise.operators.reshape import melt
+from aislewise.operators.reshape import indexed_values
 from aislewise.operators.skew import Lookup
 from aislewise.session import heavy_key_rows
 
@@ -36,23 +36,14 @@ def exact_quantiles(df: DataFrame, column: str, probabilities: Probabilities, by
     holds_wanted_rank = f"exists({positions}, p -> ceil(p) >= first_rank AND floor(p) < first_rank + copies)"
 
     cell_counts = values.groupBy(*by, "cell").agg(
-        F.count("*").alias("copies"), (F.min("value") < F.max("value")).alias("is_mixed")
+        F.count("*").alias("copies"), F.min("value").alias("lowest"), F.max("value").alias("highest")
     )
     cells = with_running_totals(cell_counts, by, ["cell"], ["copies"], spread=False).selectExpr(
-        *by, "cell", "is_mixed", "copies", "copies_running - copies AS first_rank", "copies_total AS value_count"
+        *cell_counts.columns, "copies_running - copies AS first_rank", "copies_total AS value_count"
     )
-    wanted = Lookup(cells.where(holds_wanted_rank), [*by, "cell"])
-    crowded = wanted.table.where(F.col("is_mixed") & (F.col("copies") > heavy_key_rows(df.sparkSession)))
-
-    candidates = (
-        wanted.attach_to(values, "inner")
-        .groupBy(*by, "cell", "first_rank", "value_count", "value")
-        .agg(F.count("*").alias("copies"))
-    )
-    ranked = with_running_totals(candidates, [*by, "cell"], ["value"], ["copies"], spread=not crowded.isEmpty())
     # At most two values per probability pass the filter, which bounds the collected list.
     neighbours = (
-        ranked.withColumn("first_rank", F.expr("first_rank + copies_running - copies"))
+        _rank_values(values, Lookup(cells.where(holds_wanted_rank), [*by, "cell"]))
         .where(holds_wanted_rank)
         .groupBy(*by, "value_count")
         .agg(F.collect_list(F.struct("first_rank", "value")).alias("neighbours"))
@@ -60,6 +51,21 @@ def exact_quantiles(df: DataFrame, column: str, probabilities: Probabilities, by
     return neighbours.select(*by, "value_count", F.transform(F.expr(positions), _interpolate).alias("quantiles"))
 
 
+def _rank_values(values: DataFrame, cells: Lookup) -> DataFrame:
+    """The distinct values in the given cells, each with its number of `copies` and the `first_rank` among them."""
+    largest_mixed_cell = cells.table.where("lowest < highest").agg(F.max("copies")).first()[0]
+    if largest_mixed_cell is None:
+        return cells.table.withColumnRenamed("lowest", "value")
+    tally = (
+        cells.attach_to(values, "inner")
+        .groupBy(*cells.keys, "first_rank", "value_count", "value")
+        .agg(F.count("*").alias("copies"))
+    )
+    spread = largest_mixed_cell > heavy_key_rows(values.sparkSession)
+    ranked = with_running_totals(tally, cells.keys, ["value"], ["copies"], spread=spread)
+    return ranked.withColumn("first_rank", F.expr("first_rank + copies_running - copies"))
+
+
 def _positions(probabilities: Probabilities) -> str:
     """SQL for the zero-based ranks. Dividing last keeps a whole rank whole, where 0.28 * 25 would not be."""
     fractions = [Fraction(str(probability)) for probability in probabilities]
@@ -76,8 +82,8 @@ def _interpolate(position: Column) -> Column:
 
 def column_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Probabilities) -> dict[str, list[float]]:
     """The quantiles of several columns as Python numbers. A column without values has no entry."""
-    rows = exact_quantiles(melt(df, columns), "value", probabilities, by=["column_name"]).collect()
-    return {row.column_name: row.quantiles for row in rows}
+    rows = exact_quantiles(indexed_values(df, columns), "value", probabilities, by=["index"]).collect()
+    return {columns[index]: quantiles for index, _, quantiles in sorted(rows)}
 
 
 def summarize_per_key(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from aislewise.functions.text import quoted
+from aislewise.functions.text import double_array, quoted
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -22,6 +22,11 @@ def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), name:
     return doubles.unpivot(list(keep), measures, name, "value")
 
 
+def indexed_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A leaner `melt` for statistics on many columns: each column's `index` and its `value`, with NaN as null."""
+    return df.selectExpr(f"posexplode({double_array(columns)}) AS (index, value)")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables that have the same columns."""
     return reduce(DataFrame.unionByName, tables)

@@ -8,22 +8,23 @@ from aislewise.events.duplicates import distinct_events, unseen_events
 from aislewise.features.profile import user_profile
 from aislewise.operators.skew import Lookup
 from aislewise.schemas import EVENT_COLUMNS, USER
+from aislewise.sources.files import list_folder
 from aislewise.sources.keyed_table import KeyedTable
 from aislewise.sources.tables import read_events
 from aislewise.workspace import pin
 
 
-def create_event_store(spark: SparkSession, log: str, store: str) -> None:
-    """Start a Parquet table that holds each distinct event of a raw log once, with the origin `stored`."""
-    distinct_events(read_events(spark, log)).withColumn("origin", F.lit("stored")).write.parquet(store, "overwrite")
+def merge_delivery(spark: SparkSession, delivery: str, store: str, *, origin: str = "late") -> DataFrame:
+    """Append the delivered events that a Parquet table lacks, tagged with `origin`, and return the table.
 
-
-def merge_delivery(spark: SparkSession, delivery: str, store: str) -> DataFrame:
-    """Append the delivered events that the store lacks, with the origin `late`, and return the store."""
-    stored = spark.read.parquet(store)
-    unseen = unseen_events(read_events(spark, delivery), stored)
-    unseen.withColumn("origin", F.lit("late")).write.parquet(store, "append")
-    return spark.read.schema(stored.schema).parquet(store)
+    The first delivery starts the table. Nothing stored is ever rewritten.
+    """
+    events = read_events(spark, delivery)
+    is_started = any(list_folder(spark, store))
+    unseen = unseen_events(events, spark.read.parquet(store)) if is_started else distinct_events(events)
+    tagged = unseen.withColumn("origin", F.lit(origin))
+    tagged.write.parquet(store, "append")
+    return spark.read.schema(tagged.schema).parquet(store)
 
 
 def create_profile_store(spark: SparkSession, log: str, store: str) -> None:

@@ -13,6 +13,7 @@ from aislewise.preparation.feature_sets import CAPPED_FEATURES, EVENT_STAGE_FEAT
 from aislewise.preparation.scaling import Caps, Scaler
 from aislewise.preparation.split import SEED, SPLIT, TEST_SHARE, assign_split, summarize_split, training_users
 from aislewise.schemas import LABEL, USER
+from aislewise.sources.files import require_apart
 from aislewise.sources.tables import read_events, read_users, write_table, write_tables
 from aislewise.workspace import cached
 
@@ -21,14 +22,14 @@ logger = logging.getLogger(__name__)
 
 def build_profile(spark: SparkSession, log: str, output: str) -> DataFrame:
     """Write the 20-column user profile of a raw log."""
+    require_apart(spark, log, output)
     return write_table(user_profile(read_events(spark, log)), output)
 
 
 def build_behavior(spark: SparkSession, events: str, output: str) -> DataFrame:
     """Write the 46-column behaviour table of cleaned events."""
-    behavior = UserBehavior(read_events(spark, events))
-    with behavior.cached():
-        return write_table(behavior.table(), output)
+    require_apart(spark, events, output)
+    return write_table(UserBehavior(read_events(spark, events)).table(), output)
 
 
 def split_profile(
@@ -42,6 +43,7 @@ def split_profile(
     stratify: bool = True,
 ) -> DataFrame:
     """Write the profile with a `split` column, the cart rate clipped to 0..1 and the columns in `drop` removed."""
+    require_apart(spark, profile, output)
     users = read_users(spark, profile).drop(*drop)
     if "cart_rate" in users.columns:
         users = users.withColumn("cart_rate", clip(F.col("cart_rate"), 0.0, 1.0))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.numeric import clip, nan_to_null
 from aislewise.functions.text import quoted, sql_double
+from aislewise.operators.moments import Moments, column_moments
 from aislewise.operators.quantiles import column_quantiles
-from aislewise.operators.reshape import melt
 from aislewise.sources.tables import small_table
 
 
@@ -52,29 +52,12 @@ class Scaler:
         `median` fills with the exact median, then takes the mean and population deviation of the filled values.
         `mean` takes the mean and sample deviation of the present values, so that a gap ends up as 0.
         """
-        long = melt(train, columns).withColumn("value", nan_to_null(F.col("value")))
-        per_column = long.groupBy("column_name").agg(
-            F.count("*").alias("rows"),
-            F.count("value").alias("present"),
-            F.expr("if(min(value) = max(value), min(value), avg(value)) AS mean"),
-            F.expr("if(min(value) = max(value), 0, var_pop(value) * count(value)) AS scatter"),
-        )
-        moments = {name: figures for name, *figures in per_column.where("present > 0").collect()}
         medians = column_quantiles(train, columns, [0.5]) if fill == "median" else {}
-
-        def figures(name: str) -> tuple[float, float, float]:
-            if name not in moments:
-                return 0.0, 0.0, 1.0
-            rows, present, mean, scatter = moments[name]
-            if fill == "mean":
-                return mean, mean, math.sqrt(scatter / max(present - 1, 1)) or 1.0
-            # The filled values are a second sample with no spread of its own, pooled with the present ones.
-            (median,) = medians[name]
-            filled_share = (rows - present) / rows
-            pooled_scatter = scatter + present * filled_share * (median - mean) ** 2
-            return median, mean + filled_share * (median - mean), math.sqrt(pooled_scatter / rows) or 1.0
-
-        return cls(tuple(columns), *zip(*[figures(name) for name in columns]))
+        figures = [
+            _filled_with(medians[name][0], moments) if name in medians else _filled_with_mean(moments)
+            for name, moments in column_moments(train, columns).items()
+        ]
+        return cls(tuple(columns), *zip(*figures))
 
     def restricted_to(self, columns: Sequence[str]) -> "Scaler":
         """The same figures for fewer columns."""
@@ -96,3 +79,16 @@ class Scaler:
         """The fitted figures, one row per feature."""
         rows = zip(self.columns, self.fills, self.means, self.deviations)
         return small_table(spark, rows, "feature string, fill_value double, mean double, deviation double")
+
+
+def _filled_with(fill: float, moments: Moments) -> tuple[float, float, float]:
+    """The filled values are a second sample with no spread of its own, pooled with the present ones."""
+    rows, present, mean, scatter = moments
+    filled_share = (rows - present) / rows
+    pooled_scatter = scatter + present * filled_share * (fill - mean) ** 2
+    return fill, mean + filled_share * (fill - mean), math.sqrt(pooled_scatter / rows) or 1.0
+
+
+def _filled_with_mean(moments: Moments) -> tuple[float, float, float]:
+    mean = moments.mean or 0.0
+    return mean, mean, moments.sample_std or 1.0

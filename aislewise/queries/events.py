@@ -42,5 +42,5 @@ def event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log after the late delivery is merged in, with every event once."""
     store = scratch_folder(spark, "event-store")
-    late_deliveries.create_event_store(spark, table_path(data_dir, "raw_events"), store)
+    late_deliveries.merge_delivery(spark, table_path(data_dir, "raw_events"), store, origin="stored")
     return late_deliveries.merge_delivery(spark, table_path(data_dir, "late_events"), store)

@@ -1,6 +1,7 @@
 """Folder listings and small JSON documents on any file system that Spark can reach."""
 
 import json
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -11,6 +12,30 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Names of the entries of a folder, apart from hidden ones. A file lists itself, and an absent path nothing."""
+    file_system, location = _locate(spark, path)
+    statuses = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (status.getPath().getName() for status in statuses)
+    return (name for name in names if not name.startswith(("_", ".")))
+
+
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Raise if writing `output` would replace `source`. Spark would delete it before reading it."""
+    source_uri, output_uri = (
+        file_system.makeQualified(location).toString()
+        for file_system, location in (_locate(spark, source), _locate(spark, output))
+    )
+    if f"{source_uri}/".startswith(f"{output_uri}/"):
+        raise ValueError(f"The output {output} would replace the input {source}.")
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders directly under `parent` that Spark has written to the end."""
     file_system, markers = _locate(spark, f"{parent}/*/_SUCCESS")

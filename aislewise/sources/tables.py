@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from aislewise import schemas
 from aislewise.session import run_concurrently
+from aislewise.sources.files import exists, list_folder
 
 _CSV_DIALECT = {"header": True, "escape": '"', "timeZone": "UTC"}
 _CSV_WRITE = {
@@ -20,6 +21,8 @@ _CSV_WRITE = {
 }
 # With a null marker that no field holds, a bare empty field reads as null and a quoted one as empty text.
 _CSV_READ = {**_CSV_DIALECT, "nullValue": "\0", "mode": "FAILFAST"}
+# Allowing line breaks inside fields keeps Spark from splitting a file, so it is only for tables written in parts.
+_CSV_READ_PARTS = {**_CSV_READ, "multiLine": True, "lineSep": "\n"}
 
 _EVENT_TYPES = {
     **schemas.EVENT_SCHEMA,
@@ -39,7 +42,7 @@ def read_table(spark: SparkSession, path: str, known_types: Mapping[str, str] |
     """Read a table. CSV types are inferred, in an extra pass, unless `known_types` covers the header."""
     if is_parquet(path):
         return spark.read.parquet(path)
-    reader = spark.read.options(**_CSV_READ)
+    reader = spark.read.options(**(_CSV_READ_PARTS if exists(spark, f"{path}/_SUCCESS") else _CSV_READ))
     if known_types:
         header = reader.csv(path).columns
         if header and all(name in known_types for name in header):
@@ -72,13 +75,15 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a table, replacing earlier output, and return a view of what was stored."""
+    """Write a table and return a view of what was stored. An earlier table is replaced; anything else is refused."""
+    if not all(name.startswith("part-") for name in list_folder(df.sparkSession, path)):
+        raise FileExistsError(f"{path} exists and is not an earlier output table.")
     reader = df.sparkSession.read.schema(df.schema)
     if is_parquet(path):
         df.write.mode("overwrite").parquet(path)
         return reader.parquet(path)
     df.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
-    return reader.options(**_CSV_READ, timestampFormat=schemas.EVENT_TIME_FORMAT).csv(path)
+    return reader.options(**_CSV_READ_PARTS, timestampFormat=schemas.EVENT_TIME_FORMAT).csv(path)
 
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

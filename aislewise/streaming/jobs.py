@@ -4,8 +4,7 @@ A job's folder holds `table` and `checkpoint`. Started again on the same folder,
 neither loses nor repeats an event.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
@@ -18,6 +17,7 @@ from aislewise.events.cleaning import add_type_indicators, drop_incomplete_event
 from aislewise.exploration.funnels import session_stages
 from aislewise.features.categories import smoothed_rates
 from aislewise.schemas import USER
+from aislewise.session import default_settings
 from aislewise.sources.keyed_table import KeyedTable
 from aislewise.streaming.inbox import BATCH_BYTES, read_inbox, replay_log
 from aislewise.streaming.incremental import running_category_counts, running_profile
@@ -59,7 +59,9 @@ class StreamJob:
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         if self.mode == "append":
             return writer.start(f"{folder}/table", format="parquet")
-        with _state_store_defaults(spark):
+        # A stream copies its settings when it starts. Its partitions are never coalesced, so one per core is enough.
+        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with default_settings(spark, _STATE_STORE_DEFAULTS | partitions):
             return writer.foreachBatch(partial(self._store, self._table(spark, folder))).start()
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
@@ -88,19 +90,6 @@ class StreamJob:
             write(batch, batch_id)
 
 
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings that the session leaves open while a stream starts and takes its own copy of them."""
-    unset = [key for key in _STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_STORE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def _clean_arrivals(raw: DataFrame) -> DataFrame:
     return add_type_indicators(standardize_events(drop_incomplete_events(raw)))
 

@@ -10,8 +10,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.session import default_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_COALESCE_CACHED_PLANS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _setup_lock = threading.Lock()
 
 
@@ -48,7 +51,8 @@ def pin(df: DataFrame) -> DataFrame:
 def cached(*tables: DataFrame) -> Iterator[None]:
     """Cache tables for the length of a block. Lost partitions are recomputed from their lineage."""
     for table in tables:
-        table.persist()
+        with default_settings(table.sparkSession, _COALESCE_CACHED_PLANS):
+            table.persist()
     try:
         yield
     finally:

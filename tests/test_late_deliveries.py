@@ -24,7 +24,7 @@ def stored(spark, tmp_path):
 
 def test_merging_in_parts_and_again_stores_each_event_once(spark, stored, tmp_path):
     store = f"{tmp_path}/store"
-    late_deliveries.create_event_store(spark, stored("log", HAND_EVENTS), store)
+    late_deliveries.merge_delivery(spark, stored("log", HAND_EVENTS), store, origin="stored")
     late_deliveries.merge_delivery(spark, stored("part", DELIVERY[:1]), store)
     for _ in range(2):
         merged = late_deliveries.merge_delivery(spark, stored("delivery", DELIVERY), store)
