@@ -2,12 +2,14 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.audits.findings import FAIL
+from aislewise.errors import InputError
 from aislewise.models.purchase_model import LEARNERS, Learner
 from aislewise.plans import audits, event_log, late_deliveries, training, user_tables
 from aislewise.plans.comparison import compare_models
@@ -33,6 +35,7 @@ _PATH_HELP = {
     "inbox": "the folder into which Parquet files of raw events arrive",
     "output": "where to write",
 }
+_LEARNER_HELP = "linear (the default), boosted or network, with any settings: network,epochs=8,learning_rate=0.002"
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,10 +50,20 @@ def run_stream(spark: SparkSession, name: str, inbox: str, output: str, every: s
     return STREAM_JOBS[name].read(spark, output)
 
 
-def _learner(name: str) -> Learner:
+def _learner(text: str) -> Learner:
+    """A learner from its name and any numeric settings, as in `boosted,trees=100,learning_rate=0.1`."""
+    name, *settings = text.split(",")
     if name not in LEARNERS:
         raise argparse.ArgumentTypeError(f"choose from {', '.join(LEARNERS)}")
-    return LEARNERS[name]()
+    try:
+        return LEARNERS[name](**{key: json.loads(value) for key, value in map(_setting, settings)})
+    except (TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"the settings and their defaults are {LEARNERS[name]()}") from error
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -59,7 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
         prog="aislewise", description="A table's path is Parquet if it ends in .parquet, else CSV with a header."
     )
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", action="append", type=_setting, metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print of each result")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
@@ -104,7 +117,7 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("--threshold", type=float, help="the score from which a user is predicted to buy")
     train.add_argument("--with-features", action="store_true", help="write the features beside the predictions")
     for job in (train, command("score", training.score_log, "profile", "log", "output")):
-        job.add_argument("--learner", type=_learner, default="linear", metavar="|".join(LEARNERS))
+        job.add_argument("--learner", type=_learner, default="linear", help=_LEARNER_HELP)
         job.add_argument("--retrain", action="store_true", help="train even if a model is saved")
     command("compare", compare_models, "profile", "behavior", "output")
     study = command("study", run_study, "log", "output")
@@ -129,13 +142,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and print its results. The exit status is 1 if an audit has a failed check."""
+    """Run one job and print its results. The exit status is 1 if it refuses its input or an audit check fails."""
     arguments = vars(build_parser().parse_args(argv))
     job, master, settings, rows = (arguments.pop(name) for name in ("job", "master", "conf", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("aislewise").setLevel(logging.INFO)
 
-    result = job(build_session(master, dict(setting.split("=", 1) for setting in settings)), **arguments)
+    try:
+        result = job(build_session(master, dict(settings or ())), **arguments)
+    except (InputError, FileExistsError) as error:
+        logging.error("%s", error)
+        return 1
     tables = {"result": result} if isinstance(result, DataFrame) else result or {}
     for name, table in tables.items() if rows else ():
         print(name)

@@ -27,7 +27,8 @@ def estimate_ranking_metrics(scores: DataFrame, by: Sequence[str] = RUN) -> Data
     # A binary search, unrolled so that it stays in generated code, for the number of cuts below the score.
     located = located.withColumn("below", F.lit(0))
     for stride in (2**power for power in reversed(range(_SEARCH_STEPS))):
-        located = located.withColumn("below", F.expr(f"below + if(get(cuts, below + {stride - 1}) < pred_score, {stride}, 0)"))
+        advanced = F.expr(f"below + if(get(cuts, below + {stride - 1}) < pred_score, {stride}, 0)")
+        located = located.withColumn("below", advanced)
     levels = located.withColumn("pred_score", F.expr("2 * below + if(get(cuts, below) = pred_score, 1, 0)"))
 
     return (

@@ -60,7 +60,8 @@ def score_ladder(scores: DataFrame, by: Sequence[str] = RUN, *, spread: bool = T
     rungs = scores.groupBy(*by, F.col("pred_score").alias("threshold")).agg(
         F.count_if(is_buyer()).alias("buyers"), F.count_if(~is_buyer()).alias("others"), F.lit(1).alias("rungs")
     )
-    return with_running_totals(rungs, by, [F.desc("threshold")], ["buyers", "others", "rungs"], spread=spread).selectExpr(
+    ladder = with_running_totals(rungs, by, [F.desc("threshold")], ["buyers", "others", "rungs"], spread=spread)
+    return ladder.selectExpr(
         *by,
         "rungs_running AS point",
         "threshold",
@@ -85,7 +86,12 @@ def evaluate(scores: DataFrame, by: Sequence[str] = RUN, threshold: float = DECI
     """The confusion matrix and the eight `METRICS`. The two areas are null where a class they need is absent."""
     buyers, others, predicted = F.col("buyers"), F.col("others"), F.col("threshold") >= threshold
     chance = clip(F.col("threshold"), _LOG_LOSS_EPSILON, 1 - _LOG_LOSS_EPSILON)
-    outcomes = {"tp": (predicted, buyers), "fp": (predicted, others), "fn": (~predicted, buyers), "tn": (~predicted, others)}
+    outcomes = {
+        "tp": (predicted, buyers),
+        "fp": (predicted, others),
+        "fn": (~predicted, buyers),
+        "tn": (~predicted, others),
+    }
     return (
         score_ladder(scores, by)
         .groupBy(*by)

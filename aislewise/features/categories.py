@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aislewise.events.cleaning import is_type
 from aislewise.functions.numeric import eps_ratio, flag
-from aislewise.operators.quantiles import exact_quantiles
+from aislewise.operators.quantiles import column_quantiles
 from aislewise.workspace import pin
 
 PRIOR_VIEWS = 20
@@ -41,5 +41,6 @@ def conversion_by_category(
 ) -> DataFrame:
     """Counts and rates per viewed category of distinct events, flagging rates at or above `high_quantile`."""
     rates = smoothed_rates(pin(category_counts(events)), prior_views)
-    bar = exact_quantiles(rates, "cat_conversion_rate_smooth", [high_quantile]).selectExpr("quantiles[0]").scalar()
-    return rates.withColumn("is_high_conversion_category", flag(F.col("cat_conversion_rate_smooth") >= bar))
+    smoothed = "cat_conversion_rate_smooth"
+    (bar,) = column_quantiles(rates, [smoothed], [high_quantile]).get(smoothed, [None])
+    return rates.withColumn("is_high_conversion_category", flag(F.col(smoothed) >= bar))

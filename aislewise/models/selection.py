@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from aislewise.models.inputs import INPUTS, TrainingSet
 from aislewise.operators.correlation import correlate
+from aislewise.operators.small_tables import small_table
 from aislewise.schemas import LABEL
-from aislewise.sources.tables import small_table
 
 PRUNING_CORRELATION = 0.95
 LOSS_WEIGHT = 0.05

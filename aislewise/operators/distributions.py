@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from aislewise.functions.numeric import is_finite, nan_to_null
 from aislewise.functions.text import quoted
 from aislewise.operators.moments import column_moments
-from aislewise.operators.ordering import with_position
 from aislewise.operators.quantiles import QUARTILES, column_quantiles, exact_quantiles
 from aislewise.operators.reshape import fill_grid
 from aislewise.operators.skew import Lookup
-from aislewise.sources.tables import small_table
+from aislewise.operators.small_tables import ranked_table, small_table
 
 # A value must pass a fence by more than floating-point noise to be an outlier.
 _FENCE_TOLERANCE = 1e-9
@@ -44,13 +43,10 @@ def missing_conditions(df: DataFrame) -> dict[str, str]:
 
 def missing_values(df: DataFrame) -> DataFrame:
     """Count and share of missing values per column, with the worst column at `position` 1."""
-    counts = [f"count_if({condition}) AS {quoted(name)}" for name, condition in missing_conditions(df).items()]
-    report = (
-        df.selectExpr("count(*) AS _rows", *counts)
-        .unpivot("_rows", None, "column_name", "missing")
-        .selectExpr("column_name", "missing", "try_divide(missing, _rows) AS missing_share")
-    )
-    return with_position(report, [F.desc("missing"), "column_name"])
+    conditions = missing_conditions(df)
+    total, *counts = df.selectExpr("count(*)", *[f"count_if({test})" for test in conditions.values()]).first()
+    rows = [(name, count, count / total if total else None) for name, count in zip(conditions, counts)]
+    return ranked_table(df.sparkSession, rows, "column_name string, missing bigint, missing_share double")
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

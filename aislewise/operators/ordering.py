@@ -8,6 +8,7 @@ the state of the groups that cross a boundary. The result is the same either way
 from collections.abc import Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,15 +107,16 @@ def with_previous(df: DataFrame, by: Sequence[str], order: Order, column: str, n
     return null_safe_join(local, F.broadcast(carried), part, "left").select(*df.columns, previous.alias(name))
 
 
-def with_position(report: DataFrame, order: Order, by: Sequence[str] = (), name: str = "position") -> DataFrame:
-    """Number the rows of a short report, such as one with a row per column or per model, from 1."""
+def with_position(report: DataFrame, order: Order, by: Sequence[str], name: str = "position") -> DataFrame:
+    """Number the rows of each group from 1, for reports whose groups are known to be short."""
     return report.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
 
 
 def top_rows(df: DataFrame, order: Order, count: int, by: Sequence[str] = (), name: str = "position") -> DataFrame:
-    """The first `count` rows of each group, numbered from 1."""
+    """The first `count` rows of each group, or of the whole table, numbered from 1."""
     if not by:
-        return with_position(df.orderBy(*order).limit(count), order, name=name)
+        top = df.orderBy(*order).limit(count).toArrow()
+        return df.sparkSession.createDataFrame(top.append_column(name, pa.array(range(1, len(top) + 1), pa.int32())))
     if count <= int(df.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
         # Up to this limit Spark trims each group in every task before the shuffle.
         return with_position(df, order, by, name).where(F.col(name) <= count)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewise.models.inputs import Preprocessor, TrainingSet
 from aislewise.models.selection import correlated_with_earlier, fit_sparse_logistic
 from aislewise.models.trees import forest_importances
+from aislewise.operators.small_tables import small_table
 from aislewise.plans.user_tables import modelling_users
 from aislewise.preparation.feature_sets import CANDIDATE_FEATURES, CAPPED_FEATURES, FeatureSet
 from aislewise.preparation.scaling import Caps
 from aislewise.preparation.split import held_out_users, training_users
 from aislewise.schemas import LABEL, USER
-from aislewise.sources.tables import small_table, write_tables
+from aislewise.sources.tables import write_tables
 from aislewise.workspace import cached
 
 logger = logging.getLogger(__name__)

@@ -7,8 +7,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.operators.small_tables import collect_at_most, small_table
 from aislewise.schemas import UNKNOWN, USER
-from aislewise.sources.tables import collect_at_most, small_table
 
 ORDINAL_CODE = "ordinal_code"
 VOCABULARY_CODE = "vocabulary_code"

@@ -12,7 +12,7 @@ from aislewise.functions.numeric import clip, nan_to_null
 from aislewise.functions.text import quoted, sql_double
 from aislewise.operators.moments import Moments, column_moments
 from aislewise.operators.quantiles import column_quantiles
-from aislewise.sources.tables import small_table
+from aislewise.operators.small_tables import small_table
 
 
 @dataclass(frozen=True)

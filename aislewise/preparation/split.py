@@ -6,11 +6,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.errors import InputError
 from aislewise.functions.text import relabel, seeded_hash
 from aislewise.operators.ordering import with_running_totals
+from aislewise.operators.small_tables import collect_at_most
 from aislewise.schemas import LABEL, USER, require_columns
 from aislewise.session import heavy_key_rows
-from aislewise.sources.tables import collect_at_most
 
 SPLIT = "split"
 SEED = 42
@@ -20,7 +21,9 @@ _PREFIX_LENGTH = 4
 _MAX_CLASSES = 100
 
 
-def assign_split(users: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, stratify: bool = True) -> DataFrame:
+def assign_split(
+    users: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, stratify: bool = True
+) -> DataFrame:
     """Add `split`: `test` for exactly `test_share` of each class, to the nearest user, and otherwise `train`.
 
     Test users are the first by a seeded hash of their id, so row order and reruns never move a user. The table is
@@ -51,7 +54,8 @@ def _last_test_draws(draws: DataFrame, share: Fraction) -> dict[str, str]:
     stratum = F.col("stratum")
     nearby = draws.where(prefix == relabel(stratum, {row.stratum: row.prefix for row in boundaries}))
     spread = max(row.size for row in boundaries) > heavy_key_rows(draws.sparkSession)
-    ranked = with_running_totals(nearby.groupBy("stratum", "draw").count(), ["stratum"], ["draw"], ["count"], spread=spread)
+    tally = nearby.groupBy("stratum", "draw").count()
+    ranked = with_running_totals(tally, ["stratum"], ["draw"], ["count"], spread=spread)
     reached = F.col("count_running") >= relabel(stratum, {row.stratum: row.place for row in boundaries})
     return dict(ranked.where(reached).groupBy("stratum").agg(F.min("draw")).collect())
 
@@ -87,7 +91,7 @@ class ClassCounts:
         label = F.col(LABEL)
         users, buyers, others = train.agg(F.count("*"), F.count_if(label == 1), F.count_if(label == 0)).first()
         if buyers + others != users:
-            raise ValueError(f"{users - buyers - others} users have a value of {LABEL} other than 0 and 1.")
+            raise InputError(f"{users - buyers - others} users have a value of {LABEL} other than 0 and 1.")
         return cls(buyers, others)
 
     @property

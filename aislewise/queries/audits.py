@@ -8,6 +8,7 @@ from aislewise.operators.distributions import describe_columns, missing_values
 from aislewise.operators.reshape import stack_tables
 from aislewise.plans.audits import Report, audit_catalogue, audit_events, audit_merge, audit_profile
 from aislewise.preparation.feature_sets import LABEL_DERIVED
+from aislewise.queries.inputs import USER_TABLES, load_user_tables, user_table_paths
 from aislewise.schemas import EVENT_COLUMNS, LABEL
 from aislewise.sources.tables import load, table_path
 from aislewise.workspace import scratch_folder
@@ -22,7 +23,7 @@ def _profile_report(spark: SparkSession, data_dir: str) -> Report:
 
 
 def _merge_report(spark: SparkSession, data_dir: str) -> Report:
-    profile, behavior = table_path(data_dir, "profile_archive"), table_path(data_dir, "behavior_archive")
+    profile, behavior = user_table_paths(data_dir)
     return audit_merge(spark, profile, behavior, scratch_folder(spark, "merge-audit"))
 
 
@@ -84,7 +85,7 @@ def user_table_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_user_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of every numeric column of both user tables."""
-    tables = {name: load(spark, data_dir, name) for name in ("profile_archive", "behavior_archive")}
+    tables = {name: load(spark, data_dir, name) for name in USER_TABLES}
     return stack_tables({name: describe_columns(df, users.measures(df)) for name, df in tables.items()}, "table_name")
 
 
@@ -121,12 +122,12 @@ def merge_readiness_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users that both user tables know."""
-    return merges.shared_keys(load(spark, data_dir, "profile_archive"), load(spark, data_dir, "behavior_archive"))
+    return merges.shared_keys(*load_user_tables(spark, data_dir))
 
 
 def unmatched_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users that only one of the user tables knows."""
-    return merges.unmatched_keys(load(spark, data_dir, "profile_archive"), load(spark, data_dir, "behavior_archive"))
+    return merges.unmatched_keys(*load_user_tables(spark, data_dir))
 
 
 def audit_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewise.exploration import funnels, segments
 from aislewise.features.profile import user_profile
 from aislewise.plans.exploration import explore
+from aislewise.queries.inputs import USER_TABLES, load_user_tables
 from aislewise.sources.tables import load, table_path
 from aislewise.workspace import scratch_folder
 
@@ -13,13 +14,9 @@ def _profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "profile_archive")
 
 
-def _user_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _profile(spark, data_dir), load(spark, data_dir, "behavior_archive")
-
-
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every table of the exploratory study, and list them with their sizes."""
-    inputs = [table_path(data_dir, name) for name in ("event_archive", "profile_archive", "behavior_archive")]
+    inputs = [table_path(data_dir, name) for name in ("event_archive", *USER_TABLES)]
     return explore(spark, *inputs, scratch_folder(spark, "exploration"))
 
 
@@ -45,7 +42,7 @@ def cart_by_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_summary_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outliers of log views, log price and log session length, by outcome."""
-    return segments.log_boxes_by_outcome(*_user_tables(spark, data_dir))
+    return segments.log_boxes_by_outcome(*load_user_tables(spark, data_dir))
 
 
 def category_letter_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +57,7 @@ def rates_by_quantile_bin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rates_by_session_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer share by average session length."""
-    return segments.shares_by_session_length(*_user_tables(spark, data_dir))
+    return segments.shares_by_session_length(*load_user_tables(spark, data_dir))
 
 
 def rates_by_price_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +82,7 @@ def rates_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rates_by_duration_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer share in four equal groups ordered by how long users were active."""
-    return segments.shares_by_duration_quartile(*_user_tables(spark, data_dir))
+    return segments.shares_by_duration_quartile(*load_user_tables(spark, data_dir))
 
 
 def engagement_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from aislewise.plans.training import PREDICTION_COLUMNS, score_log, train_model
 from aislewise.plans.user_tables import modelling_users
 from aislewise.preparation.feature_sets import CANDIDATE_FEATURES, COMPARISON_STAGES, TRAINING_STAGES, FeatureSet
 from aislewise.preparation.split import training_users
+from aislewise.queries.inputs import user_table_paths
 from aislewise.schemas import LABEL, USER
 from aislewise.sources.tables import table_path
 from aislewise.workspace import cached, scratch_folder
@@ -25,13 +26,9 @@ from aislewise.workspace import cached, scratch_folder
 _CANDIDATES = FeatureSet("candidates", CANDIDATE_FEATURES)
 
 
-def _paths(data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "profile_archive"), table_path(data_dir, "behavior_archive")
-
-
 @contextmanager
 def _training_users(spark: SparkSession, data_dir: str, features: FeatureSet) -> Iterator[DataFrame]:
-    train = training_users(modelling_users(spark, *_paths(data_dir))).select(USER, LABEL, *features.columns)
+    train = training_users(modelling_users(spark, *user_table_paths(data_dir))).select(USER, LABEL, *features.columns)
     with cached(train):
         yield train
 
@@ -46,7 +43,7 @@ def _explanation(spark: SparkSession, data_dir: str, learner: Learner, features:
 
 
 def _test_predictions(spark: SparkSession, data_dir: str, learner: Learner, with_features: bool = False) -> DataFrame:
-    profile, behavior = _paths(data_dir)
+    profile, behavior = user_table_paths(data_dir)
     output = scratch_folder(spark, "model")
     report = train_model(spark, learner, profile, output, behavior=behavior, with_features=with_features)
     return report["predictions"].select(*PREDICTION_COLUMNS)
@@ -70,7 +67,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_selection_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """What capping, pruning, sparse selection and the forest make of each candidate feature."""
-    return select_features(spark, *_paths(data_dir), scratch_folder(spark, "selection"))["features"]
+    return select_features(spark, *user_table_paths(data_dir), scratch_folder(spark, "selection"))["features"]
 
 
 def linear_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +102,7 @@ def network_training_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of three models on three feature stages."""
-    return compare_models(spark, *_paths(data_dir), scratch_folder(spark, "comparison"))
+    return compare_models(spark, *user_table_paths(data_dir), scratch_folder(spark, "comparison"))
 
 
 def score_new_month(spark: SparkSession, data_dir: str) -> DataFrame:

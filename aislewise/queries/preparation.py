@@ -8,32 +8,26 @@ from aislewise.preparation.encoding import Vocabulary
 from aislewise.preparation.feature_sets import CATEGORY, EVENT_STAGE_FEATURES, WIDE_FEATURES, model_table
 from aislewise.preparation.scaling import Scaler
 from aislewise.preparation.split import SPLIT, assign_split, class_weight_table, summarize_split, training_users
+from aislewise.queries.inputs import load_user_tables, user_table_paths
 from aislewise.schemas import LABEL, USER
 from aislewise.sources.tables import load, table_path
 from aislewise.workspace import cached, scratch_folder
 
-_SPLIT_PROFILE_COLUMNS = (
-    *(USER, SPLIT, LABEL),
-    *("total_views", "total_carts", "total_events", "active_days", "num_categories", "num_products"),
-    *("avg_price", "max_price", "min_price", "price_std", "cart_rate", "avg_hour", "hour_std"),
-    *("has_carted", "high_activity", "multi_category"),
-)
-
-
-def _paths(data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "profile_archive"), table_path(data_dir, "behavior_archive")
+_COUNTS = ("total_views", "total_carts", "total_events", "active_days", "num_categories", "num_products")
+_MEASURES = ("avg_price", "max_price", "min_price", "price_std", "cart_rate", "avg_hour", "hour_std")
+_FLAGS = ("has_carted", "high_activity", "multi_category")
 
 
 def prepare_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile without label-derived columns, split 80/20 with the class ratio kept."""
     output = table_path(scratch_folder(spark, "split"), "users")
     stored = user_tables.split_profile(spark, table_path(data_dir, "profile_archive"), output)
-    return stored.select(*_SPLIT_PROFILE_COLUMNS)
+    return stored.select(USER, SPLIT, LABEL, *_COUNTS, *_MEASURES, *_FLAGS)
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, features and buyer share on each side of the split modelling table."""
-    return summarize_split(user_tables.modelling_users(spark, *_paths(data_dir)))
+    return summarize_split(user_tables.modelling_users(spark, *user_table_paths(data_dir)))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,40 +37,41 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_user_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of both user tables per profile user; a behaviour column with a shared name ends in `_event`."""
-    profile, behavior = load(spark, data_dir, "profile_archive"), load(spark, data_dir, "behavior_archive")
+    profile, behavior = load_user_tables(spark, data_dir)
     return join_with_suffix(profile, behavior, USER, "_event")
 
 
 def merge_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both user tables merged, without label-derived or repeated columns."""
-    merged = model_table(load(spark, data_dir, "profile_archive"), load(spark, data_dir, "behavior_archive"))
+    merged = model_table(*load_user_tables(spark, data_dir))
     return merged.select(USER, LABEL, *WIDE_FEATURES, CATEGORY)
 
 
 def cap_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price features capped at their training 1st and 99th percentiles."""
-    return user_tables.cap_features(spark, *_paths(data_dir), scratch_folder(spark, "caps"))["features"]
+    return user_tables.cap_features(spark, *user_table_paths(data_dir), scratch_folder(spark, "caps"))["features"]
 
 
 def price_cap_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lower and upper bound at which each price feature is capped."""
-    return user_tables.cap_features(spark, *_paths(data_dir), scratch_folder(spark, "caps"))["bounds"]
+    return user_tables.cap_features(spark, *user_table_paths(data_dir), scratch_folder(spark, "caps"))["bounds"]
 
 
 def standardized_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 event-stage features, filled and standardised by figures of the training users."""
-    return user_tables.standardize_features(spark, *_paths(data_dir), scratch_folder(spark, "matrix"))["features"]
+    output = scratch_folder(spark, "matrix")
+    return user_tables.standardize_features(spark, *user_table_paths(data_dir), output)["features"]
 
 
 def feature_scaling_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training median, mean and deviation of each event-stage feature."""
-    train = training_users(user_tables.modelling_users(spark, *_paths(data_dir)))
+    train = training_users(user_tables.modelling_users(spark, *user_table_paths(data_dir)))
     with cached(train):
         return Scaler.fit(train, EVENT_STAGE_FEATURES).to_table(spark)
 
 
 def encode_top_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's favourite category as an ordinal code, a vocabulary index and a one-hot list."""
-    users = user_tables.modelling_users(spark, *_paths(data_dir)).select(USER, SPLIT, CATEGORY)
+    users = user_tables.modelling_users(spark, *user_table_paths(data_dir)).select(USER, SPLIT, CATEGORY)
     vocabulary = Vocabulary.fit(training_users(users), CATEGORY)
     return vocabulary.encode(users).withColumn("one_hot", vocabulary.one_hot())

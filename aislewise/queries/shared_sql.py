@@ -20,7 +20,9 @@ RAW = f"(SELECT * REPLACE ({PRICE} AS price) FROM raw_events)"
 RAW_DATA = f"(SELECT * EXCLUDE (event_seq) FROM {RAW})"
 NEW_EVENTS = f"(SELECT * REPLACE ({PRICE} AS price) FROM late_events EXCEPT FROM {RAW_DATA})"
 PARSED = f"(SELECT * REPLACE ({PARSED_TIME} AS event_time) FROM {RAW})"
-ARCHIVE = f"(SELECT * REPLACE ({PRICE} AS price, make_timestamp(epoch_us(event_time)) AS event_time) FROM event_archive)"
+ARCHIVE = f"""(
+SELECT * REPLACE ({PRICE} AS price, make_timestamp(epoch_us(event_time)) AS event_time) FROM event_archive
+)"""
 
 STANDARDIZED = f"""(
 SELECT *,

@@ -4,6 +4,8 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
+from aislewise.errors import MissingColumnsError
+
 USER = "user_id"
 LABEL = "purchased"
 
@@ -107,10 +109,6 @@ BEHAVIOR_SCHEMA = {
 }
 
 
-class MissingColumnsError(ValueError):
-    """A table lacks columns that a job needs."""
-
-
 def require_columns(df: DataFrame, columns: Iterable[str], table: str) -> None:
     """Raise unless `df` has all of `columns`; `table` names it in the message."""
     missing = [name for name in columns if name not in df.columns]

@@ -6,6 +6,8 @@ from collections.abc import Iterator
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from aislewise.errors import InputError
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -33,7 +35,7 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
         for file_system, location in (_locate(spark, source), _locate(spark, output))
     )
     if f"{source_uri}/".startswith(f"{output_uri}/"):
-        raise ValueError(f"The output {output} would replace the input {source}.")
+        raise InputError(f"The output {output} would replace the input {source}.")
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:

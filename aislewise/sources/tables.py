@@ -1,12 +1,9 @@
 """Tables as Parquet or CSV. A path that ends in `.parquet` is Parquet; any other is CSV with a header."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from aislewise import schemas
 from aislewise.session import run_concurrently
@@ -33,14 +30,18 @@ _EVENT_TYPES = {
 _USER_TYPES = {**schemas.PROFILE_SCHEMA, **schemas.BEHAVIOR_SCHEMA}
 
 
-def is_parquet(path: str) -> bool:
-    """Whether the path names a Parquet table."""
+def _names_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table is Parquet, by its own name or by that of the files in its folder."""
+    return _names_parquet(path) or _names_parquet(next(list_folder(spark, path), ""))
+
+
 def read_table(spark: SparkSession, path: str, known_types: Mapping[str, str] | None = None) -> DataFrame:
     """Read a table. CSV types are inferred, in an extra pass, unless `known_types` covers the header."""
-    if is_parquet(path):
+    if holds_parquet(spark, path):
         return spark.read.parquet(path)
     reader = spark.read.options(**(_CSV_READ_PARTS if exists(spark, f"{path}/_SUCCESS") else _CSV_READ))
     if known_types:
@@ -79,10 +80,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     if not all(name.startswith("part-") for name in list_folder(df.sparkSession, path)):
         raise FileExistsError(f"{path} exists and is not an earlier output table.")
     reader = df.sparkSession.read.schema(df.schema)
-    if is_parquet(path):
-        df.write.mode("overwrite").parquet(path)
+    # Figures that were computed in Python are a handful of rows, and stay in one file and in their order.
+    writer = (df.coalesce(1) if df.isLocal() else df).write.mode("overwrite")
+    if _names_parquet(path):
+        writer.parquet(path)
         return reader.parquet(path)
-    df.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
+    writer.options(**_CSV_WRITE).csv(path)
     return reader.options(**_CSV_READ_PARTS, timestampFormat=schemas.EVENT_TIME_FORMAT).csv(path)
 
 
@@ -90,18 +93,3 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
     """Write several tables at once as `<folder>/<name>.parquet` and return views of them."""
     writes = {name: partial(write_table, df, table_path(folder, name)) for name, df in tables.items()}
     return run_concurrently(spark, writes)
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Present a few computed figures, such as coefficients or findings, as a DataFrame."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch fitted state that must be small. Too many rows are an error, never a shortened result."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"There are more than {limit} {what}.")
-    return rows

@@ -9,9 +9,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.operators.small_tables import small_table
 from aislewise.schemas import BEHAVIOR_SCHEMA, CATEGORY_LEVELS, EVENT_SCHEMA, PROFILE_SCHEMA, to_ddl
 from aislewise.sources.exports import HEADER
-from aislewise.sources.tables import small_table
 
 CRAWLER = 99
 
@@ -96,14 +96,15 @@ def write_made_up_tables(folder: Path, rows: int | None = None) -> str:
 
 def _instant(chance: random.Random) -> datetime:
     """Times with many ties, around a night on which some zones change their clocks."""
-    return datetime(2025, 3, 8, tzinfo=UTC) + timedelta(minutes=30 * chance.randrange(150), seconds=-chance.randrange(2))
+    offset = timedelta(minutes=30 * chance.randrange(150), seconds=-chance.randrange(2))
+    return datetime(2025, 3, 8, tzinfo=UTC) + offset
 
 
 def _events(chance: random.Random, count: int, users: range = range(40)) -> list[tuple]:
     def one() -> tuple:
         return (
             chance.choice(_BAD_TIMES) if chance.random() < 0.1 else f"{_instant(chance):%Y-%m-%d %H:%M:%S} UTC",
-            chance.choice(["view"] * 9 + ["cart", "cart", "purchase", "purchase", "remove_from_cart", "View", "", None]),
+            chance.choice(["view"] * 9 + ["cart"] * 2 + ["purchase"] * 2 + ["remove_from_cart", "View", "", None]),
             chance.choice([*range(9), None]),
             chance.choice([0, 2**60, 2**60 + 1, 2**60 + 2, None]),
             chance.choice([None, ".".join(chance.choices(_NAMES, k=chance.randint(1, 4)))]),

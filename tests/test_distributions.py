@@ -6,7 +6,7 @@ import pytest
 
 from aislewise.operators.correlation import correlate
 from aislewise.operators.distributions import box_summary, histogram, letter_values, missing_values
-from aislewise.sources.tables import small_table
+from aislewise.operators.small_tables import small_table
 from tests.support import rows
 
 

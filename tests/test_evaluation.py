@@ -4,7 +4,7 @@ import random
 import pytest
 
 from aislewise.evaluation import curves, leaderboard, metrics
-from aislewise.sources.tables import small_table
+from aislewise.operators.small_tables import small_table
 from tests.support import rows
 
 HAND_SCORES = [(0, 0.1), (0, 0.4), (1, 0.35), (1, 0.8)]

@@ -1,6 +1,7 @@
 from aislewise.exploration import funnels, segments
+from aislewise.operators.small_tables import small_table
 from aislewise.plans.exploration import explore
-from aislewise.sources.tables import load, small_table, table_path
+from aislewise.sources.tables import load, table_path
 from tests.made_up_tables import raw_log
 from tests.support import STATEMENTS, assert_same_table, rows, run_sql
 

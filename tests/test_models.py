@@ -11,9 +11,9 @@ from aislewise.models.network import Architecture, NetworkLearner
 from aislewise.models.purchase_model import PurchaseModel
 from aislewise.models.selection import correlated_with_earlier
 from aislewise.models.trees import BoostedLearner, forest_importances
+from aislewise.operators.small_tables import small_table
 from aislewise.preparation.feature_sets import FeatureSet
 from aislewise.preparation.split import held_out_users, training_users
-from aislewise.sources.tables import small_table
 from tests.support import assert_same_table, rows
 
 FEATURES = FeatureSet("planted", ("signal", "noise", "constant"), "kind")
@@ -104,7 +104,8 @@ def test_collinear_inputs_get_the_smallest_coefficients(users):
     """One input repeats another, and one repeats a category's own column."""
     train = training_users(users).selectExpr("*", "2 * signal + 1 AS twin", "int(kind <=> 'b') AS is_b")
     model = PurchaseModel.fit(LinearLearner(), train, FeatureSet("wide", (*FEATURES.numeric, "twin", "is_b"), "kind"))
-    prepared = model.preprocessor.transform(train).select("inputs", model.preprocessor.vocabulary.one_hot(), "purchased")
+    preprocessor = model.preprocessor
+    prepared = preprocessor.transform(train).select("inputs", preprocessor.vocabulary.one_hot(), "purchased")
     data = np.array([[*inputs, *one_hot, label] for inputs, one_hot, label in prepared.collect()])
     centred = data - data.mean(axis=0)
     expected = np.linalg.lstsq(centred[:, :-1], centred[:, -1], rcond=1e-9)[0]

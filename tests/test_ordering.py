@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislewise.operators.ordering import sample_rows, top_rows, with_previous, with_row_number, with_running_totals
-from aislewise.sources.tables import small_table
+from aislewise.operators.small_tables import small_table
 from tests.support import largest_partition_share, rows, session_with
 
 SCHEMA = "id int, team string, weight int, note string"

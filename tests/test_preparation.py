@@ -5,13 +5,14 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from aislewise.errors import MissingColumnsError
+from aislewise.operators.small_tables import small_table
 from aislewise.plans.user_tables import split_profile
 from aislewise.preparation.encoding import Vocabulary
 from aislewise.preparation.feature_sets import CATEGORY, WIDE_FEATURES, model_table
 from aislewise.preparation.scaling import Caps, Scaler
 from aislewise.preparation.split import ClassCounts, assign_split, held_out_users
-from aislewise.schemas import MissingColumnsError
-from aislewise.sources.tables import load, small_table, write_table
+from aislewise.sources.tables import load, write_table
 from tests.support import rows
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislewise.operators.quantiles import column_quantiles, exact_quantiles, summarize_per_key
-from aislewise.sources.tables import small_table
+from aislewise.operators.small_tables import small_table
 
 PROBABILITIES = (0, 0.01, 0.25, 0.5, Fraction(2, 3), 0.99, 1)
 

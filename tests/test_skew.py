@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislewise.operators.skew import Lookup, split_by_load
+from aislewise.operators.small_tables import small_table
 from aislewise.session import HEAVY_KEY_ROWS
-from aislewise.sources.tables import small_table
 from tests.support import AS_IF_LARGE, largest_partition_share, rows, session_with
 
 

@@ -6,13 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from aislewise.errors import MissingColumnsError
+from aislewise.operators.small_tables import collect_at_most, small_table
 from aislewise.plans.event_log import ingest_exports
 from aislewise.plans.user_tables import build_profile
-from aislewise.schemas import MissingColumnsError
 from aislewise.sources.exports import HEADER, parse_export_lines, read_export_lines, write_export_files
 from aislewise.sources.files import read_json, write_json
 from aislewise.sources.keyed_table import KeyedTable
-from aislewise.sources.tables import collect_at_most, read_events, read_table, small_table, write_table
+from aislewise.sources.tables import read_events, read_table, write_table
 from tests.made_up_tables import event, raw_log
 from tests.support import assert_same_table, rows
 
@@ -52,6 +53,11 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert read_events(spark, str(path)).select("product_id", "price", "user_id").first() == (1, 3.5, 4)
 
 
+def test_a_folder_of_parquet_files_needs_no_suffix(spark, tmp_path):
+    raw_log(spark).write.parquet(f"{tmp_path}/log")
+    assert_same_table(read_events(spark, f"{tmp_path}/log"), raw_log(spark))
+
+
 def test_unknown_csv_columns_get_inferred_types(spark, tmp_path):
     (tmp_path / "other.csv").write_text("a,b\n1,x\n")
     assert read_table(spark, str(tmp_path / "other.csv")).dtypes == [("a", "int"), ("b", "string")]
@@ -105,7 +111,7 @@ def test_delivered_files_are_split_into_events_and_quarantine(spark, tmp_path):
         ingest_exports(spark, str(exports), str(tmp_path))
     events = spark.read.parquet(str(tmp_path / "events.parquet"))
     assert rows(events.select("file_name", "user_session")) == [("a b+c.csv", "s")] * 2 + [("z.csv.gz", "s")]
-    assert rows(spark.read.parquet(str(tmp_path / "quarantine.parquet"))) == [("z.csv.gz", line) for line in sorted(bad)]
+    assert rows(spark.read.parquet(f"{tmp_path}/quarantine.parquet")) == [("z.csv.gz", line) for line in sorted(bad)]
 
 
 def test_archived_lines_are_restored_to_plain_and_gzip_files(spark, tmp_path):
