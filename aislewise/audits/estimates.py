@@ -20,6 +20,7 @@ _REGISTER_BITS = 15
 _RANK_ACCURACY = 10_000
 # With this many counters, a key's count is off by under 1/30,000 of the rows.
 _TRACKED_KEYS = 90_000
+_FILL_ROWS = 500
 
 
 def estimate_log_scale(events: DataFrame) -> DataFrame:
@@ -70,9 +71,9 @@ def estimate_busiest_users(events: DataFrame, count: int = 10) -> DataFrame:
     users = events.select(USER).where(F.col(USER).isNotNull())
     total, frequent = users.selectExpr("count(*)", f"approx_top_k({USER}, {count}, {_TRACKED_KEYS}).item").first()
     candidates = set(frequent)
-    if len(candidates) < count:
-        # No further account stands out from the sketch's error, so any will do to fill the list.
-        candidates.update(row[USER] for row in users.distinct().limit(count).collect())
+    # If too few accounts stand out from the sketch's error, any others will do to fill the list.
+    while len(candidates) < count and (others := users.where(~F.col(USER).isin(candidates)).take(_FILL_ROWS)):
+        candidates.update(row[USER] for row in others)
     counts = users.where(F.col(USER).isin(candidates)).groupBy(USER).agg(F.count("*").alias("events"))
     return top_rows(counts, [F.desc("events"), USER], count).select(
         "position", USER, "events", F.lit(total).cast("bigint").alias("total_events")

@@ -63,7 +63,7 @@ def fit_sparse_logistic(training: TrainingSet, loss_weight: float = LOSS_WEIGHT)
         regParam=1 / (loss_weight * training.classes.users),
         standardization=False,
         maxIter=1000,
-        tol=1e-7,
+        tol=1e-5,
     ).fit(rows)
     coefficients = dict(zip(training.preprocessor.scaler.columns, model.coefficients.toArray().tolist()))
     return SparseFit(coefficients, model.intercept)

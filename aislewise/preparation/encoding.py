@@ -29,7 +29,7 @@ class Vocabulary:
     def fit(cls, train: DataFrame, column: str, fill: Literal["unknown", "mode"] = "unknown") -> "Vocabulary":
         """Learn the values. Null stands for `unknown`, or for the most frequent value, the smallest on ties."""
         usage = train.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("users"), F.min(USER).alias("first"))
-        rows = collect_at_most(usage, MAX_VOCABULARY + 1, f"values of {column}; merge the rare ones first")
+        rows = collect_at_most(usage, MAX_VOCABULARY, f"values of {column}; merge the rare ones first")
         by_frequency = sorted((-row.users, row.value) for row in rows if row.value is not None)
         filler = by_frequency[0][1] if fill == "mode" and by_frequency else UNKNOWN
         in_order = [filler if row.value is None else row.value for row in sorted(rows, key=lambda row: row.first)]

@@ -23,16 +23,17 @@ _TEXT_FIELDS = to_ddl(dict.fromkeys(EVENT_COLUMNS, "string"))
 def write_export_files(lines: DataFrame, folder: str) -> None:
     """Restore archived `(line_id, file_name, line_text)` rows to CSV files, gzip where the name ends in `.gz`.
 
-    Each export becomes a folder `file_name=<name>` of parts, so that a huge one is written and read by many tasks.
+    In the new `folder`, each export becomes a subfolder `file_name=<name>` of parts, so that a huge one is written
+    and read by many tasks.
     """
     is_gzip = F.col("file_name").endswith(".gz")
-    for wanted, compression in ((~is_gzip, "none"), (is_gzip, "gzip")):
+    for wanted, compression, mode in ((~is_gzip, "none", "errorifexists"), (is_gzip, "gzip", "append")):
         (
             lines.where(wanted)
             .withColumn("file_name", F.url_encode("file_name"))
             .sortWithinPartitions("file_name", "line_id")
             .select("file_name", "line_text")
-            .write.mode("append")
+            .write.mode(mode)
             .partitionBy("file_name")
             .text(folder, compression=compression)
         )

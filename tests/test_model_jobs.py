@@ -1,4 +1,4 @@
-"""The model jobs on the sample shop, against single-machine arithmetic or held-out accuracy."""
+"""The model jobs on the sample shop and on odd rows, against single-machine arithmetic or held-out accuracy."""
 
 from pathlib import Path
 
@@ -8,35 +8,35 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislewise.models.linear import LinearLearner
+from aislewise.models.network import NetworkLearner
+from aislewise.models.trees import BoostedLearner
 from aislewise.plans.selection import select_features
 from aislewise.plans.training import train_model
 from aislewise.preparation.feature_sets import BASELINE_FEATURES, CANDIDATE_FEATURES, WIDE_FEATURES
 from aislewise.preparation.split import assign_split
 from aislewise.queries import models
+from aislewise.queries.inputs import user_table_paths
 from aislewise.queries.shared_sql import MODELLING_USERS
 from aislewise.sources.tables import load, table_path, write_table
 from tests.support import STATEMENTS, assert_same_table, roc_auc, rows, run_sql
 
 
-@pytest.fixture(scope="module")
-def users(shop):
-    return run_sql(f"FROM {MODELLING_USERS} ORDER BY user_id", shop).to_pandas()
+@pytest.fixture(params=["shop", "odd_shop"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(scope="module")
-def train(users):
-    return users[users.split == "train"]
-
-
-@pytest.fixture(scope="module")
-def held_out(users):
-    return users[users.split == "test"]
+def sides(data_dir):
+    """The training users and the test users, by user id."""
+    users = run_sql(f"FROM {MODELLING_USERS} ORDER BY user_id", data_dir).to_pandas()
+    return users[users.split == "train"], users[users.split == "test"]
 
 
 def standardised(frame, train, features):
     medians = train[list(features)].median()
     filled = train[list(features)].fillna(medians)
-    return ((frame[list(features)].fillna(medians) - filled.mean()) / filled.std(ddof=0).replace(0, 1)).to_numpy()
+    deviations = filled.std(ddof=0).where(filled.nunique() > 1, 1)
+    return ((frame[list(features)].fillna(medians) - filled.mean()) / deviations).to_numpy()
 
 
 def least_squares(inputs, labels):
@@ -44,35 +44,39 @@ def least_squares(inputs, labels):
     return slopes, labels.mean() - inputs.mean(axis=0) @ slopes
 
 
-def test_linear_coefficients(spark, shop, train):
+def test_linear_coefficients(spark, data_dir):
+    train, _ = sides(data_dir)
     slopes, _ = least_squares(standardised(train, train, WIDE_FEATURES), train.purchased)
-    found = models.linear_coefficients(spark, shop).orderBy("position").collect()
+    found = models.linear_coefficients(spark, data_dir).orderBy("position").collect()
     assert {row.feature: row.coefficient for row in found} == pytest.approx(dict(zip(WIDE_FEATURES, slopes)), abs=1e-8)
     assert [row.abs_coefficient for row in found] == pytest.approx(sorted(abs(slopes), reverse=True), abs=1e-8)
 
 
-def test_linear_predictions(spark, shop, train, held_out):
+def test_linear_predictions(spark, data_dir):
+    train, held_out = sides(data_dir)
     def design(frame):
         kinds = frame.top_category.fillna(train.top_category.mode()[0])
         one_hot = pd.get_dummies(pd.Categorical(kinds, train.top_category.dropna().unique()))
         return np.hstack([standardised(frame, train, WIDE_FEATURES), one_hot])
 
     slopes, intercept = least_squares(design(train), train.purchased)
-    found = rows(models.linear_purchase_model(spark, shop))
+    found = rows(models.linear_purchase_model(spark, data_dir))
     assert [row[:2] for row in found] == list(zip(held_out.user_id, held_out.purchased))
     assert [row[2] for row in found] == pytest.approx(np.clip(design(held_out) @ slopes + intercept, 0, 1), abs=1e-8)
 
 
-def test_a_new_month_is_scored_with_the_old_scaling(spark, shop, train):
+def test_a_new_month_is_scored_with_the_old_scaling(spark, data_dir):
+    train, _ = sides(data_dir)
     slopes, intercept = least_squares(standardised(train, train, BASELINE_FEATURES), train.purchased)
-    new = run_sql(STATEMENTS["build_user_profile"] + " ORDER BY user_id", shop).to_pandas()
+    new = run_sql(STATEMENTS["build_user_profile"] + " ORDER BY user_id", data_dir).to_pandas()
     expected = np.clip(standardised(new, train, BASELINE_FEATURES) @ slopes + intercept, 0, 1)
-    found = rows(models.score_new_month(spark, shop))
+    found = rows(models.score_new_month(spark, data_dir))
     assert [row[0] for row in found] == new.user_id.tolist()
     assert [row[1] for row in found] == pytest.approx(expected, abs=1e-8)
 
 
-def test_sparse_fit_reaches_the_minimum_of_its_objective(spark, shop, train):
+def test_sparse_fit_reaches_the_minimum_of_its_objective(spark, data_dir):
+    train, _ = sides(data_dir)
     inputs = np.column_stack([standardised(train, train, CANDIDATE_FEATURES), np.ones(len(train))])
     labels = train.purchased.to_numpy()
     weights = 0.05 * len(labels) / (2 * np.bincount(labels)[labels])
@@ -85,20 +89,22 @@ def test_sparse_fit_reaches_the_minimum_of_its_objective(spark, shop, train):
         best -= step * (inputs.T @ (weights * (1 / (1 + np.exp(-(inputs @ best))) - labels)))
         best[:-1] = np.sign(best[:-1]) * np.maximum(np.abs(best[:-1]) - step, 0)
 
-    found = {row.feature: row for row in models.l1_feature_selection(spark, shop).collect()}
+    found = {row.feature: row for row in models.l1_feature_selection(spark, data_dir).collect()}
     coefficients = np.array([found[name].coefficient for name in (*CANDIDATE_FEATURES, "intercept")])
     assert objective(coefficients) <= 1.0001 * objective(best)
-    assert 0 < sum(row.selected for row in found.values()) < len(CANDIDATE_FEATURES)
+    assert [found[name].selected for name in CANDIDATE_FEATURES] == [value != 0 for value in best[:-1]]
 
 
-def test_the_network_ranks_held_out_users_as_well_as_carts_do(spark, shop, held_out):
+def test_the_network_ranks_held_out_users_as_well_as_carts_do(spark, shop):
+    _, held_out = sides(shop)
     found = rows(models.embedding_network_model(spark, shop))
     assert [row[0] for row in found] == held_out.user_id.tolist()
     assert roc_auc(held_out.purchased, [row[2] for row in found]) > roc_auc(held_out.purchased, held_out.total_carts)
 
 
-def test_the_network_converges(spark, shop, train):
-    epochs = rows(models.network_training_loss(spark, shop))
+def test_the_network_converges(spark, data_dir):
+    train, _ = sides(data_dir)
+    epochs = rows(models.network_training_loss(spark, data_dir))
     buyer_weight = (train.purchased == 0).sum() / train.purchased.sum()
     assert [row[:3] for row in epochs] == [(epoch, len(train), buyer_weight) for epoch in range(1, 11)]
     assert 0 < epochs[-1][3] < epochs[0][3]
@@ -110,8 +116,25 @@ def test_carts_lead_the_forest(spark, shop):
     assert sum(row.importance for row in ranked) == pytest.approx(1)
 
 
-def test_selection_study(spark, shop, train, tmp_path):
-    paths = table_path(shop, "profile_archive"), table_path(shop, "behavior_archive")
+def test_constant_features_get_no_importance_in_the_forest(spark, odd_shop):
+    importances = {row.feature: row.importance for row in models.forest_feature_importance(spark, odd_shop).collect()}
+    assert importances["hour_std"] == importances["zero_price_ratio"] == min(importances.values()) == 0
+
+
+@pytest.mark.parametrize("learner", [BoostedLearner(trees=3, min_leaf_users=5), NetworkLearner()], ids=lambda x: x.name)
+def test_odd_users_are_all_scored_and_the_report_matches_the_predictions(spark, odd_shop, tmp_path, learner):
+    _, held_out = sides(odd_shop)
+    profile, behavior = user_table_paths(odd_shop)
+    report = train_model(spark, learner, profile, str(tmp_path), behavior=behavior)
+    found = rows(report["predictions"])
+    assert [row[:2] for row in found] == list(zip(held_out.user_id, held_out.purchased))
+    assert all(0 <= score <= 1 and label == (score >= 0.5) for _, _, score, label in found)
+    assert report["metrics"].first().roc_auc == pytest.approx(roc_auc(held_out.purchased, [row[2] for row in found]))
+
+
+def test_selection_study(spark, shop, tmp_path):
+    train, _ = sides(shop)
+    paths = user_table_paths(shop)
     report = select_features(spark, *paths, str(tmp_path), candidates=[*CANDIDATE_FEATURES, "shoe_size"])
     outcome = {row.feature: row for row in report["features"].collect()}
     selected = [name for name in CANDIDATE_FEATURES if outcome[name].selected]

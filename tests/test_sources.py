@@ -117,10 +117,10 @@ def test_delivered_files_are_split_into_events_and_quarantine(spark, tmp_path):
 def test_archived_lines_are_restored_to_plain_and_gzip_files(spark, tmp_path):
     archived = [(2, "a.csv.gz", "second"), (1, "a.csv.gz", "first"), (3, "../b.csv", "only"), (4, "", "nameless")]
     lines = small_table(spark, archived, "line_id bigint, file_name string, line_text string").coalesce(1)
-    write_export_files(lines, str(tmp_path))
-    (packed,) = tmp_path.glob("file_name=a.csv.gz/*.gz")
+    write_export_files(lines, f"{tmp_path}/exports")
+    (packed,) = tmp_path.glob("exports/file_name=a.csv.gz/*.gz")
     assert gzip.decompress(packed.read_bytes()) == b"first\nsecond\n"
-    assert rows(read_export_lines(spark, str(tmp_path))) == sorted(row[1:] for row in archived)
+    assert rows(read_export_lines(spark, f"{tmp_path}/exports")) == sorted(row[1:] for row in archived)
 
 
 def test_a_document_that_is_absent_or_cut_short_reads_as_empty(spark, tmp_path):
