@@ -20,6 +20,7 @@ _REGISTER_BITS = 15
 _RANK_ACCURACY = 10_000
 # With this many counters, a key's count is off by under 1/30,000 of the rows.
 _TRACKED_KEYS = 90_000
+_MERGE_GROUPS = 512
 _FILL_ROWS = 500
 
 
@@ -69,8 +70,8 @@ def estimate_quantiles(
 def estimate_busiest_users(events: DataFrame, count: int = 10) -> DataFrame:
     """The accounts with the most rows. A frequent-items sketch names them, and a second scan counts only those."""
     users = events.select(USER).where(F.col(USER).isNotNull())
-    total, frequent = users.selectExpr("count(*)", f"approx_top_k({USER}, {count}, {_TRACKED_KEYS}).item").first()
-    candidates = set(frequent)
+    total = users.count()
+    candidates = _frequent_users(users, count) if total else set()
     # If too few accounts stand out from the sketch's error, any others will do to fill the list.
     while len(candidates) < count and (others := users.where(~F.col(USER).isin(candidates)).take(_FILL_ROWS)):
         candidates.update(row[USER] for row in others)
@@ -78,3 +79,12 @@ def estimate_busiest_users(events: DataFrame, count: int = 10) -> DataFrame:
     return top_rows(counts, [F.desc("events"), USER], count).select(
         "position", USER, "events", F.lit(total).cast("bigint").alias("total_events")
     )
+
+
+def _frequent_users(users: DataFrame, count: int) -> set[int]:
+    """The tasks' sketches are large, so they are merged in groups first instead of all in one task."""
+    sketches = users.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")).agg(
+        F.expr(f"approx_top_k_accumulate({USER}, {_TRACKED_KEYS}) AS sketch")
+    )
+    top = sketches.selectExpr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_KEYS}), {count}).item")
+    return set(top.first()[0])

@@ -7,6 +7,7 @@ a NaN price taken as null.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.errors import InputError
 from aislewise.events.cleaning import normalize_price
 from aislewise.operators.joins import null_safe_join
 from aislewise.operators.skew import Lookup
@@ -36,6 +37,8 @@ def unseen_events(delivery: DataFrame, log: DataFrame) -> DataFrame:
     shuffle of the log. Those rows are then compared in full.
     """
     offered = distinct_events(delivery)
+    if offered.dtypes != distinct_events(log).dtypes:
+        raise InputError("The delivery and the log differ in their column types, so their events cannot be compared.")
     event_hash = F.xxhash64(*EVENT_COLUMNS).alias("event_hash")
     hashes = Lookup(offered.select(event_hash).distinct(), ["event_hash"])
     suspects = hashes.attach_to(normalize_price(log).select(*EVENT_COLUMNS, event_hash), "left_semi")

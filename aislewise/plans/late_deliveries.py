@@ -28,8 +28,10 @@ def merge_delivery(spark: SparkSession, delivery: str, store: str, *, origin: st
 
 
 def create_profile_store(spark: SparkSession, log: str, store: str) -> None:
-    """Start an updatable profile table from a raw log."""
-    _profiles(spark, store).replace(user_profile(read_events(spark, log)).withColumn("change", F.lit("unchanged")))
+    """Start an updatable profile table from a raw log, unless the store already has one."""
+    profiles = _profiles(spark, store)
+    if profiles.latest_version() < 0:
+        profiles.replace(user_profile(read_events(spark, log)).withColumn("change", F.lit("unchanged")))
 
 
 def refresh_profiles(spark: SparkSession, log: str, delivery: str, store: str) -> DataFrame:

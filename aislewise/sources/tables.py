@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructField, StructType
 
 from aislewise import schemas
 from aislewise.session import run_concurrently
@@ -40,22 +41,25 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, known_types: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a table. CSV types are inferred, in an extra pass, unless `known_types` covers the header."""
+    """Read a table. CSV columns take their `known_types`; any others are inferred, in an extra pass."""
     if holds_parquet(spark, path):
         return spark.read.parquet(path)
+    known = known_types or {}
     reader = spark.read.options(**(_CSV_READ_PARTS if exists(spark, f"{path}/_SUCCESS") else _CSV_READ))
-    if known_types:
-        header = reader.csv(path).columns
-        if header and all(name in known_types for name in header):
-            return reader.schema(schemas.to_ddl({name: known_types[name] for name in header})).csv(path)
-    return reader.csv(path, inferSchema=True)
+    table = reader.csv(path)
+    if not set(table.columns) <= set(known):
+        table = reader.csv(path, inferSchema=True)
+    fields = [StructField(name, DataType.fromDDL(known.get(name, found))) for name, found in table.dtypes]
+    return reader.schema(StructType(fields)).csv(path)
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw or cleaned event log from Parquet, CSV or gzip CSV."""
+    """Read a raw or cleaned event log from Parquet, CSV or gzip CSV. Its times stay text or timestamps, as stored."""
     events = read_table(spark, path, _EVENT_TYPES)
     schemas.require_columns(events, schemas.EVENT_COLUMNS, "event log")
-    return events
+    found = dict(events.dtypes)
+    others = {name: kind for name, kind in schemas.EVENT_SCHEMA.items() if name != "event_time" and found[name] != kind}
+    return events.withColumns({name: events[name].cast(kind) for name, kind in others.items()})
 
 
 def read_users(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,10 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from aislewise.errors import InputError
+from aislewise.events.cleaning import parse_event_time
 from aislewise.features.profile import user_profile
 from aislewise.plans import late_deliveries
 from aislewise.sources.keyed_table import KeyedTable
@@ -32,6 +35,18 @@ def test_merging_in_parts_and_again_stores_each_event_once(spark, stored, tmp_pa
         assert set(rows(merged.where("origin = 'late'").drop("origin"))) == {NEW_VIEW, NEW_USER, INCOMPLETE}
 
 
+def test_a_delivery_with_narrower_ids_matches_but_one_with_parsed_times_is_refused(spark, stored, tmp_path):
+    store = f"{tmp_path}/store"
+    late_deliveries.merge_delivery(spark, stored("log", HAND_EVENTS), store)
+    write_table(raw_log(spark).withColumn("user_id", F.col("user_id").cast("int")), f"{tmp_path}/narrow.parquet")
+    write_table(raw_log(spark).withColumn("note", F.lit(1)), f"{tmp_path}/annotated.csv")
+    write_table(parse_event_time(raw_log(spark)), f"{tmp_path}/parsed.parquet")
+    for name in ("narrow.parquet", "annotated.csv"):
+        assert late_deliveries.merge_delivery(spark, f"{tmp_path}/{name}", store).count() == 13
+    with pytest.raises(InputError, match="column types"):
+        late_deliveries.merge_delivery(spark, f"{tmp_path}/parsed.parquet", store)
+
+
 def test_profiles_survive_a_stop_a_repeat_and_a_second_delivery(spark, stored, tmp_path, monkeypatch):
     log, delivery, store = stored("log", HAND_EVENTS), stored("delivery", DELIVERY), f"{tmp_path}/store"
     late_deliveries.create_profile_store(spark, log, store)
@@ -47,6 +62,7 @@ def test_profiles_survive_a_stop_a_repeat_and_a_second_delivery(spark, stored, t
     assert rows(resumed.where("change != 'unchanged'").select("user_id", "change")) == [(1, "updated"), (6, "inserted")]
     assert_same_table(resumed.drop("change"), user_profile(raw_log(spark, [*HAND_EVENTS, NEW_VIEW, NEW_USER])))
 
+    late_deliveries.create_profile_store(spark, log, store)
     another = event(product_id=9)
-    second = late_deliveries.refresh_profiles(spark, log, stored("second", [another, NEW_USER]), store)
+    second = late_deliveries.refresh_profiles(spark, log, stored("second", [another, NEW_VIEW]), store)
     assert_same_table(second.drop("change"), user_profile(raw_log(spark, [*HAND_EVENTS, NEW_VIEW, NEW_USER, another])))
