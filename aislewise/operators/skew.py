@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from aislewise.functions.text import quoted
 from aislewise.operators.joins import null_safe_join
 from aislewise.session import broadcast_bytes, heavy_key_rows
 from aislewise.workspace import pin
 
-# Bounds the broadcast list of heavy keys. A key that misses the list holds under 1/100,000 of the rows and is
-# processed, just as exactly, with the ordinary keys.
-_MAX_HEAVY_KEYS = 100_000
+# A key with a smaller share of the rows is no hotter than an ordinary partition of a table that large. Fewer than
+# 100,000 keys can exceed it, which bounds the broadcast list of heavy keys.
+_MIN_HEAVY_SHARE = 1e-5
 _BYTES_PER_FIELD = 8
 
 
@@ -28,8 +28,10 @@ class Lane:
 def heavy_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, ready to broadcast; None if there are none."""
     counts = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    heavy = counts.where(F.col("_rows") > heavy_key_rows(df.sparkSession))
-    found = heavy.orderBy(F.desc("_rows"), *keys).limit(_MAX_HEAVY_KEYS).select(*keys).toArrow()
+    threshold = F.greatest(
+        F.lit(heavy_key_rows(df.sparkSession)), counts.agg(F.sum("_rows")).scalar() * _MIN_HEAVY_SHARE
+    )
+    found = counts.where(F.col("_rows") > threshold).select(*keys).toArrow()
     return F.broadcast(df.sparkSession.createDataFrame(found)) if found.num_rows else None
 
 
@@ -79,11 +81,19 @@ class Lookup:
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    """The uncompressed size of a table of numbers, text and arrays of numbers."""
-    row_bytes = [f"{_BYTES_PER_FIELD * (len(table.columns) + 1)}L"]
-    for name, data_type in table.dtypes:
-        if data_type in ("string", "binary"):
-            row_bytes.append(f"ifnull(octet_length({quoted(name)}), 0)")
-        elif data_type.startswith("array"):
-            row_bytes.append(f"ifnull(array_size({quoted(name)}), 0) * {_BYTES_PER_FIELD}L")
-    return table.selectExpr(f"sum({' + '.join(row_bytes)})").first()[0] or 0
+    """The uncompressed size of a table."""
+    return table.select(F.sum(_value_bytes(F.struct("*"), table.schema))).first()[0] or 0
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    content = F.lit(0).cast("bigint")
+    if isinstance(data_type, StringType | BinaryType):
+        content += F.octet_length(value)
+    elif isinstance(data_type, StructType):
+        content += sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
+    elif isinstance(data_type, ArrayType):
+        content = F.aggregate(value, content, lambda total, item: total + _value_bytes(item, data_type.elementType))
+    elif isinstance(data_type, MapType):
+        content += _value_bytes(F.map_keys(value), ArrayType(data_type.keyType))
+        content += _value_bytes(F.map_values(value), ArrayType(data_type.valueType))
+    return F.coalesce(content, F.lit(0)) + _BYTES_PER_FIELD

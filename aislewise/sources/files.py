@@ -20,6 +20,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path, with its scheme, as Spark would resolve it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def list_folder(spark: SparkSession, path: str) -> Iterator[str]:
     """Names of the entries of a folder, apart from hidden ones. A file lists itself, and an absent path nothing."""
     file_system, location = _locate(spark, path)
@@ -30,11 +42,7 @@ def list_folder(spark: SparkSession, path: str) -> Iterator[str]:
 
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Raise if writing `output` would replace `source`. Spark would delete it before reading it."""
-    source_uri, output_uri = (
-        file_system.makeQualified(location).toString()
-        for file_system, location in (_locate(spark, source), _locate(spark, output))
-    )
-    if f"{source_uri}/".startswith(f"{output_uri}/"):
+    if f"{qualified(spark, source)}/".startswith(f"{qualified(spark, output)}/"):
         raise InputError(f"The output {output} would replace the input {source}.")
 
 
@@ -54,15 +62,21 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """Load a small document. One that is absent, or was cut short by a stopped run, reads as empty."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
+    if not exists(spark, path):
         return {}
-    stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(read_bytes(spark, path))
     except json.JSONDecodeError:
         return {}
-    finally:
-        stream.close()
