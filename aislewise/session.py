@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 HEAVY_KEY_ROWS = "spark.aislewise.heavyKeyRows"
 BROADCAST_BYTES = "spark.aislewise.broadcastBytes"
+TRAINING_SHARDS = "spark.aislewise.trainingShards"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -45,18 +46,35 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 
+def training_shards(spark: SparkSession) -> int:
+    """The number of tasks that a model is trained in. Like the seed, it is part of what fixes the fit."""
+    return int(spark.conf.get(TRAINING_SHARDS, "4"))
+
+
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a short block, those of the settings that the session leaves open."""
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a short block."""
     with _settings_lock:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a short block, those of the settings that the session leaves open."""
+    with _settings_lock:
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        with changed_settings(spark, unset):
+            yield
 
 
 def run_concurrently(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> dict[K, T]:

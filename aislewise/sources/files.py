@@ -46,12 +46,18 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
         raise InputError(f"The output {output} would replace the input {source}.")
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders directly under `parent` that Spark has written to the end."""
-    file_system, markers = _locate(spark, f"{parent}/*/_SUCCESS")
+def finished_tables(spark: SparkSession, path: str) -> list[str]:
+    """Names of the tables that Spark has written to the end, of `path` itself and the folders directly under it."""
+    file_system, markers = _locate(spark, f"{path}/{{_SUCCESS,*/_SUCCESS}}")
     return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(markers) or [])
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all the files in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Store a small document, replacing an earlier one."""
     file_system, location = _locate(spark, path)

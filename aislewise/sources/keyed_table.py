@@ -1,6 +1,5 @@
 """Upserts on plain Parquet."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,65 +8,83 @@ from pyspark.sql import functions as F
 from aislewise.operators.joins import null_safe_join
 from aislewise.operators.ordering import top_rows
 from aislewise.operators.reshape import stack_tables
-from aislewise.sources.files import finished_folders
+from aislewise.sources.files import list_folder, read_json, stored_bytes, write_json
 
-_VERSION_FOLDER = re.compile(r"v(\d+)-(changes|snapshot)")
+_NO_MANIFEST = {"commit": -1, "version": -1, "layers": {}}
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key and a single writer.
 
-    Every write goes to a new numbered folder: a snapshot of all rows, or just the changed ones. An upsert therefore
-    costs what it changes, and a stopped write harms nothing, because only finished folders are read.
+    Every write adds a layer, a new folder whose rows replace older ones with the same key, so an upsert costs what it
+    changes. Beyond `max_layers`, the newest layers are merged; an older one takes part only once those above it reach
+    `merge_share` of its size. A manifest names the live layers, so no folder is ever listed. It is written last, to
+    one of two files in turn, so a stopped write leaves the table as it was.
     """
 
     spark: SparkSession
     path: str
     keys: tuple[str, ...]
-    changes_per_snapshot: int = 16
+    max_layers: int = 16
+    merge_share: float = 0.5
 
     def latest_version(self) -> int:
         """The number of the last finished write; -1 if there is none."""
-        folders = self._folders()
-        return int(_VERSION_FOLDER.fullmatch(folders[-1]).group(1)) if folders else -1
+        return self._manifest()["version"]
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole content."""
-        self._write(rows, version, "snapshot")
+        self._write(rows, version, {})
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert `rows`, which hold each key once, in place of stored rows with the same keys."""
-        self._write(rows, version, "changes" if self._folders() else "snapshot")
-        if len(self._live_folders()) > self.changes_per_snapshot:
-            self.replace(self.read(), self.latest_version())
+        self._write(rows, version, self._manifest()["layers"])
+        manifest = self._manifest()
+        names, sizes = zip(*manifest["layers"].items())
+        if len(names) > self.max_layers:
+            outgrown = (place for place, size in enumerate(sizes) if sum(sizes[place + 1 :]) >= self.merge_share * size)
+            first = next(outgrown, len(names) - 2)
+            self._write(self._merged(names[first:]), manifest["version"], dict(zip(names[:first], sizes)))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        folders = self._live_folders()
-        if not folders:
+        names = tuple(self._manifest()["layers"])
+        if not names:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        snapshot = self.spark.read.parquet(f"{self.path}/{folders[0]}")
-        if len(folders) == 1:
-            return snapshot
-        reader = self.spark.read.schema(snapshot.schema)
-        changes = stack_tables({name: reader.parquet(f"{self.path}/{name}") for name in folders[1:]}, "_version")
-        newest = top_rows(changes, [F.desc("_version")], 1, by=self.keys, name="_place").select(snapshot.columns)
-        return null_safe_join(snapshot, changes, self.keys, "left_anti").unionByName(newest)
+        return self._merged(names)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that a later snapshot has made obsolete; removing them is left to the owner's retention policy."""
-        live = self._live_folders()
-        return [f"{self.path}/{name}" for name in self._folders() if name not in live]
-
-    def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
-        number = self.latest_version() + 1 if version is None else version
-        rows.write.mode("overwrite").parquet(f"{self.path}/v{number:012d}-{kind}")
-
-    def _folders(self) -> list[str]:
-        return [name for name in finished_folders(self.spark, self.path) if _VERSION_FOLDER.fullmatch(name)]
-
-    def _live_folders(self) -> list[str]:
-        folders = self._folders()
-        snapshots = [index for index, name in enumerate(folders) if name.endswith("snapshot")]
-        return folders[snapshots[-1] :] if snapshots else []
+        """Layers that are no longer live; removing them is left to the owner's retention policy."""
+        manifest = self._manifest()
+        written = (name for name in list_folder(self.spark, self.path) if "layer-" < name < _layer(manifest["commit"]))
+        return [f"{self.path}/{name}" for name in sorted(written) if name not in manifest["layers"]]
+
+    def _merged(self, names: tuple[str, ...]) -> DataFrame:
+        oldest = self.spark.read.parquet(f"{self.path}/{names[0]}")
+        if len(names) == 1:
+            return oldest
+        reader = self.spark.read.schema(oldest.schema)
+        changes = stack_tables({name: reader.parquet(f"{self.path}/{name}") for name in names[1:]}, "_layer")
+        newest = top_rows(changes, [F.desc("_layer")], 1, by=self.keys, name="_place").select(oldest.columns)
+        return null_safe_join(oldest, changes, self.keys, "left_anti").unionByName(newest)
+
+    def _write(self, rows: DataFrame, version: int | None, below: dict[str, int]) -> None:
+        """Store `rows` as a layer on top of the layers `below`, which are given with their sizes."""
+        earlier = self._manifest()
+        commit, number = earlier["commit"] + 1, earlier["version"] + 1 if version is None else version
+        folder = f"{self.path}/{_layer(commit)}"
+        rows.write.mode("overwrite").parquet(folder)
+        layers = below | {_layer(commit): stored_bytes(self.spark, folder)}
+        write_json(self.spark, self._manifest_path(commit), {"commit": commit, "version": number, "layers": layers})
+
+    def _manifest(self) -> dict:
+        stored = (read_json(self.spark, self._manifest_path(turn)) or _NO_MANIFEST for turn in range(2))
+        return max(stored, key=lambda manifest: manifest["commit"])
+
+    def _manifest_path(self, commit: int) -> str:
+        return f"{self.path}/manifest-{commit % 2}.json"
+
+
+def _layer(commit: int) -> str:
+    return f"layer-{commit:012d}"

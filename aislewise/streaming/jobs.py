@@ -17,7 +17,7 @@ from aislewise.events.cleaning import add_type_indicators, drop_incomplete_event
 from aislewise.exploration.funnels import session_stages
 from aislewise.features.categories import smoothed_rates
 from aislewise.schemas import USER
-from aislewise.session import default_settings
+from aislewise.session import changed_settings, default_settings
 from aislewise.sources.keyed_table import KeyedTable
 from aislewise.streaming.inbox import BATCH_BYTES, read_inbox, replay_log
 from aislewise.streaming.incremental import running_category_counts, running_profile
@@ -48,9 +48,19 @@ class StreamJob:
     finish: Transform | None = None
 
     def start(
-        self, spark: SparkSession, inbox: str, folder: str, every: str | None = None, batch_bytes: int = BATCH_BYTES
+        self,
+        spark: SparkSession,
+        inbox: str,
+        folder: str,
+        every: str | None = None,
+        batch_bytes: int = BATCH_BYTES,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
-        """Start the stream: with an interval `every`, such as `1 minute`, for good; else until the inbox is drained."""
+        """Start the stream: with an interval `every`, such as `1 minute`, for good; else until the inbox is drained.
+
+        The state is split into `state_partitions`, by default the session's shuffle partitions. The first start fixes
+        that number in the checkpoint, so choose it for the size that the state will reach.
+        """
         writer = (
             self.compute(read_inbox(spark, inbox, batch_bytes))
             .writeStream.outputMode(self.mode)
@@ -59,9 +69,9 @@ class StreamJob:
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         if self.mode == "append":
             return writer.start(f"{folder}/table", format="parquet")
-        # A stream copies its settings when it starts. Its partitions are never coalesced, so one per core is enough.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with default_settings(spark, _STATE_STORE_DEFAULTS | partitions):
+        # A stream copies its settings when it starts.
+        partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        with default_settings(spark, _STATE_STORE_DEFAULTS), changed_settings(spark, partitions):
             return writer.foreachBatch(partial(self._store, self._table(spark, folder))).start()
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,8 @@ def large(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def shop() -> str:
     """The folder of the sample shop's tables, with about 2,000 users."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

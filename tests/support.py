@@ -1,11 +1,13 @@
 """Helpers for comparing results and for running under other Spark settings."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +68,35 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+@contextmanager
+def cluster_of(spark: SparkSession, cores: int) -> Iterator[None]:
+    """Make Spark report this number of cores for the length of a block."""
+    settings = spark._jsc.sc().conf()
+    settings.set("spark.default.parallelism", str(cores))
+    try:
+        assert spark.sparkContext.defaultParallelism == cores
+        yield
+    finally:
+        settings.remove("spark.default.parallelism")
+
+
+def metered(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same table, and a counter of the rows that are read from it."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), read
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def largest_partition_share(df: DataFrame) -> float:
     """The share of the result's rows that its busiest task produces."""
     sizes = [row["count"] for row in pin(df).groupBy(F.spark_partition_id()).count().collect()]

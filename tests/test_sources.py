@@ -7,9 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aislewise.errors import MissingColumnsError
-from aislewise.operators.small_tables import collect_at_most, small_table
+from aislewise.operators.small_tables import small_table
 from aislewise.plans.event_log import ingest_exports
 from aislewise.plans.user_tables import build_profile
+from aislewise.sources import keyed_table
 from aislewise.sources.exports import HEADER, parse_export_lines, read_export_lines, write_export_files
 from aislewise.sources.files import read_json, write_json
 from aislewise.sources.keyed_table import KeyedTable
@@ -70,12 +71,6 @@ def test_a_missing_event_column_stops_the_read(spark, tmp_path):
         read_events(spark, path)
 
 
-def test_fitted_state_is_never_cut_short(spark):
-    assert len(collect_at_most(spark.range(3), 3, "things")) == 3
-    with pytest.raises(ValueError, match="more than 2 things"):
-        collect_at_most(spark.range(3), 2, "things")
-
-
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(TEXT, TEXT, TEXT, TEXT, st.booleans()), min_size=60, max_size=80))
 def test_lines_from_a_csv_writer_parse_back(spark, records):
@@ -135,7 +130,7 @@ def pairs(spark, *values):
 
 
 def test_upserts_replace_rows_by_key_and_are_compacted(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ("key",), changes_per_snapshot=3)
+    table = KeyedTable(spark, str(tmp_path), ("key",), max_layers=3)
     table.upsert(pairs(spark, (1, "a"), (2, "a"), (None, "a")))
     table.upsert(pairs(spark, (2, "b"), (3, "b")))
     table.upsert(pairs(spark, (3, "c"), (None, "c")))
@@ -150,7 +145,21 @@ def test_a_stopped_write_is_invisible_and_is_redone(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ("key",))
     table.upsert(pairs(spark, (1, "kept")))
     table.upsert(pairs(spark, (1, "half"), (2, "half")))
-    next(tmp_path.glob("*-changes/_SUCCESS")).unlink()
+    write_json(spark, str(tmp_path / "manifest-1.json"), {})
     assert rows(table.read()) == [(1, "kept")]
     table.upsert(pairs(spark, (3, "new")))
     assert rows(table.read()) == [(1, "kept"), (3, "new")]
+
+
+def test_tiny_batches_neither_rewrite_a_large_table_nor_list_its_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(keyed_table, "list_folder")
+    table = KeyedTable(spark, str(tmp_path), ("key",))
+    table.upsert(spark.range(100_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    first_files = set(table.read().inputFiles())
+    for batch in range(40):
+        table.upsert(pairs(spark, (batch % 30, f"batch {batch}")))
+    current = table.read()
+    assert first_files < set(current.inputFiles())
+    assert len({file.rpartition("/")[0] for file in current.inputFiles()}) <= table.max_layers
+    assert current.count() == 100_000
+    assert rows(current.where("key < 30")) == [(key, f"batch {key + 30 if key < 10 else key}") for key in range(30)]
