@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from aislewise.errors import InputError
 from aislewise.events.cleaning import normalize_price
-from aislewise.operators.joins import null_safe_join
-from aislewise.operators.skew import Lookup
+from aislewise.operators.joins import bloom_semi_join, null_safe_join
 from aislewise.schemas import EVENT_COLUMNS, STORED_POSITION
 
 
@@ -33,13 +32,11 @@ def first_copies(events: DataFrame, position: str = STORED_POSITION) -> DataFram
 def unseen_events(delivery: DataFrame, log: DataFrame) -> DataFrame:
     """The distinct events of a delivery that the log does not have.
 
-    The log is narrowed to the rows whose hash occurs in the delivery, so a delivery of ordinary size causes no
-    shuffle of the log. Those rows are then compared in full.
+    A Bloom filter of the delivery narrows the log where it lies. Only the rows that pass are shuffled, and those are
+    compared in full.
     """
     offered = distinct_events(delivery)
     if offered.dtypes != distinct_events(log).dtypes:
         raise InputError("The delivery and the log differ in their column types, so their events cannot be compared.")
-    event_hash = F.xxhash64(*EVENT_COLUMNS).alias("event_hash")
-    hashes = Lookup(offered.select(event_hash).distinct(), ["event_hash"])
-    suspects = hashes.attach_to(normalize_price(log).select(*EVENT_COLUMNS, event_hash), "left_semi")
+    suspects = bloom_semi_join(normalize_price(log), normalize_price(delivery), F.xxhash64(*EVENT_COLUMNS))
     return null_safe_join(offered, distinct_events(suspects), EVENT_COLUMNS, "left_anti")

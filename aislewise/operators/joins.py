@@ -1,11 +1,12 @@
 """Equi-joins that Spark's `join` does not spell directly."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_BLOOM_WORDS = 2**22
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on columns of the same name, in which null equals null."""
@@ -14,9 +15,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def join_blocks(blocks: Sequence[DataFrame], key: str) -> DataFrame:
-    """Left-join tables with one row per key onto the first of them."""
-    return reduce(lambda joined, block: joined.join(block, key, "left"), blocks)
+def bloom_semi_join(rows: DataFrame, members: DataFrame, hashed: Column) -> DataFrame:
+    """The `rows` whose 64-bit hash may occur in `members`: all that do, and a few others. `rows` is not shuffled.
+
+    The hashes are broadcast as a Bloom filter of at most 2**22 words. With 10 million members it lets about one in 500
+    other rows through, and with 100 million one in three.
+    """
+    word = hashed.bitwiseAND(_BLOOM_WORDS - 1)
+    bits = [F.call_function("shiftleft", F.expr("1L"), F.shiftright(hashed, at).cast("int")) for at in (40, 46, 52)]
+    pattern = bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
+    words = members.groupBy(word.alias("_word")).agg(F.bit_or(pattern).alias("_bits"))
+    has_pattern = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(pattern) == pattern)
+    return rows.join(F.broadcast(words), has_pattern, "left_semi")
 
 
 def join_with_suffix(left: DataFrame, right: DataFrame, key: str, suffix: str) -> DataFrame:

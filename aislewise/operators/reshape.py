@@ -37,10 +37,13 @@ def stack_tables(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return union_all(df.select(F.lit(name).alias(tag), "*") for name, df in tables.items())
 
 
-def side_by_side(*summaries: DataFrame) -> DataFrame:
-    """Combine one-row tables with different columns into one row."""
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), summaries)
-    return stacked.selectExpr(*[f"max({quoted(name)}) AS {quoted(name)}" for name in stacked.columns])
+def side_by_side(*tables: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Combine tables that have different columns and one row per key `by`, or just one row.
+
+    This is their full outer join, in one shuffle however many tables there are.
+    """
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+    return stacked.groupBy(*by).agg(*[F.max(quoted(name)).alias(name) for name in stacked.columns if name not in by])
 
 
 def fill_grid(counts: DataFrame, by: Sequence[str], index: str, size: int) -> DataFrame:

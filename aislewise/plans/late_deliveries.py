@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.events.cleaning import drop_incomplete_events
+from aislewise.events.cleaning import drop_incomplete_events, event_instant
 from aislewise.events.duplicates import distinct_events, unseen_events
 from aislewise.features.profile import user_profile
+from aislewise.functions.times import utc_date
 from aislewise.operators.skew import Lookup
 from aislewise.schemas import EVENT_COLUMNS, USER
 from aislewise.sources.files import list_folder
@@ -13,43 +14,56 @@ from aislewise.sources.keyed_table import KeyedTable
 from aislewise.sources.tables import read_events
 from aislewise.workspace import pin
 
+_DAY = "event_day"
+
 
 def merge_delivery(spark: SparkSession, delivery: str, store: str, *, origin: str = "late") -> DataFrame:
     """Append the delivered events that a Parquet table lacks, tagged with `origin`, and return the table.
 
-    The first delivery starts the table. Nothing stored is ever rewritten.
+    The first delivery starts the table. It is partitioned by the events' UTC day, so a later delivery reads only the
+    days that it touches. Nothing stored is ever rewritten.
     """
     events = read_events(spark, delivery)
-    is_started = any(list_folder(spark, store))
-    unseen = unseen_events(events, spark.read.parquet(store)) if is_started else distinct_events(events)
-    tagged = unseen.withColumn("origin", F.lit(origin))
-    tagged.write.parquet(store, "append")
-    return spark.read.schema(tagged.schema).parquet(store)
+    day = utc_date(event_instant(events)).alias(_DAY)
+    if any(list_folder(spark, store)):
+        days = [row[_DAY] for row in events.select(day).dropna().distinct().collect()]
+        stored_day = F.col(_DAY).cast("date")
+        unseen = unseen_events(events, spark.read.parquet(store).where(stored_day.isin(days) | stored_day.isNull()))
+    else:
+        unseen = distinct_events(events)
+    tagged = unseen.select("*", F.lit(origin).alias("origin"), day)
+    tagged.hint("rebalance", _DAY).write.partitionBy(_DAY).parquet(store, "append")
+    return spark.read.schema(tagged.schema).parquet(store).drop(_DAY)
 
 
 def create_profile_store(spark: SparkSession, log: str, store: str) -> None:
     """Start an updatable profile table from a raw log, unless the store already has one."""
     profiles = _profiles(spark, store)
     if profiles.latest_version() < 0:
-        profiles.replace(user_profile(read_events(spark, log)).withColumn("change", F.lit("unchanged")))
+        profiles.replace(user_profile(read_events(spark, log)))
 
 
 def refresh_profiles(spark: SparkSession, log: str, delivery: str, store: str) -> DataFrame:
-    """Recompute and upsert the profiles of the users for whom a delivery adds to the log, and return the table.
+    """Recompute and upsert the profiles of the users for whom a delivery brings new events.
 
-    The store also keeps the accepted late events, so that later deliveries build on earlier ones. They are read as
-    a set, so an event that is appended again after a stop still counts once.
+    Returns the stored table, with the `change` that this run made to each row. The store also keeps the accepted late
+    events, so that later deliveries build on earlier ones. They are added last: a run that stops before then is simply
+    done again, and a repeat of a finished one finds nothing new.
     """
-    raw, profiles = read_events(spark, log).select(*EVENT_COLUMNS), _profiles(spark, store)
-    news = pin(unseen_events(drop_incomplete_events(read_events(spark, delivery)), raw))
-    news.write.parquet(f"{store}/late_events", "append")
-    accepted = spark.read.schema(news.schema).parquet(f"{store}/late_events")
+    known, profiles = read_events(spark, log).select(*EVENT_COLUMNS), _profiles(spark, store)
+    accepted = f"{store}/late_events"
+    if any(list_folder(spark, accepted)):
+        known = known.unionByName(spark.read.parquet(accepted))
+    news = pin(unseen_events(drop_incomplete_events(read_events(spark, delivery)), known))
+    if news.isEmpty():
+        return profiles.read().withColumn("change", F.lit("unchanged"))
 
     affected = Lookup(news.select(USER).distinct(), [USER])
-    history = affected.attach_to(raw.unionByName(distinct_events(accepted)), "left_semi")
-    known = affected.attach_to(profiles.read().select(USER), "left_semi").withColumn("change", F.lit("updated"))
-    profiles.upsert(user_profile(history).join(known, USER, "left").fillna({"change": "inserted"}))
-    return profiles.read()
+    updated = affected.attach_to(profiles.read().select(USER), "left_semi").withColumn("change", F.lit("updated"))
+    changes = Lookup(affected.table.join(updated, USER, "left").fillna({"change": "inserted"}), [USER])
+    profiles.upsert(user_profile(affected.attach_to(known, "left_semi").unionByName(news)))
+    news.write.parquet(accepted, "append")
+    return changes.attach_to(profiles.read()).fillna({"change": "unchanged"})
 
 
 def _profiles(spark: SparkSession, store: str) -> KeyedTable:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.events.cleaning import filter_events
-from aislewise.features.behavior import UserBehavior, distinct_clean_events
+from aislewise.features.behavior import UserBehavior, behavior_before_first_purchase, distinct_clean_events
 from aislewise.features.categories import conversion_by_category
 from aislewise.features.profile import profile_before_first_purchase
 from aislewise.plans import late_deliveries, user_tables
@@ -39,6 +39,11 @@ def build_user_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_tables.build_behavior(spark, table_path(data_dir, "event_archive"), output)
 
 
+def pre_purchase_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The behaviour features from only what each user did before first buying."""
+    return behavior_before_first_purchase(load(spark, data_dir, "event_archive"))
+
+
 def user_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's events, products, categories and sessions, and how long they were active."""
     return _behavior(spark, data_dir).activity_span()

@@ -1,6 +1,6 @@
 """The results of the user and category queries, stated in DuckDB SQL."""
 
-from aislewise.preparation.feature_sets import BASELINE_FEATURES
+from aislewise.preparation.feature_sets import BASELINE_FEATURES, BEHAVIOR_LEAKS
 from aislewise.queries.shared_sql import ARCHIVE, IS_COMPLETE, NEW_EVENTS, PARSED, PARSED_TIME, RAW, RAW_DATA
 from aislewise.schemas import BEHAVIOR_SCHEMA
 
@@ -168,3 +168,23 @@ JOIN ({USER_REPEAT_VIEWS_SQL}) USING (user_id)
 JOIN ({USER_PRICE_STATS_SQL}) USING (user_id)
 JOIN ({USER_CATEGORY_EXPOSURE_SQL}) USING (user_id)
 """
+
+_EARLY_FEATURES = {
+    name: "'unknown'" if kind == "string" else "0"
+    for name, kind in BEHAVIOR_SCHEMA.items()
+    if name not in ("user_id", *BEHAVIOR_LEAKS)
+}
+
+PRE_PURCHASE_BEHAVIOR_SQL = f"""
+WITH timed AS (
+    SELECT *, min(event_time) FILTER (event_type = 'purchase' AND user_id IS NOT NULL)
+              OVER (PARTITION BY user_id) AS cut
+    FROM {ARCHIVE} WHERE event_time IS NOT NULL
+), earlier AS (
+    SELECT * EXCLUDE (cut) FROM timed WHERE cut IS NULL OR event_time < cut
+)
+SELECT user_id, (cut IS NOT NULL)::INT AS purchased, cut AS first_purchase_time,
+       {", ".join(f'coalesce("{name}", {default}) AS "{name}"' for name, default in _EARLY_FEATURES.items())}
+FROM (SELECT DISTINCT user_id, cut FROM timed WHERE user_id IS NOT NULL)
+LEFT JOIN ({BUILD_USER_BEHAVIOR_SQL.replace("event_archive", "earlier")}) USING (user_id)
+"""

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from aislewise.errors import InputError
 from aislewise.events.cleaning import parse_event_time
+from aislewise.events.duplicates import unseen_events
 from aislewise.features.profile import user_profile
+from aislewise.operators.joins import bloom_semi_join
 from aislewise.plans import late_deliveries
 from aislewise.sources.keyed_table import KeyedTable
 from aislewise.sources.tables import write_table
 from tests.made_up_tables import HAND_EVENTS, event, raw_log
-from tests.support import assert_same_table, rows
+from tests.support import assert_same_table, metered, plan_of, rows
 
 NEW_VIEW, NEW_USER, INCOMPLETE = event(product_id=8), event(user_id=6), event(user_id=2, price=None)
 DELIVERY = [NEW_VIEW, NEW_VIEW, NEW_USER, INCOMPLETE, event(user_id=2, price=math.nan), HAND_EVENTS[7], HAND_EVENTS[8]]
@@ -66,3 +68,30 @@ def test_profiles_survive_a_stop_a_repeat_and_a_second_delivery(spark, stored, t
     another = event(product_id=9)
     second = late_deliveries.refresh_profiles(spark, log, stored("second", [another, NEW_VIEW]), store)
     assert_same_table(second.drop("change"), user_profile(raw_log(spark, [*HAND_EVENTS, NEW_VIEW, NEW_USER, another])))
+    assert rows(second.where("change != 'unchanged'").select("user_id", "change")) == [(1, "updated")]
+
+    files = set(tmp_path.rglob("*.parquet"))
+    replayed = late_deliveries.refresh_profiles(spark, log, delivery, store)
+    assert_same_table(replayed, second.withColumn("change", F.lit("unchanged")))
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+
+def test_a_delivery_reads_only_the_days_that_it_touches(spark, stored, tmp_path):
+    store = f"{tmp_path}/store"
+    late_deliveries.merge_delivery(spark, stored("log", [*HAND_EVENTS, event(event_time="soon")]), store)
+    # Another day's files are damaged on purpose, so reading them would fail.
+    for file in tmp_path.glob("store/event_day=2024-01-04/*.parquet"):
+        file.write_bytes(b"damaged")
+    merged = late_deliveries.merge_delivery(spark, stored("late", [NEW_VIEW, event(), event(event_time="soon")]), store)
+    intact = spark.read.parquet(*(file for file in merged.inputFiles() if "2024-01-04" not in file))
+    assert intact.count() == 13 - 3 + 2
+
+
+def test_the_log_is_read_once_and_narrowed_before_any_shuffle(large):
+    log, read = metered(raw_log(large))
+    assert rows(unseen_events(raw_log(large, [NEW_VIEW, event()]), log)) == [NEW_VIEW]
+    assert read.value == len(HAND_EVENTS)
+
+    passed = bloom_semi_join(large.range(1_000_000), large.range(900_000, 1_200_000), F.xxhash64("id"))
+    assert plan_of(passed).count("Exchange hashpartitioning") == 1
+    assert passed.selectExpr("count_if(id >= 900000)", "count_if(id < 900000) < 100").first() == (100_000, True)
