@@ -21,7 +21,6 @@ _RANK_ACCURACY = 10_000
 # With this many counters, a key's count is off by under 1/30,000 of the rows.
 _TRACKED_KEYS = 90_000
 _MERGE_GROUPS = 512
-_FILL_ROWS = 500
 
 
 def estimate_log_scale(events: DataFrame) -> DataFrame:
@@ -72,9 +71,9 @@ def estimate_busiest_users(events: DataFrame, count: int = 10) -> DataFrame:
     users = events.select(USER).where(F.col(USER).isNotNull())
     total = users.count()
     candidates = _frequent_users(users, count) if total else set()
-    # If too few accounts stand out from the sketch's error, any others will do to fill the list.
-    while len(candidates) < count and (others := users.where(~F.col(USER).isin(candidates)).take(_FILL_ROWS)):
-        candidates.update(row[USER] for row in others)
+    if len(candidates) < count:
+        # Too few accounts stand out from the sketch's error, so the smallest ids of the table fill the list.
+        candidates.update(row[USER] for row in users.distinct().orderBy(USER).take(count))
     counts = users.where(F.col(USER).isin(candidates)).groupBy(USER).agg(F.count("*").alias("events"))
     return top_rows(counts, [F.desc("events"), USER], count).select(
         "position", USER, "events", F.lit(total).cast("bigint").alias("total_events")

@@ -27,6 +27,7 @@ from aislewise.schemas import (
     USER,
     require_columns,
 )
+from aislewise.workspace import pin
 
 RARE_SHARE = 0.0001
 CATEGORY_COLUMNS = ("category_code", *CATEGORY_LEVELS)
@@ -97,26 +98,28 @@ def standardize_events(raw: DataFrame) -> DataFrame:
     return split_category_path(fill_event_defaults(normalize_price(parse_event_time(raw))))
 
 
-def category_value_counts(
-    events: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS, rare_share: float = RARE_SHARE
-) -> DataFrame:
-    """Count every value of each column. One on fewer than `floor(rows * rare_share)` rows `is_rare`."""
-    minimum = math.floor(events.count() * Fraction(str(rare_share)))
+def code_census(raw: DataFrame) -> DataFrame:
+    """Per category code of a raw log, its `events` and their `unparseable_times`: all that cleaning must know first."""
+    require_columns(raw, EVENT_COLUMNS, "event log")
+    unparseable = F.count_if(F.col("event_time").isNotNull() & event_instant(raw).isNull()).alias("unparseable_times")
+    return pin(fill_event_defaults(raw).groupBy("category_code").agg(F.count("*").alias("events"), unparseable))
+
+
+def category_value_counts(census: DataFrame, rare_share: float = RARE_SHARE) -> DataFrame:
+    """Count each code and level value of a `code_census`. One on fewer than `floor(rows * rare_share)` `is_rare`."""
+    rows = census.agg(F.sum("events")).first()[0] or 0
     return (
-        events.groupBy(*columns)
-        .count()
-        .unpivot("count", list(columns), "column_name", "category_value")
+        split_category_path(census)
+        .unpivot("events", list(CATEGORY_COLUMNS), "column_name", "category_value")
         .groupBy("column_name", "category_value")
-        .agg(F.sum("count").alias("events"))
-        .withColumn("is_rare", F.col("events") < minimum)
+        .agg(F.sum("events").alias("events"))
+        .withColumn("is_rare", F.col("events") < math.floor(rows * Fraction(str(rare_share))))
     )
 
 
-def frequent_values(
-    events: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS, rare_share: float = RARE_SHARE
-) -> Lookup:
+def frequent_values(census: DataFrame, rare_share: float = RARE_SHARE) -> Lookup:
     """The values that are not rare. A column has under `2 / rare_share` of them, however long the log is."""
-    counts = category_value_counts(events, columns, rare_share)
+    counts = category_value_counts(census, rare_share)
     return Lookup(counts.where("NOT is_rare").drop("events"), ["column_name", "category_value"])
 
 
@@ -135,16 +138,17 @@ def order_events(events: DataFrame) -> DataFrame:
     return with_row_number(events, order, STORED_POSITION)
 
 
-def clean_events(raw: DataFrame, rare_share: float = RARE_SHARE) -> DataFrame:
+def clean_events(raw: DataFrame, rare_share: float = RARE_SHARE, census: DataFrame | None = None) -> DataFrame:
     """The cleaned log, sorted and numbered. Repeated and incomplete rows stay.
 
-    A log without `event_seq` is taken to have arrived in the order in which it is read.
+    A log without `event_seq` is taken to have arrived in the order in which it is read. A caller that already has the
+    log's `code_census` can pass it, which saves a scan.
     """
     require_columns(raw, EVENT_COLUMNS, "event log")
     if ARRIVAL_POSITION not in raw.columns:
         raw = raw.withColumn(ARRIVAL_POSITION, F.monotonically_increasing_id())
     events = standardize_events(raw.select(ARRIVAL_POSITION, *EVENT_COLUMNS))
-    frequent = frequent_values(events, rare_share=rare_share)
+    frequent = frequent_values(code_census(raw) if census is None else census, rare_share)
     # The levels are derived after the sort, which keeps it narrow. Only a broadcast lookup preserves its order.
     cleaned = collapse_rare_values(split_category_path(order_events(events.drop(*CATEGORY_LEVELS))), frequent)
     in_order = cleaned if frequent.is_small else cleaned.orderBy(STORED_POSITION)

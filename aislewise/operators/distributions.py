@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislewise.functions.numeric import is_finite, nan_to_null
@@ -45,8 +45,13 @@ def missing_values(df: DataFrame) -> DataFrame:
     """Count and share of missing values per column, with the worst column at `position` 1."""
     conditions = missing_conditions(df)
     total, *counts = df.selectExpr("count(*)", *[f"count_if({test})" for test in conditions.values()]).first()
-    rows = [(name, count, count / total if total else None) for name, count in zip(conditions, counts)]
-    return ranked_table(df.sparkSession, rows, "column_name string, missing bigint, missing_share double")
+    return missing_values_table(df.sparkSession, dict(zip(conditions, counts)), total)
+
+
+def missing_values_table(spark: SparkSession, counts: Mapping[str, int], total: int) -> DataFrame:
+    """The table of `missing_values`, from counts that were taken as part of another scan."""
+    rows = [(name, count, count / total if total else None) for name, count in counts.items()]
+    return ranked_table(spark, rows, "column_name string, missing bigint, missing_share double")
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

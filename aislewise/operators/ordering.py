@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislewise.functions.numeric import flag
 from aislewise.functions.text import seeded_hash
 from aislewise.operators.joins import null_safe_join
 from aislewise.workspace import pin
@@ -107,6 +108,26 @@ def with_previous(df: DataFrame, by: Sequence[str], order: Order, column: str, n
     return null_safe_join(local, F.broadcast(carried), part, "left").select(*df.columns, previous.alias(name))
 
 
+def count_descents(df: DataFrame, position: str, value: Column) -> DataFrame:
+    """One row: the `descents`, rows whose value is below that of the preceding row by a whole-numbered `position`.
+
+    Rows are compared within buckets of 65,536 positions, in one shuffle. Each bucket shrinks to its first and last
+    value, and those are compared in the same way until the 64 bits of the position are used up.
+    """
+    runs = df.select(F.col(position).cast("bigint").alias("place"), value.alias("first"), value.alias("last"))
+    runs = runs.withColumn("descents", F.lit(0))
+    for bucket in [F.shiftright("place", 16)] * 3 + [F.isnull("place")]:
+        previous = F.lag("last").over(Window.partitionBy("bucket").orderBy("place"))
+        runs = (
+            runs.withColumn("bucket", bucket)
+            .withColumn("descents", F.col("descents") + flag(F.col("first") < previous))
+            .groupBy("bucket")
+            .agg(F.min_by("first", "place"), F.max_by("last", "place"), F.sum("descents"))
+            .toDF(*runs.columns)
+        )
+    return runs.selectExpr("ifnull(sum(descents), 0) AS descents")
+
+
 def with_position(report: DataFrame, order: Order, by: Sequence[str], name: str = "position") -> DataFrame:
     """Number the rows of each group from 1, for reports whose groups are known to be short."""
     return report.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))

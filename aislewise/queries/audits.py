@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.audits import estimates, events, merges, users
-from aislewise.operators.correlation import correlate
+from aislewise.operators.correlation import correlate, correlate_with
 from aislewise.operators.distributions import describe_columns, missing_values
 from aislewise.operators.reshape import stack_tables
 from aislewise.plans.audits import Report, audit_catalogue, audit_events, audit_merge, audit_profile
@@ -102,7 +102,7 @@ def correlated_column_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_label_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the purchase-derived profile columns give the label away."""
-    return users.label_leaks(spark, correlate(load(spark, data_dir, "profile_archive"), [*LABEL_DERIVED, LABEL]))
+    return users.label_leaks(correlate_with(load(spark, data_dir, "profile_archive"), LABEL_DERIVED, LABEL))
 
 
 def cart_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

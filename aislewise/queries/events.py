@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.events.cleaning import category_value_counts, standardize_events
+from aislewise.events.cleaning import category_value_counts, code_census
 from aislewise.events.duplicates import first_copies
 from aislewise.features.behavior import gaps_between_events
 from aislewise.plans import event_log, late_deliveries
@@ -26,7 +26,7 @@ def clean_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rare_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category value of the raw log, with its frequency and whether cleaning merges it into `other`."""
-    return category_value_counts(standardize_events(load(spark, data_dir, "raw_events")))
+    return category_value_counts(code_census(load(spark, data_dir, "raw_events")))
 
 
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,20 @@
 import hashlib
 import random
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from aislewise.operators.ordering import sample_rows, top_rows, with_previous, with_row_number, with_running_totals
+from aislewise.operators.ordering import (
+    count_descents,
+    sample_rows,
+    top_rows,
+    with_previous,
+    with_row_number,
+    with_running_totals,
+)
 from aislewise.operators.small_tables import small_table
-from tests.support import largest_partition_share, rows, session_with
+from tests.support import largest_partition_share, metered, rows, session_with
 
 SCHEMA = "id int, team string, weight int, note string"
 
@@ -68,3 +75,14 @@ def test_a_sample_depends_only_on_key_and_seed(spark, records):
     table = small_table(spark, records, SCHEMA).repartition(5)
     expected = sorted(range(400), key=lambda key: hashlib.md5(f"9:{key}".encode()).hexdigest())[:20]
     assert [row.id for row in sample_rows(table, "id", 20, seed=9).orderBy("position").collect()] == expected
+
+
+def test_descents_are_counted_across_gaps_of_any_width_in_one_scan(large):
+    chance = random.Random(4)
+    positions = {chance.choice([-1, 1]) * chance.getrandbits(bits) for bits in range(1, 64) for _ in range(8)}
+    ordered = [(position, chance.randrange(9)) for position in sorted(positions)]
+    table, read = metered(small_table(large, ordered, "position long, value int").repartition(5))
+    counted = count_descents(table, "position", F.col("value"))
+    assert read.value == 0
+    assert counted.first().descents == sum(after[1] < before[1] for before, after in pairwise(ordered))
+    assert read.value == len(ordered)
