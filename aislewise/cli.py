@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,9 @@ from aislewise.audits.findings import FAIL
 from aislewise.errors import InputError
 from aislewise.models.purchase_model import LEARNERS, Learner
 from aislewise.plans import audits, event_log, late_deliveries, training, user_tables
-from aislewise.plans.comparison import compare_models
+from aislewise.plans.backtest import backtest
+from aislewise.plans.comparison import compare_models, tune_models
+from aislewise.plans.evaluation import evaluate_predictions
 from aislewise.plans.exploration import explore
 from aislewise.plans.selection import select_features
 from aislewise.plans.study import run_study
@@ -31,6 +34,8 @@ _PATH_HELP = {
     "events": "the cleaned events",
     "profile": "the user profile table",
     "behavior": "the user behaviour table",
+    "users": "any table with one row per user",
+    "predictions": "a table with the columns actual and pred_score",
     "store": "the folder of the stored table",
     "inbox": "the folder into which Parquet files of raw events arrive",
     "output": "where to write",
@@ -44,9 +49,11 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
     return write_table(result, output) if output else result
 
 
-def run_stream(spark: SparkSession, name: str, inbox: str, output: str, every: str | None = None) -> DataFrame:
+def run_stream(
+    spark: SparkSession, name: str, inbox: str, output: str, every: str | None = None, partitions: int | None = None
+) -> DataFrame:
     """Keep a table current from an inbox: until it is drained or, with an interval, for good."""
-    STREAM_JOBS[name].start(spark, inbox, output, every).awaitTermination()
+    STREAM_JOBS[name].start(spark, inbox, output, every, state_partitions=partitions).awaitTermination()
     return STREAM_JOBS[name].read(spark, output)
 
 
@@ -114,12 +121,25 @@ def build_parser() -> argparse.ArgumentParser:
     train = command("train", training.train_model, "profile", "output")
     train.add_argument("--behavior", help=_PATH_HELP["behavior"])
     train.add_argument("--stage", choices=TRAINING_STAGES)
+    train.add_argument("--inputs", nargs="+", metavar="COLUMN", help="the columns to learn from, if not the stage's")
     train.add_argument("--threshold", type=float, help="the score from which a user is predicted to buy")
     train.add_argument("--with-features", action="store_true", help="write the features beside the predictions")
     for job in (train, command("score", training.score_log, "profile", "log", "output")):
         job.add_argument("--learner", type=_learner, default="linear", help=_LEARNER_HELP)
         job.add_argument("--retrain", action="store_true", help="train even if a model is saved")
+    by_type = command("train-by-type", training.train_by_type, "users", "output")
+    by_type.add_argument("--label", help="the 0/1 column to predict")
+    by_type.add_argument("--exclude", nargs="*", metavar="COLUMN", help="the columns to leave out, where present")
+    by_type.add_argument("--categorical", action=argparse.BooleanOptionalAction, help="use the categorical columns")
+    by_type.add_argument("--learners", type=_learner, nargs="+", metavar="LEARNER", help="all three by default")
     command("compare", compare_models, "profile", "behavior", "output")
+    command("tune", tune_models, "profile", "behavior", "output")
+    evaluation = command("evaluate", evaluate_predictions, "predictions", "output")
+    evaluation.add_argument("--by", nargs="*", metavar="COLUMN", help="the columns that tell runs apart")
+    walk = command("backtest", backtest, "log", "output")
+    walk.add_argument("cutoffs", type=date.fromisoformat, nargs="+", help="UTC days, as in 2025-05-11")
+    walk.add_argument("--window-days", type=int, help="how far ahead to predict")
+    walk.add_argument("--learner", type=_learner, help=_LEARNER_HELP)
     study = command("study", run_study, "log", "output")
     study.add_argument("--rebuild", action="store_true", help="redo finished stages too")
 
@@ -133,6 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
     for path in ("inbox", "output"):
         stream.add_argument(path, help=_PATH_HELP[path])
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every, say, '1 minute'")
+    stream.add_argument("--partitions", type=int, help="the partitions of the state, which the first start fixes")
 
     query = command("query", run_query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")

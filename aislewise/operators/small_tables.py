@@ -1,14 +1,12 @@
-"""Moving a few figures, such as coefficients, findings or a vocabulary, between Python and Spark."""
+"""Moving a few figures, such as coefficients or findings, between Python and Spark."""
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from aislewise.errors import InputError
-
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Present computed figures as a DataFrame. Going through Arrow spares its readers a Python task."""
@@ -21,11 +19,3 @@ def ranked_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     """A `small_table` with a `position` from 1: by the last column descending, ties by the first."""
     ranked = sorted(rows, key=lambda row: (-(row[-1] or 0), row[0]))
     return small_table(spark, [(*row, place) for place, row in enumerate(ranked, start=1)], f"{schema}, position int")
-
-
-def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch fitted state that must be small. Too many rows are an error, never a shortened result."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise InputError(f"There are more than {limit} {what}.")
-    return rows

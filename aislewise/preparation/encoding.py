@@ -1,60 +1,73 @@
-"""Encoding a categorical feature by the values seen among training users."""
+"""Encoding a categorical feature by the values seen among training users, however many there are."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.operators.small_tables import collect_at_most, small_table
+from aislewise.functions.text import quoted
+from aislewise.operators.ordering import with_row_number
+from aislewise.operators.skew import Lookup
 from aislewise.schemas import UNKNOWN, USER
 
 ORDINAL_CODE = "ordinal_code"
 VOCABULARY_CODE = "vocabulary_code"
+UNSEEN = -1
 
-# Every value costs a model a parameter. Cleaning never leaves more values than this in a category column.
-MAX_VOCABULARY = 20_000
+_VALUE = "_value"
+_CODE = "_code"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The training values of a column, in order of their smallest user id, and the value that stands for null."""
+    """The training values of a column, taken as text, and the value that stands for null.
+
+    `entries` has one row for each of the `size` values: `value`, its `first_user` and its `ordinal_code`, which counts
+    from 0 in code point order.
+    """
 
     column: str
     fill: str
-    values: Sequence[str]
+    size: int
+    entries: DataFrame
 
     @classmethod
     def fit(cls, train: DataFrame, column: str, fill: Literal["unknown", "mode"] = "unknown") -> "Vocabulary":
         """Learn the values. Null stands for `unknown`, or for the most frequent value, the smallest on ties."""
-        usage = train.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("users"), F.min(USER).alias("first"))
-        rows = collect_at_most(usage, MAX_VOCABULARY, f"values of {column}; merge the rare ones first")
-        by_frequency = sorted((-row.users, row.value) for row in rows if row.value is not None)
-        filler = by_frequency[0][1] if fill == "mode" and by_frequency else UNKNOWN
-        in_order = [filler if row.value is None else row.value for row in sorted(rows, key=lambda row: row.first)]
-        return cls(column, filler, tuple(dict.fromkeys(in_order)))
+        values = train.select(USER, F.col(quoted(column)).cast("string").alias("value"))
+        filler = _most_frequent(values) if fill == "mode" else UNKNOWN
+        usage = values.fillna({"value": filler}).groupBy("value").agg(F.min(USER).alias("first_user"))
+        entries = with_row_number(usage, ["value"], ORDINAL_CODE).withColumn(ORDINAL_CODE, F.col(ORDINAL_CODE) - 1)
+        return cls(column, filler, entries.count(), entries)
+
+    def with_ordinal_code(self, users: DataFrame, name: str = ORDINAL_CODE) -> DataFrame:
+        """Add the value's place from 0 in code point order, or -1 for an unseen value."""
+        return self._with_code(users, self.entries.select("value", ORDINAL_CODE), name, UNSEEN)
+
+    def with_vocabulary_code(self, users: DataFrame, name: str = VOCABULARY_CODE) -> DataFrame:
+        """Add the value's place from 1 in order of first appearance, or 0 for an unseen value."""
+        by_appearance = with_row_number(self.entries, ["first_user", "value"], VOCABULARY_CODE)
+        return self._with_code(users, by_appearance.select("value", VOCABULARY_CODE), name, 0)
 
     def encode(self, users: DataFrame) -> DataFrame:
-        """Fill the column and add two codes for it.
-
-        `ordinal_code` counts from 0 in code point order and is -1 for an unseen value. `vocabulary_code` counts from
-        1 in order of first appearance and is 0 for an unseen value.
-        """
-        ordinals = {value: place for place, value in enumerate(sorted(self.values))}
-        codes = small_table(
-            users.sparkSession,
-            [(value, ordinals[value], place) for place, value in enumerate(self.values, start=1)],
-            f"{self.column} string, {ORDINAL_CODE} int, {VOCABULARY_CODE} int",
-        )
-        return (
-            users.fillna({self.column: self.fill})
-            .join(F.broadcast(codes), self.column, "left")
-            .select(*users.columns, ORDINAL_CODE, VOCABULARY_CODE)
-            .fillna({ORDINAL_CODE: -1, VOCABULARY_CODE: 0})
-        )
+        """Fill the column and add both codes."""
+        return self.with_vocabulary_code(self.with_ordinal_code(users.withColumn(self.column, self._filled())))
 
     def one_hot(self) -> Column:
-        """For encoded users: one 0/1 entry per value in code point order, all 0 for an unseen value."""
-        zeros = F.array_repeat(F.lit(0), len(self.values))
-        return F.transform(zeros, lambda _, place: (place == F.col(ORDINAL_CODE)).cast("int"))
+        """For users with an `ordinal_code`: one 0/1 entry per value in code point order, all 0 for an unseen value."""
+        code = F.col(ORDINAL_CODE)
+        before, after = F.array_repeat(F.lit(0), code), F.array_repeat(F.lit(0), self.size - 1 - code)
+        return F.when(code == UNSEEN, after).otherwise(F.concat(before, F.array(F.lit(1)), after))
+
+    def _filled(self) -> Column:
+        return F.coalesce(F.col(quoted(self.column)).cast("string"), F.lit(self.fill))
+
+    def _with_code(self, users: DataFrame, codes: DataFrame, name: str, unseen: int) -> DataFrame:
+        coded = Lookup(codes.toDF(_VALUE, _CODE), [_VALUE]).attach_to(users.withColumn(_VALUE, self._filled()))
+        return coded.withColumn(name, F.coalesce(F.col(_CODE).cast("int"), F.lit(unseen))).drop(_VALUE, _CODE)
+
+
+def _most_frequent(values: DataFrame) -> str:
+    top = values.where("value IS NOT NULL").groupBy("value").count().orderBy(F.desc("count"), "value").first()
+    return top.value if top else UNKNOWN

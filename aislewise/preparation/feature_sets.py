@@ -1,16 +1,18 @@
 """Which columns of the two user tables a model may use."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from aislewise.operators.reshape import numeric_columns
 from aislewise.schemas import LABEL, USER, require_columns
 
 CATEGORY = "top_category"
 
-# Profile columns that count purchases, and those left out as sums or ratios of other columns.
+# Profile columns that count purchases. Sums and ratios of other columns are no inputs either.
 LABEL_DERIVED = ("total_purchases", "purchase_rate")
-PROFILE_COMPOSITES = ("total_events", "cart_rate")
+PROFILE_NON_INPUTS = (*LABEL_DERIVED, "total_events", "cart_rate")
 
 # Behaviour columns computed from purchases: the user's own or, through category rates, everyone's.
 BEHAVIOR_LEAKS = (
@@ -87,16 +89,22 @@ CAPPED_FEATURES = ("price_std", "std_price", "median_price")
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """A named choice of numeric inputs and, optionally, one categorical input."""
+    """A named choice of numeric and categorical inputs."""
 
     name: str
     numeric: tuple[str, ...]
-    category: str | None = None
+    categorical: tuple[str, ...] = ()
+
+    @classmethod
+    def by_type(cls, name: str, users: DataFrame, exclude: Sequence[str] = ()) -> "FeatureSet":
+        """Every column but those in `exclude`: numeric if its type is, and otherwise categorical."""
+        numeric = tuple(numeric_columns(users, exclude))
+        return cls(name, numeric, tuple(column for column in users.columns if column not in (*numeric, *exclude)))
 
     @property
     def columns(self) -> tuple[str, ...]:
-        """All inputs, with the categorical one last."""
-        return (*self.numeric, self.category) if self.category else self.numeric
+        """All inputs, with the categorical ones last."""
+        return (*self.numeric, *self.categorical)
 
 
 def _by_name(*feature_sets: FeatureSet) -> dict[str, FeatureSet]:
@@ -107,20 +115,20 @@ def _by_name(*feature_sets: FeatureSet) -> dict[str, FeatureSet]:
 TRAINING_STAGES = _by_name(
     FeatureSet("profile", (*BASELINE_FEATURES, "max_price")),
     FeatureSet("behavior", WIDE_FEATURES),
-    FeatureSet("category", WIDE_FEATURES, CATEGORY),
+    FeatureSet("category", WIDE_FEATURES, (CATEGORY,)),
 )
 # Stages for comparing models, on the columns that survive feature selection.
 COMPARISON_STAGES = _by_name(
     FeatureSet("baseline", BASELINE_FEATURES),
     FeatureSet("event", EVENT_STAGE_FEATURES),
-    FeatureSet("category", EVENT_STAGE_FEATURES, CATEGORY),
+    FeatureSet("category", EVENT_STAGE_FEATURES, (CATEGORY,)),
 )
 
 
 def model_table(profile: DataFrame, behavior: DataFrame | None = None) -> DataFrame:
     """One row per profile user with the label and every usable column; behaviour is null where it is absent."""
     require_columns(profile, [USER, LABEL], "profile table")
-    users = profile.drop(*LABEL_DERIVED, *PROFILE_COMPOSITES)
+    users = profile.drop(*PROFILE_NON_INPUTS)
     if behavior is None:
         return users
     require_columns(behavior, [USER], "behaviour table")

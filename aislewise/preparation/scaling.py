@@ -52,6 +52,8 @@ class Scaler:
         `median` fills with the exact median, then takes the mean and population deviation of the filled values.
         `mean` takes the mean and sample deviation of the present values, so that a gap ends up as 0.
         """
+        if not columns:
+            return cls((), (), (), ())
         medians = column_quantiles(train, columns, [0.5]) if fill == "median" else {}
         figures = [
             _filled_with(medians[name][0], moments) if name in medians else _filled_with_mean(moments)

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.errors import InputError
-from aislewise.functions.text import relabel, seeded_hash
+from aislewise.functions.text import quoted, relabel, seeded_hash
 from aislewise.operators.ordering import with_running_totals
-from aislewise.operators.small_tables import collect_at_most
 from aislewise.schemas import LABEL, USER, require_columns
 from aislewise.session import heavy_key_rows
 
@@ -18,36 +17,42 @@ SEED = 42
 TEST_SHARE = 0.2
 
 _PREFIX_LENGTH = 4
-_MAX_CLASSES = 100
+_NO_CLASS = -1
 
 
 def assign_split(
-    users: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, stratify: bool = True
+    users: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, stratify: bool = True, label: str = LABEL
 ) -> DataFrame:
     """Add `split`: `test` for exactly `test_share` of each class, to the nearest user, and otherwise `train`.
 
     Test users are the first by a seeded hash of their id, so row order and reruns never move a user. The table is
     neither sorted nor shuffled: each class's last test hash is looked up and every row is compared with it.
+
+    The classes are the values 0 and 1 of `label`; any other value is refused.
     """
-    require_columns(users, [USER, LABEL], "user table")
-    stratum = F.coalesce(F.col(LABEL).cast("string"), F.lit("")) if stratify else F.lit("")
+    require_columns(users, [USER, label], "user table")
+    value = F.col(quoted(label)).try_cast("double") if stratify else F.lit(0)
+    stratum = F.when(value.isin(0, 1), value.cast("int")).otherwise(_NO_CLASS)
     draw = seeded_hash(F.col(USER), seed)
     cutoffs = _last_test_draws(users.select(stratum.alias("stratum"), draw.alias("draw")), Fraction(str(test_share)))
     is_test = draw <= relabel(stratum, cutoffs) if cutoffs else F.lit(False)
     return users.withColumn(SPLIT, F.when(is_test, "test").otherwise("train"))
 
 
-def _last_test_draws(draws: DataFrame, share: Fraction) -> dict[str, str]:
+def _last_test_draws(draws: DataFrame, share: Fraction) -> dict[int, str]:
     """Hashes are uniform, so counting them by prefix leaves only 1/65,536 of a class to be ranked."""
     prefix = F.left("draw", F.lit(_PREFIX_LENGTH))
     buckets = draws.groupBy("stratum", prefix.alias("prefix")).count()
     test_users = f"(2 * {share.numerator} * count_total + {share.denominator}) div (2 * {share.denominator})"
-    boundary_buckets = (
+    boundaries = (
         with_running_totals(buckets, ["stratum"], ["prefix"], ["count"], spread=False)
-        .selectExpr("stratum", "prefix", "count AS size", f"{test_users} - (count_running - count) AS place")
+        .withColumn("wanted", F.expr(f"if(stratum = {_NO_CLASS}, 1, {test_users})"))
+        .selectExpr("stratum", "prefix", "count AS size", "wanted - (count_running - count) AS place")
         .where("place BETWEEN 1 AND size")
+        .collect()
     )
-    boundaries = collect_at_most(boundary_buckets, _MAX_CLASSES, f"values of {LABEL}")
+    if any(row.stratum == _NO_CLASS for row in boundaries):
+        raise InputError("Some users have a label other than 0 and 1.")
     if not boundaries:
         return {}
 
@@ -91,7 +96,7 @@ class ClassCounts:
         label = F.col(LABEL)
         users, buyers, others = train.agg(F.count("*"), F.count_if(label == 1), F.count_if(label == 0)).first()
         if buyers + others != users:
-            raise InputError(f"{users - buyers - others} users have a value of {LABEL} other than 0 and 1.")
+            raise InputError(f"{users - buyers - others} users have a label other than 0 and 1.")
         return cls(buyers, others)
 
     @property

@@ -2,28 +2,34 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aislewise.features.profile import favourite_values, user_profile
 from aislewise.models.inputs import Preprocessor, TrainingSet
 from aislewise.models.linear import LinearLearner
 from aislewise.models.network import NetworkLearner
 from aislewise.models.purchase_model import Learner, PurchaseModel
 from aislewise.models.selection import correlated_with_earlier, fit_sparse_logistic
 from aislewise.models.trees import BoostedLearner, forest_importances, importance_table
-from aislewise.plans.comparison import compare_models
+from aislewise.plans.backtest import backtest
+from aislewise.plans.comparison import compare_models, tune_models
 from aislewise.plans.selection import select_features
 from aislewise.plans.study import run_study
-from aislewise.plans.training import PREDICTION_COLUMNS, score_log, train_model
+from aislewise.plans.training import PREDICTION_COLUMNS, score_log, train_by_type, train_model
 from aislewise.plans.user_tables import modelling_users
 from aislewise.preparation.feature_sets import CANDIDATE_FEATURES, COMPARISON_STAGES, TRAINING_STAGES, FeatureSet
 from aislewise.preparation.split import training_users
 from aislewise.queries.inputs import user_table_paths
 from aislewise.schemas import LABEL, USER
-from aislewise.sources.tables import table_path
+from aislewise.sources.tables import load, table_path, write_table
 from aislewise.workspace import cached, scratch_folder
 
 _CANDIDATES = FeatureSet("candidates", CANDIDATE_FEATURES)
+_FAVOURITES = {"brand": "top_brand", "category_code": "top_code"}
+_WEEKLY_CUTOFFS = (date(2025, 5, 11), date(2025, 5, 18), date(2025, 5, 25))
 
 
 @contextmanager
@@ -105,6 +111,29 @@ def model_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(spark, *user_table_paths(data_dir), scratch_folder(spark, "comparison"))
 
 
+def tune_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test users of the four final models, relabelled at each model's best threshold, with their score decile."""
+    report = tune_models(spark, *user_table_paths(data_dir), scratch_folder(spark, "tuning"))
+    return report["tuned_predictions"].drop("pred_label")
+
+
+def train_by_column_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test users' scores from all three models, trained on the profile plus a favourite brand and category code."""
+    raw, folder = load(spark, data_dir, "raw_events"), scratch_folder(spark, "by-type")
+    users = table_path(folder, "users")
+    write_table(user_profile(raw).join(favourite_values(raw, _FAVOURITES), USER, "left"), users)
+    report = train_by_type(spark, users, folder)
+    roles = [row.role for row in report["inputs"].collect()]
+    counts = {f"{role}_inputs": F.lit(roles.count(role)) for role in ("numeric", "categorical")}
+    return report["predictions"].withColumns(counts)
+
+
+def purchase_window_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On three Sundays of May 2025, each known user's score for buying in the coming week, and whether they did."""
+    log, folder = table_path(data_dir, "raw_events"), scratch_folder(spark, "backtest")
+    return backtest(spark, log, folder, _WEEKLY_CUTOFFS)["predictions"]
+
+
 def score_new_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores for every user of the raw log, from a linear model of the archived profile."""
     profile, log = table_path(data_dir, "profile_archive"), table_path(data_dir, "raw_events")

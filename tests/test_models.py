@@ -14,9 +14,10 @@ from aislewise.models.trees import BoostedLearner, forest_importances
 from aislewise.operators.small_tables import small_table
 from aislewise.preparation.feature_sets import FeatureSet
 from aislewise.preparation.split import held_out_users, training_users
+from aislewise.session import BROADCAST_BYTES, TRAINING_SHARDS, changed_settings
 from tests.support import assert_same_table, rows
 
-FEATURES = FeatureSet("planted", ("signal", "noise", "constant"), "kind")
+FEATURES = FeatureSet("planted", ("signal", "noise", "constant"), ("kind", "region"))
 LEARNERS = [
     LinearLearner(),
     BoostedLearner(trees=4, depth=4),
@@ -34,10 +35,10 @@ def users(spark):
         signal, kind = chance.normal(), chance.choice(["keen", "a", "b", None], p=[0.08, 0.5, 0.4, 0.02])
         noise = None if user % 11 == 0 else chance.normal()
         split = "test" if user % 5 == 0 else "train"
-        records.append((user, split, int(signal > 1.4 or kind == "keen"), signal, noise, 0.1, kind))
-    records.append((-1, "test", 0, None, None, None, "unseen"))
-    schema = "user_id long, split string, purchased int, signal double, noise double, constant double, kind string"
-    return small_table(spark, records, schema)
+        records.append((user, split, int(signal > 1.4 or kind == "keen"), signal, noise, 0.1, kind, "NESW"[user % 4]))
+    records.append((-1, "test", 0, None, None, None, "unseen", None))
+    numbers = "purchased int, signal double, noise double, constant double"
+    return small_table(spark, records, f"user_id long, split string, {numbers}, kind string, region string")
 
 
 @pytest.fixture(scope="module")
@@ -85,31 +86,54 @@ def test_network_training_ignores_how_its_input_is_stored(users, training):
     assert first.weights == pytest.approx(second.weights)
 
 
+def test_the_number_of_shards_is_a_setting_that_is_saved_with_the_model(spark, users, tmp_path):
+    with changed_settings(spark, {TRAINING_SHARDS: "3"}):
+        training = TrainingSet.build(users, Preprocessor.fit(users, FeatureSet("only_kind", (), ("kind",))))
+    PurchaseModel.fit_prepared(LinearLearner(), training).save(spark, str(tmp_path))
+    assert training.rows.rdd.getNumPartitions() == PurchaseModel.load(spark, str(tmp_path)).shards == 3
+
+
+def test_every_user_counts_once_in_an_epoch_however_often_it_averages(training):
+    frozen = [NetworkLearner(epochs=1, averagings_per_epoch=times, learning_rate=0, dropout=0) for times in (1, 3)]
+    once, thrice = (learner.fit(training).losses for learner in frozen)
+    assert once == pytest.approx(thrice)
+
+
 def test_network_gradient_matches_finite_differences():
     chance = np.random.default_rng(1)
-    network = Architecture(inputs=3, categories=2, hidden=(5, 4))
+    network = Architecture(inputs=3, sizes=(2, 3), embedding_size=2, hidden=(5, 4))
     weights = chance.normal(size=network.initial_weights(0).size)
-    inputs, codes, pull = chance.normal(size=(6, 3)), np.array([0, 1, 1, 0, -1, 1]), chance.normal(size=6)
+    inputs, pull = chance.normal(size=(6, 3)), chance.normal(size=6)
+    looked_up = network.embedding_rows(np.array([[0, 1, 1, 0, -1, 1], [2, 0, 0, 1, 2, -1]]).T)
     masks = [2.0 * chance.integers(2, size=(6, units)) for units in network.hidden]
 
     def objective(at):
-        return network.forward(at, inputs, codes, masks)[-1].ravel() @ pull
+        return network.forward(at, inputs, looked_up, masks)[-1].ravel() @ pull
 
     slopes = [(objective(weights + nudge) - objective(weights - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(weights.size)]
-    signals = network.forward(weights, inputs, codes, masks)
-    assert network.gradient(weights, signals, codes, masks, pull) == pytest.approx(slopes, abs=1e-6)
-
-
-def test_collinear_inputs_get_the_smallest_coefficients(users):
-    """One input repeats another, and one repeats a category's own column."""
-    train = training_users(users).selectExpr("*", "2 * signal + 1 AS twin", "int(kind <=> 'b') AS is_b")
-    model = PurchaseModel.fit(LinearLearner(), train, FeatureSet("wide", (*FEATURES.numeric, "twin", "is_b"), "kind"))
-    preprocessor = model.preprocessor
-    prepared = preprocessor.transform(train).select("inputs", preprocessor.vocabulary.one_hot(), "purchased")
-    data = np.array([[*inputs, *one_hot, label] for inputs, one_hot, label in prepared.collect()])
+    of_vectors, of_layers = network.gradient(weights, network.forward(weights, inputs, looked_up, masks), masks, pull)
+    of_embedding = np.eye(6)[looked_up.ravel()].T @ of_vectors
+    assert np.append(of_embedding, of_layers) == pytest.approx(slopes, abs=1e-6)
+
+
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_BYTES: "0"}], ids=["pairs_fetched", "pairs_in_spark"])
+def test_collinear_inputs_get_the_smallest_coefficients(spark, users, settings):
+    """One input repeats another, one repeats a category's own column, and one category follows from another."""
+    train = training_users(users).selectExpr(
+        "*", "2 * signal + 1 AS twin", "int(kind <=> 'b') AS is_b", "region IN ('N', 'S') AS polar"
+    )
+    with changed_settings(spark, settings):
+        model = PurchaseModel.fit(LinearLearner(), train, FeatureSet.by_type("all", train, train.columns[:3]))
+    assert model.preprocessor.sizes == (3, 4, 2)
+    data = np.array(
+        [
+            np.hstack([inputs, *(np.eye(size)[code] for size, code in zip((3, 4, 2), codes)), user.purchased])
+            for user, inputs, codes in model.preprocessor.transform(train).collect()
+        ]
+    )
     centred = data - data.mean(axis=0)
     expected = np.linalg.lstsq(centred[:, :-1], centred[:, -1], rcond=1e-9)[0]
-    assert [*model.scorer.slopes, *model.scorer.offsets] == pytest.approx(expected, abs=1e-9)
+    assert np.hstack([model.scorer.slopes, *model.scorer.offsets]) == pytest.approx(expected, abs=1e-9)
     assert model.scorer.intercept == pytest.approx(data[:, -1].mean() - data[:, :-1].mean(axis=0) @ expected)
 
 

@@ -59,8 +59,9 @@ def test_label_and_key_are_required(spark):
         assign_split(users.drop("purchased"))
     with pytest.raises(MissingColumnsError, match="behaviour table.*user_id"):
         model_table(users, users.drop("user_id"))
-    with pytest.raises(ValueError, match="other than 0 and 1"):
-        ClassCounts.of(users.withColumn("purchased", F.col("user_id")))
+    for needs_classes in (assign_split, ClassCounts.of):
+        with pytest.raises(ValueError, match="other than 0 and 1"):
+            needs_classes(users.withColumn("purchased", F.col("user_id")))
 
 
 def test_the_model_table_holds_no_leaking_or_repeated_column(spark, shop):
@@ -95,7 +96,7 @@ def test_caps_leave_gaps_and_empty_columns_alone(gappy):
 def test_unseen_and_missing_categories(spark):
     train = small_table(spark, enumerate(["z", None, "b", "z", "b", "a"]), "user_id int, kind string")
     new = small_table(spark, enumerate(["z", None, "unseen"]), "user_id int, kind string")
-    assert Vocabulary.fit(train, "kind").values == ("z", "unknown", "b", "a")
+    assert rows(Vocabulary.fit(train, "kind").entries) == [("a", 5, 0), ("b", 2, 1), ("unknown", 1, 2), ("z", 0, 3)]
     by_mode = Vocabulary.fit(train, "kind", fill="mode")
     assert rows(by_mode.encode(new).withColumn("one_hot", by_mode.one_hot())) == [
         (0, "z", 2, 1, [0, 0, 1]),
