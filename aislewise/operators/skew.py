@@ -31,8 +31,8 @@ def heavy_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     threshold = F.greatest(
         F.lit(heavy_key_rows(df.sparkSession)), counts.agg(F.sum("_rows")).scalar() * _MIN_HEAVY_SHARE
     )
-    found = counts.where(F.col("_rows") > threshold).select(*keys).toArrow()
-    return F.broadcast(df.sparkSession.createDataFrame(found)) if found.num_rows else None
+    found = pin(counts.where(F.col("_rows") > threshold).select(*keys))
+    return None if found.isEmpty() else F.broadcast(found)
 
 
 def split_by_load(df: DataFrame, key: str) -> list[Lane]:
