@@ -15,7 +15,8 @@ from aislewise.workspace import pin
 COUNTERS = 4096
 
 _WHITE_SPACE = " \t\n\v\f\r"
-_SUMMARIES_PER_MERGE = 64
+_MAX_COUNTERS = 9999
+_MAX_SUMMARIES = 512
 
 
 def exact_duplicate_groups(documents: DataFrame, counters: int = COUNTERS) -> DataFrame:
@@ -23,49 +24,36 @@ def exact_duplicate_groups(documents: DataFrame, counters: int = COUNTERS) -> Da
 
     Texts are equal if they are identical without their ASCII white space; `digest` is the SHA-256 of that form. Of
     equal texts the one with the most code points stays, then the one with the smallest id. `counters` bounds what is
-    broadcast and never changes the result; keep it above the number of shuffle partitions.
+    broadcast and never changes the result.
 
     Null, empty and blank texts form one group. Texts of any length count in full. A null id ranks after all others.
     Of repeated rows exactly one is `kept`. Further columns are ignored, and an empty table gives an empty result.
     """
-    verdicts, _ = _verdicts(documents, counters)
-    return verdicts.select(DOC_ID, "keep_id", "group_size", "kept", "digest")
+    rows = _ranked_digests(documents)
+    return _verdicts(rows, _heavy_winners(rows, counters)).select(DOC_ID, "keep_id", "group_size", "kept", "digest")
 
 
 def drop_exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The one row of each of the `exact_duplicate_groups` that stays, with all its columns."""
-    verdicts, winners = _verdicts(documents, counters)
-    may_win = F.col("heavy").isNull() | F.col(DOC_ID).eqNullSafe(F.col("keep_id"))
-    marked = keyed(documents).withColumn("digest", _digest()).join(F.broadcast(winners), "digest", "left")
-    members = verdicts.where(may_win & (F.col("group_size") > 1))
-    return keep_one_per_group(
-        marked.where(may_win).select("row.*"), members.withColumnsRenamed({"digest": "group", "kept": "wins"})
-    )
+    rows = _ranked_digests(documents)
+    winners = _heavy_winners(rows, counters)
+    may_win = F.col("heavy").isNull() | F.col(DOC_ID).eqNullSafe(F.col("best")[DOC_ID])
+    survivors = keyed(documents).withColumn("digest", _digest()).join(winners, "digest", "left").where(may_win)
+    members = _verdicts(rows, winners).withColumnsRenamed({"digest": "group", "kept": "wins"})
+    return keep_one_per_group(survivors.select("row.*"), members.where(may_win & (F.col("group_size") > 1)))
 
 
-def frequent_candidates(table: DataFrame, column: str, counters: int) -> DataFrame:
-    """A Misra-Gries summary: at most `counters` values of a column, each with a lower bound `count` of its rows.
+def frequent_candidates(table: DataFrame, value: Column, counters: int) -> DataFrame:
+    """At most `counters` rows of a numeric `candidate`, among them every value in over one of `counters` + 1 rows.
 
-    Every value in more than one of `counters` + 1 rows is among them. Each partition is summarised by itself, and the
-    summaries are merged up a tree as in Agarwal et al., "Mergeable Summaries" (2012).
+    `freqItems` is Spark's Misra-Gries aggregate: each task streams its rows through the counters, lowering all of them
+    when a new value finds none free, and the tasks' summaries merge by the same rule. Only summaries are shuffled.
     """
-    if counters < 1:
-        raise InputError("A summary needs at least one counter.")
-    summaries = max(table.rdd.getNumPartitions(), 1)
-    counts = table.groupBy(F.spark_partition_id().alias("summary"), column).count()
-    while summaries > 1:
-        parent = F.expr(f"summary div {_SUMMARIES_PER_MERGE}").alias("summary")
-        counts = _decrement(counts, counters).groupBy(parent, column).agg(F.sum("count").alias("count"))
-        summaries = -(-summaries // _SUMMARIES_PER_MERGE)
-    return _decrement(counts, counters).select(column, "count")
-
-
-def _decrement(counts: DataFrame, counters: int) -> DataFrame:
-    """Lower all counts of a summary by the first that has no counter left, and free the counters that reach zero."""
-    by_count = Window.partitionBy("summary").orderBy(F.desc("count"))
-    whole = by_count.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    surplus = F.coalesce(F.nth_value("count", counters + 1).over(whole), F.lit(0))
-    return counts.withColumn("count", F.col("count") - surplus).where("count > 0")
+    if not 1 <= counters <= _MAX_COUNTERS:
+        raise InputError(f"A summary has between 1 and {_MAX_COUNTERS} counters.")
+    # Spark rounds 1 / support down to get the number of counters.
+    summary = table.select(value.alias("value")).coalesce(_MAX_SUMMARIES).freqItems(["value"], 1 / (counters + 0.5))
+    return summary.select(F.explode("value_freqItems").alias("candidate"))
 
 
 def _digest() -> Column:
@@ -75,26 +63,29 @@ def _digest() -> Column:
     return F.unhex(F.sha2(squeezed, 256))
 
 
-def _verdicts(documents: DataFrame, counters: int) -> tuple[DataFrame, DataFrame]:
-    """The verdict on every row, and the winners of the frequent digests, of which there are at most `counters`."""
-    columns = [_digest().alias("digest"), F.length(TEXT).alias("chars"), F.monotonically_increasing_id().alias("copy")]
-    stored = pin(keyed(documents).select(*ROW_KEY, *columns))
-    rows = stored.withColumn("rank", F.struct(-F.col("chars"), F.col(DOC_ID).isNull(), DOC_ID, "copy"))
+def _ranked_digests(documents: DataFrame) -> DataFrame:
+    """Each row's `digest`, and a `rank` that no other row has. The lowest rank of a digest stays."""
+    rank = F.struct(-F.length(TEXT), F.col(DOC_ID).isNull(), DOC_ID, F.monotonically_increasing_id())
+    return pin(keyed(documents).select(*ROW_KEY, _digest().alias("digest"), rank.alias("rank")))
 
-    candidates = frequent_candidates(stored, "digest", counters)
-    counted = (
-        rows.join(F.broadcast(candidates), "digest", "left_semi")
+
+def _heavy_winners(rows: DataFrame, counters: int) -> DataFrame:
+    """The `best` rank and `group_size` of each frequent digest, ready to broadcast: at most `counters` rows."""
+    short_digest = F.xxhash64("digest")
+    candidates = F.broadcast(frequent_candidates(rows, short_digest, counters))
+    verified = (
+        rows.join(candidates, short_digest == F.col("candidate"), "left_semi")
         .groupBy("digest")
-        .agg(F.min("rank").alias("best"), F.count("*").alias("group_size"))
+        .agg(F.min("rank").alias("best"), F.count("*").alias("group_size"), F.lit(True).alias("heavy"))
+        .where(F.col("group_size") > max(rows.count() // (counters + 1), 1))
     )
-    verified = counted.where(F.col("group_size") > max(stored.count() // (counters + 1), 1))
-    winners = pin(verified.withColumns({"keep_id": F.col("best")[DOC_ID], "heavy": F.lit(True)}))
+    return F.broadcast(pin(verified))
+
 
+def _verdicts(rows: DataFrame, winners: DataFrame) -> DataFrame:
     group = Window.partitionBy("digest")
-    ordinary = (
-        rows.join(F.broadcast(winners), "digest", "left_anti")
-        .withColumns({"best": F.min("rank").over(group), "group_size": F.count("*").over(group)})
-        .withColumn("keep_id", F.col("best")[DOC_ID])
+    ordinary = rows.join(winners, "digest", "left_anti").withColumns(
+        {"best": F.min("rank").over(group), "group_size": F.count("*").over(group)}
     )
-    verdicts = rows.join(F.broadcast(winners), "digest").unionByName(ordinary, allowMissingColumns=True)
-    return verdicts.withColumn("kept", F.col("copy") == F.col("best.copy")), winners
+    settled = rows.join(winners, "digest").unionByName(ordinary, allowMissingColumns=True)
+    return settled.withColumns({"keep_id": F.col("best")[DOC_ID], "kept": F.col("rank") == F.col("best")})

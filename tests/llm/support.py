@@ -78,11 +78,6 @@ def groups_of(nodes: Iterable, links: Iterable[tuple]) -> set[frozenset]:
     return set(map(frozenset, group.values()))
 
 
-def plan_of(table: DataFrame) -> str:
-    """The physical plan as text."""
-    return table._jdf.queryExecution().executedPlan().toString()
-
-
 def run_corpus_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the text tables of a folder."""
     with duckdb.connect() as connection:

@@ -30,7 +30,10 @@ ITEMS = [
 def corpus():
     chance, words = random.Random(3), QUESTION.split()
     quotes = [" ".join(words[start : start + size]) for start in range(0, 30, 4) for size in (9, 10, 11)]
-    texts = [f"{prose(n + 50, chance.randrange(9))} {quote.upper()}, {prose(n + 90, n % 3)}" for n, quote in enumerate(quotes)]
+    texts = [
+        f"{prose(n + 50, chance.randrange(9))} {quote.upper()}, {prose(n + 90, n % 3)}"
+        for n, quote in enumerate(quotes)
+    ]
     texts += [" ".join(words[:5]), " ".join(words[5:10]), "short ÉTÉ-item; short été item", "solitary", "Solitary!"]
     texts += ["la " * 9, "la " * 300, f"{prose(7, 100_000)} {QUESTION} x {QUESTION}", ITEMS[-1][1] + " " + ITEMS[-2][1]]
     return [*enumerate(texts), *ODD_ROWS]
@@ -44,8 +47,9 @@ def words_of(text):
 def plain_overlap(text, window=10):
     owners = {}
     for item_id, item in ITEMS:
+        name = "" if item_id is None else str(item_id)
         for start in range(max(len(words_of(item)) - window + 1, 1)):
-            owners.setdefault(words_of(item)[start : start + window], set()).add("" if item_id is None else str(item_id))
+            owners.setdefault(words_of(item)[start : start + window], set()).add(name)
     words, hit, items = words_of(text), set(), set()
     for size in {len(key) for key in owners} - {0}:
         for start in range(len(words) - size + 1):

@@ -5,14 +5,16 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from aislewise.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups, frequent_candidates
-from tests.llm.support import ODD_ROWS, counted, documents_of, kept_rows, plan_of, prose
-from tests.support import largest_partition_share
+from tests.llm.support import ODD_ROWS, counted, documents_of, kept_rows, prose
+from tests.support import largest_partition_share, plan_of
 
 LONG = prose(1, 200_000)
 TEXTS = ["a b", "ab", "a\tb", "a\xa0b", "A b", "é  x", "é\v\fx", LONG, f"{LONG}\n", f"{LONG}."]
-ROWS = [*enumerate([*TEXTS, *["hot copy"] * 30, "hot  copy", "hot\r\ncopy"]), (40, "hot  copy"), (None, "a b"), *ODD_ROWS]
+HOT = [*["hot copy"] * 30, "hot  copy", "hot\r\ncopy"]
+ROWS = [*enumerate(TEXTS + HOT), (40, "hot  copy"), (None, "a b"), *ODD_ROWS]
 
 
 def groups():
@@ -39,11 +41,11 @@ def test_one_row_of_each_text_stays(request, session):
     assert kept_rows(drop_exact_duplicates(documents, 3), documents) == Counter(rows[0] for _, rows in groups())
 
 
-def test_the_summary_keeps_its_guarantee_over_a_tree_of_merges(spark):
-    values = spark.range(0, 6000, numPartitions=70).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id < 1100 THEN -2 ELSE id END AS v")
-    exact, summary = Counter(row.v for row in values.collect()), dict(frequent_candidates(values, "v", 9).collect())
-    assert {-1, -2} <= set(summary) and len(summary) <= 9
-    assert all(exact[value] - 6000 / 10 <= count <= exact[value] for value, count in summary.items())
+@pytest.mark.parametrize("partitions", [1, 70])
+def test_the_summary_names_every_frequent_value_within_its_counters(spark, partitions):
+    value = F.expr("CASE WHEN id < 601 THEN -2 WHEN id % 3 = 0 THEN -1 ELSE id END")
+    summary = frequent_candidates(spark.range(0, 6000, numPartitions=partitions), value, counters=9).collect()
+    assert {-1, -2} <= {row.candidate for row in summary} and len(summary) <= 9
 
 
 def test_copies_of_a_hot_text_stay_where_they_are(large):

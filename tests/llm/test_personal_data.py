@@ -27,11 +27,12 @@ PLAIN_FORMATS = {
     "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and luhn(value)),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
 }
-FRAGMENTS = [*" \n.-+@_(é🙂٣", "a", "x@y.z", "1.2.3.4", "256", "000000000012", "9" * 12, "4111 1111-1111 1111", "+1 (555) 010-0199"]
+FRAGMENTS = [*" \n.-+@_(é🙂٣", "a", "x@y.z", "1.2.3.4", "256", "000000000012", "9" * 12]
+FRAGMENTS += ["4111 1111-1111 1111", "+1 (555) 010-0199"]
 
 
 def plain_seeds(text):
-    matches = ((found, kind) for kind, (pattern, _) in PLAIN_FORMATS.items() for found in re.finditer(pattern, text or ""))
+    matches = ((found, kind) for kind in PLAIN_FORMATS for found in re.finditer(PLAIN_FORMATS[kind][0], text or ""))
     return tuple(sorted((*found.span(), kind, 1.0) for found, kind in matches if PLAIN_FORMATS[kind][1](found[0])))
 
 

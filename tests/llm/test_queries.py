@@ -60,7 +60,7 @@ def test_personal_data_spans(spark, shop, rows):
     expected = Counter()
     for doc_id, text in rows:
         seeds = plain_seeds(text)
-        by_kind = [[f"{kind}:{start}:{end}" for start, end, found, _ in seeds if found == kind] for kind in PLAIN_FORMATS]
+        by_kind = [[f"{kind}:{start}:{end}" for start, end, of, _ in seeds if of == kind] for kind in PLAIN_FORMATS]
         listed = ",".join(sum(by_kind, []))
         expected[doc_id, *map(len, by_kind), sha256(listed.encode()), listed] += 1
     assert counted(queries.personal_data_spans(spark, shop)) == expected

@@ -23,7 +23,8 @@ PAYLOADS = [b"x" * 1000, b"x" * 1000, b"x" * 1000, b"y" * 999, b"y" * 999, LOOKS
 
 
 def fetch(number, payload):
-    return number, f"http://example.org/{number}", NOON, "GET / HTTP/1.1", "HTTP/1.1 200 OK", payload, {"n": str(number)}
+    url = f"http://example.org/{number}"
+    return number, url, NOON, "GET / HTTP/1.1", "HTTP/1.1 200 OK", payload, {"n": str(number)}
 
 
 def fetches_of(spark, rows):
@@ -57,7 +58,8 @@ def test_fetches_make_an_exact_round_trip(request, session, tmp_path):
 
 def test_odd_fetches_give_valid_records_in_any_time_zone(spark, tmp_path):
     spark = session_with(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"})
-    forged = (2, "http://example.org/\r\nWARC-Type: forged", NOON, None, "HTTP/1.1 200 OK\n\nA: b\n", b"body", {"k": None})
+    url = "http://example.org/\r\nWARC-Type: forged"
+    forged = (2, url, NOON, None, "HTTP/1.1 200 OK\n\nA: b\n", b"body", {"k": None})
     write_archives(fetches_of(spark, [(None,) * 7, forged, *[fetch(1, b"x" * 2000)] * 2]), str(tmp_path))
     raw = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.warc.gz"))
     assert raw.count(b"\r\nWARC-Type: ") == 12
@@ -70,7 +72,8 @@ def test_odd_fetches_give_valid_records_in_any_time_zone(spark, tmp_path):
 
 
 def test_links_are_followed_in_both_directions_across_files_and_hops(large, tmp_path):
-    first = [record("warcinfo", "i"), record("response", "A", "a1"), record("request", "b1", "B"), record("resource", "C")]
+    first = [record("warcinfo", "i"), record("response", "A", "a1"), record("request", "b1", "B")]
+    first += [record("resource", "C")]
     second = [record("request", "a1"), record("metadata", "a2", "a1"), record("metadata", "a3", "a2", "gone")]
     second += [record("revisit", "B"), record("request", "b1", "B"), record("metadata", "both", "C", "B")]
     second += [record("request", "orphan", "gone"), record("response", None)]
