@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.llm.arrays import scatter
 from aislewise.llm.tasks import Batches
-from aislewise.llm.words import scatter
 from aislewise.operators.skew import Lookup
 from aislewise.workspace import pin
 
@@ -19,9 +19,9 @@ LINKS_PER_TASK = 500_000
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Give each `node` of the links (`left`, `right`: bigint) a `component`, which is one of the nodes it reaches.
 
-    In each round the links are dealt evenly over tasks, so a node with very many links swamps none of them. A task
+    In each pass the links are dealt evenly over tasks, so a node with very many links swamps none of them. A task
     merges what its own links connect, and each node joins the lowest-ranking node that any task reached from it.
-    Ranks are drawn anew each round, so the graph shrinks by a constant factor per round whatever its shape.
+    Ranks are drawn anew each time, so the graph shrinks by a constant factor per pass whatever its shape.
     """
     links = pin(links.select("left", "right"))
     nodes = links.select(F.explode(F.array("left", "right")).alias("node")).distinct()

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.errors import InputError
+from aislewise.llm.arrays import ranges, run_hashes, unbroken_runs
 from aislewise.llm.corpus import DOC_ID, ROW_KEY, TEXT, drop_rows, keyed, whole_text
 from aislewise.llm.tasks import blockwise_udf, share
-from aislewise.llm.words import Words, ascii_folded_words, ranges, run_hashes, unbroken_runs, word_hashes
+from aislewise.llm.words import Words, ascii_folded_words, word_hashes
 from aislewise.operators.skew import Lookup
 from aislewise.schemas import require_columns
 from aislewise.workspace import pin

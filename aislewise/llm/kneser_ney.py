@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.words import find
+from aislewise.llm.arrays import find
 from aislewise.workspace import pin
 
 TOKEN_BITS = 20

@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.llm.arrays import ranges, run_hashes, unbroken_runs
 from aislewise.llm.corpus import DOC_ID, TEXT, keyed, whole_text
 from aislewise.llm.tasks import Batches, blocks, blockwise_udf, byte_sizes, python_values, share
-from aislewise.llm.words import letter_words, ranges, run_hashes, unbroken_runs, word_hashes
+from aislewise.llm.words import letter_words, word_hashes
 from aislewise.operators.skew import Lookup
 from aislewise.workspace import pin
 

@@ -7,7 +7,7 @@ one pilot, however many keys there are.
 
 import numpy as np
 
-from aislewise.llm.words import scatter
+from aislewise.llm.arrays import scatter
 
 PILOT_TYPE = np.dtype("<i4")
 

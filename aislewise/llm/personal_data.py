@@ -2,8 +2,8 @@
 
 Strict formats find e-mail addresses, IP addresses, card numbers and international phone numbers. These are the seeds.
 The words next to them, such as "reach me at", become patterns. Patterns and the identifier-like strings that fill them
-form a graph, which is scored in rounds as in DIPRE and Snowball: a pattern is as good as the strings that it finds, and
-a string as good as its best pattern. Trusted patterns thus reveal identifiers in formats that no rule describes.
+form a graph, which is scored repeatedly as in DIPRE and Snowball: a pattern is as good as the strings that it finds,
+and a string as good as its best pattern. Trusted patterns thus reveal identifiers in formats that no rule describes.
 """
 
 from collections.abc import Callable
@@ -84,7 +84,7 @@ class Bootstrap:
     words stand, `min_specificity` must be next to an identifier-like string, which rules out words such as "the".
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_support: int = 3
     min_confidence: float = 0.5
     min_specificity: float = 0.25
@@ -194,7 +194,7 @@ def _discover(candidates: DataFrame, graph: DataFrame, bootstrap: Bootstrap) ->
     graph = pin(Lookup(seeds.join(graph.select("value").distinct(), "value"), ["value"]).attach_to(graph))
     found = Lookup(graph.selectExpr("value", "seed_trust AS trust").limit(0), ["value"])
     known = 0
-    for _ in range(bootstrap.rounds):
+    for _ in range(bootstrap.iterations):
         trust = F.coalesce("seed_trust", "trust")
         scores = [F.count(trust).alias("support"), (F.sum(trust) / (F.count("*") + 1)).alias("confidence")]
         patterns = found.attach_to(graph).groupBy("side", "phrase").agg(*scores)

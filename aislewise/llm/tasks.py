@@ -1,7 +1,7 @@
 """Running Python inside Spark tasks, on blocks of text whose size is bounded."""
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -59,6 +59,11 @@ def blocks(sizes: np.ndarray, limit: int = BLOCK_BYTES) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(sizes)])]
 
 
+def row_blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BYTES) -> Batches:
+    """The rows of a task in `blocks`, by the size of a text or binary column without nulls."""
+    return (batch[rows] for batch in batches for rows in blocks(byte_sizes(batch[column]), limit))
+
+
 def blockwise_udf(
     function: Callable[[pa.Array], pa.Array], return_type: str, block_bytes: int = BLOCK_BYTES
 ) -> Callable[[Column | str], Column]:

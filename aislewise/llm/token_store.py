@@ -28,7 +28,7 @@ from aislewise.llm import perfect_hash
 from aislewise.llm.byte_bpe import ENCODING_BLOCK_BYTES, ID_TYPE, ByteBpe
 from aislewise.llm.corpus import DOC_ID, ROW_KEY, TEXT, keyed
 from aislewise.llm.storage import create_file, open_file, start_folder
-from aislewise.llm.tasks import Batches, blocks, byte_sizes, share
+from aislewise.llm.tasks import Batches, blocks, row_blocks, share
 from aislewise.sources.files import qualified, read_json, write_json
 from aislewise.sources.tables import load, table_path, write_table
 
@@ -159,16 +159,15 @@ def _write_shard(folder: str, vocabulary: Broadcast, end: np.ndarray, batches: B
         return
     number, written = TaskContext.get().partitionId(), 0
     with create_file(_shard_file(folder, number)) as shard:
-        for batch in chain([first], batches):
-            for rows in (batch[block] for block in blocks(byte_sizes(batch[TEXT]), ENCODING_BLOCK_BYTES)):
-                encoded = vocabulary.value.encode_all(rows[TEXT])
-                for ids in encoded:
-                    shard.write(ids.astype(end.dtype).tobytes() + end.tobytes())
-                lengths = np.array([len(ids) + 1 for ids in encoded], np.int32)
-                offsets = written + np.cumsum(lengths, dtype=np.int64) - lengths
-                written += int(lengths.sum())
-                shards = np.full(len(rows), number, np.int32)
-                yield pa.record_batch([rows[DOC_ID], shards, offsets, lengths], [DOC_ID, *_PLACE_FIELDS])
+        for rows in row_blocks(chain([first], batches), TEXT, ENCODING_BLOCK_BYTES):
+            encoded = vocabulary.value.encode_all(rows[TEXT])
+            for ids in encoded:
+                shard.write(ids.astype(end.dtype).tobytes() + end.tobytes())
+            lengths = np.array([len(ids) + 1 for ids in encoded], np.int32)
+            offsets = written + np.cumsum(lengths, dtype=np.int64) - lengths
+            written += int(lengths.sum())
+            shards = np.full(len(rows), number, np.int32)
+            yield pa.record_batch([rows[DOC_ID], shards, offsets, lengths], [DOC_ID, *_PLACE_FIELDS])
 
 
 def _write_indexes(catalog: DataFrame, folder: str, indexes: int) -> None:

@@ -1,9 +1,8 @@
 """Toxicity by comparing a Kneser-Ney model of toxic text with one of ordinary text.
 
 Toxic documents consist mostly of ordinary words, and a model that knew every word would mainly learn which rare words
-happen to stand in its few toxic examples. So the models name only the words that tell the classes apart; all other
-words are one token, whose spelling is equally likely in both classes and cancels out. A word is judged by its
-continuation counts, the number of distinct words that it follows, to which copies of a document add nothing.
+happen to stand in its few toxic examples. So the models name only the `expressions` that tell the classes apart. All
+other words are one token, whose spelling is equally likely in both classes and cancels out.
 """
 
 from dataclasses import dataclass
@@ -12,38 +11,32 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.errors import InputError
 from aislewise.functions.numeric import sigmoid
 from aislewise.llm.corpus import DOC_ID, TEXT, keyed
+from aislewise.llm.expressions import Telling, longest_expressions, telling_expressions
 from aislewise.llm.kneser_ney import TOKEN_BITS, KneserNeyModels, fit_kneser_ney, packed_grams
-from aislewise.llm.tasks import Batches, blocks, blockwise_udf, byte_sizes, share
-from aislewise.llm.words import Words, find, letter_words, word_hashes
+from aislewise.llm.tasks import Batches, blockwise_udf, row_blocks, share
+from aislewise.llm.words import Words, letter_words
 from aislewise.operators.skew import Lookup
 from aislewise.schemas import require_columns
 from aislewise.workspace import pin
 
 THRESHOLD = 0.5
-MAX_WORDS = 500_000
 MAX_GRAMS = 500_000
 
 _ORDINARY, _TOXIC = 0, 1
 _OTHER_WORD = 1
-# A telling word passes a likelihood-ratio test at p = 0.0001 and is three times as common in one class.
-_MIN_G_STATISTIC = 15.14
-_MIN_RATIO = 3
 # The difference in log-likelihood per word is weighed against the prior as if every text had this many words.
 _NOMINAL_WORDS = 100
-# A word's hash, the hash of the word before it and the class travel together in one 64-bit number.
-_CONTEXT_BITS = 24
-_WORD_BITS = 62 - _CONTEXT_BITS
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the telling words, the two language models, and the prior log odds of toxic text."""
+    """The sorted keys of the telling expressions, the two language models, and the prior log odds of toxic text."""
 
     vocabulary: np.ndarray
     models: KneserNeyModels
@@ -52,9 +45,9 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per document: `doc_id`, its log-likelihood per word as `toxic` and as `ordinary`, and `score`.
 
-        The score lies between 0 and 1 and depends on the whole text alone. A null or empty text, or one without a
-        letter, scores the prior. Repeated rows and null ids each get their row. Further columns are ignored, and an
-        empty table gives an empty result.
+        The score lies between 0 and 1 and depends on the whole text alone, however long. A null or empty text, or one
+        without a letter, scores the prior. Repeated rows and null ids each get their row. Further columns are ignored,
+        and an empty table gives an empty result.
         """
         return self._scored(documents).select(DOC_ID, "likelihoods.*", "score")
 
@@ -80,26 +73,26 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    documents: DataFrame, labels: DataFrame, max_words: int = MAX_WORDS, max_grams: int = MAX_GRAMS
+    documents: DataFrame, labels: DataFrame, telling: Telling = Telling(), max_grams: int = MAX_GRAMS
 ) -> ToxicityModel:
     """Learn from the whole text of every document that `labels` (`doc_id`, `toxic` 0 or 1) covers.
 
-    A telling word needs one in `max_words` of a class's continuation counts, and an n-gram one in `max_grams` of its
-    level's counts; the rest is left to the backoff. That bounds the model, however much text it is counted from.
+    An n-gram needs one in `max_grams` of its level's counts; the rest is left to the backoff. That bounds the model,
+    however much text it is counted from.
 
     Labels with a null id or value are ignored, and of contradicting labels the toxic one holds. Repeated documents
     count again. Without an example of each class nothing can be learned, and the model scores every text 0.
     """
     require_columns(labels, [DOC_ID, "toxic"], "label table")
-    if 2 * max_words + _OTHER_WORD >= 2**TOKEN_BITS:
-        raise InputError(f"max_words must be below {2**TOKEN_BITS // 2}.")
+    if telling.max_expressions + _OTHER_WORD >= 2**TOKEN_BITS:
+        raise InputError(f"So low a min_rate could give more than {2**TOKEN_BITS} expressions.")
     given = labels.select(DOC_ID, (F.col("toxic").cast("int") > 0).cast("int").alias("label")).dropna()
     verdicts = Lookup(given.groupBy(DOC_ID).agg(F.max("label").alias("label")), [DOC_ID])
     examples = verdicts.attach_to(keyed(documents), "inner").select("label", TEXT)
     if not verdicts.is_small:
         examples = pin(examples)
 
-    vocabulary = _telling_words(examples, max_words)
+    vocabulary = telling_expressions(examples, telling)
     count_grams = partial(_count_grams, share(documents.sparkSession, vocabulary))
     counts = examples.mapInArrow(count_grams, "label int, gram bigint, count bigint")
     counts = counts.groupBy("label", "gram").agg(F.sum("count").alias("count"))
@@ -109,53 +102,13 @@ def train_toxicity_model(
     return ToxicityModel(vocabulary, models, float(np.log(toxic / (ordinary + 1))) if toxic and ordinary else -np.inf)
 
 
-def _telling_words(examples: DataFrame, max_words: int) -> np.ndarray:
-    pairs = examples.mapInArrow(_word_pairs, "pair bigint").distinct()
-    is_toxic = F.col("pair") % 2 == _TOXIC
-    words = pairs.groupBy(F.shiftright("pair", _CONTEXT_BITS + 1).alias("word"))
-    words = pin(words.agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("ordinary")))
-    totals = words.selectExpr("sum(toxic) AS toxic", "sum(ordinary) AS ordinary").first().asDict()
-    if not all(totals.values()):
-        return np.empty(0, np.int64)
-
-    rates = [F.col(name) / total for name, total in totals.items()]
-    pooled_rate = (F.col("toxic") + F.col("ordinary")) / sum(totals.values())
-
-    def deviance(name: str) -> Column:
-        return F.when(F.col(name) > 0, 2 * F.col(name) * F.log(F.col(name) / totals[name] / pooled_rate)).otherwise(0)
-
-    telling = (
-        words.where(F.greatest(*rates) >= 1 / max_words)
-        .where(F.greatest(*rates) >= _MIN_RATIO * F.least(*rates))
-        .where(deviance("toxic") + deviance("ordinary") >= _MIN_G_STATISTIC)
-    )
-    return np.sort(telling.select("word").toArrow()["word"].to_numpy())
-
-
-def _word_keys(words: Words) -> np.ndarray:
-    return (word_hashes(words.vocabulary) >> (64 - _WORD_BITS)).astype(np.int64)
-
-
 def _grams(words: Words, vocabulary: np.ndarray) -> np.ndarray:
-    tokens = find(vocabulary, _word_keys(words)) + 1 + _OTHER_WORD
-    return packed_grams(tokens[words.codes], words.text_index())
-
-
-def _word_pairs(batches: Batches) -> Batches:
-    for batch in batches:
-        for rows in (batch[block] for block in blocks(byte_sizes(batch[TEXT]))):
-            words = letter_words(rows[TEXT])
-            keys = _word_keys(words)[words.codes]
-            before = np.roll(keys, 1) % 2**_CONTEXT_BITS
-            before[words.starts[:-1][words.counts() > 0]] = 0
-            labels = np.repeat(rows["label"].to_numpy(), words.counts())
-            yield pa.record_batch({"pair": pa.array((keys << _CONTEXT_BITS | before) << 1 | labels).unique()})
+    return packed_grams(longest_expressions(words, vocabulary) + 1 + _OTHER_WORD, words.text_index())
 
 
 def _count_grams(vocabulary: Broadcast, batches: Batches) -> Batches:
-    for batch in batches:
-        for rows in (batch[block] for block in blocks(byte_sizes(batch[TEXT]))):
-            words = letter_words(rows[TEXT])
-            labels = np.repeat(rows["label"].to_numpy(), words.counts())
-            keys, counts = np.unique(_grams(words, vocabulary.value) << 1 | labels, return_counts=True)
-            yield pa.record_batch({"label": (keys & 1).astype(np.int32), "gram": keys >> 1, "count": counts})
+    for rows in row_blocks(batches, TEXT):
+        words = letter_words(rows[TEXT])
+        labels = np.repeat(rows["label"].to_numpy(), words.counts())
+        keys, counts = np.unique(_grams(words, vocabulary.value) << 1 | labels, return_counts=True)
+        yield pa.record_batch({"label": (keys & 1).astype(np.int32), "gram": keys >> 1, "count": counts})

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.llm.storage import create_file, open_stream, start_folder
-from aislewise.llm.tasks import BLOCK_BYTES, Batches, arrow_schema, blocks, byte_sizes
+from aislewise.llm.tasks import BLOCK_BYTES, Batches, arrow_schema, row_blocks
 from aislewise.llm.warc_format import (
     IDENTICAL_PAYLOAD_PROFILE,
     Fields,
@@ -103,11 +103,10 @@ def _write_archive(folder: str, batches: Batches) -> Batches:
     address = f"{folder}/part-{TaskContext.get().partitionId():05d}.warc.gz"
     records = size = 0
     with create_file(address) as archive:
-        for batch in chain([first], batches):
-            for block in blocks(byte_sizes(batch["payload"])):
-                for record in chain.from_iterable(map(_transaction, batch[block].to_pylist())):
-                    size += archive.write(zlib.compress(record, **_GZIP))
-                    records += 1
+        for fetches in row_blocks(chain([first], batches), "payload"):
+            for record in chain.from_iterable(map(_transaction, fetches.to_pylist())):
+                size += archive.write(zlib.compress(record, **_GZIP))
+                records += 1
     yield pa.record_batch({"file": [address], "records": [records], "bytes": [size]})
 
 
@@ -131,13 +130,13 @@ def _transaction(fetch: dict) -> Iterator[bytes]:
     if original is None or original["name"] == name:
         yield record("response", response_id, "application/http;msgtype=response", head + fetch["payload"], digest)
     else:
-        reference = {
+        pointer = {
             "WARC-Profile": IDENTICAL_PAYLOAD_PROFILE,
             "WARC-Refers-To": _record_id(original["name"]),
             "WARC-Refers-To-Target-URI": original["url"],
             "WARC-Refers-To-Date": original["date"],
         }
-        yield record("revisit", response_id, "application/http;msgtype=response", head, digest | reference)
+        yield record("revisit", response_id, "application/http;msgtype=response", head, digest | pointer)
     notes = field_lines(fetch["metadata"] or [])
     yield record("metadata", _record_id(name, "metadata"), "application/warc-fields", notes, link)
 

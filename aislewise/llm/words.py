@@ -10,9 +10,6 @@ import xxhash
 
 from aislewise.llm.tasks import python_values
 
-# The odd number nearest to 2**64 divided by the golden ratio, the usual multiplier for scattering hashes.
-_SCATTER = np.uint64(0x9E3779B97F4A7C15)
-
 
 @dataclass(frozen=True)
 class Words:
@@ -30,6 +27,12 @@ class Words:
         """For each word, the text that it stands in."""
         return np.repeat(np.arange(len(self.starts) - 1, dtype=np.int32), self.counts())
 
+    def previous(self, values: np.ndarray) -> np.ndarray:
+        """Given a value for each word, that of the word before it; zero where a text starts."""
+        shifted = np.roll(values, 1)
+        shifted[self.starts[:-1][self.counts() > 0]] = 0
+        return shifted
+
 
 def letter_words(texts: pa.Array) -> Words:
     """Runs of letters and combining marks of any script, in lower case."""
@@ -57,37 +60,3 @@ def _split(texts: pa.Array, ascii_in_words: str) -> Words:
 def word_hashes(words: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, python_values(words.cast(pa.binary()))), np.uint64, len(words))
-
-
-def scatter(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mixing of unsigned 64-bit numbers, after which every bit depends on all the others."""
-    mixed = (values ^ (values >> 32)) * _SCATTER
-    mixed = (mixed ^ (mixed >> 29)) * _SCATTER
-    return mixed ^ (mixed >> 32)
-
-
-def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
-    """For each position at which `length` values start, a hash of those values in their order."""
-    hashes = np.zeros(max(len(values) - length + 1, 0), np.uint64)
-    for shift in range(length):
-        hashes = (hashes + values[shift : shift + len(hashes)]) * _SCATTER
-    return scatter(hashes)
-
-
-def unbroken_runs(owners: np.ndarray, length: int) -> np.ndarray:
-    """The positions at which `length` values of one owner start. An owner's values must be adjacent."""
-    ends = owners[length - 1 :]
-    return np.flatnonzero(owners[: len(ends)] == ends)
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions of several ranges, one range after the other."""
-    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-
-
-def find(ordered_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The position of each wanted key among sorted keys, or -1."""
-    if not len(ordered_keys):
-        return np.full(len(wanted), -1)
-    positions = np.minimum(np.searchsorted(ordered_keys, wanted), len(ordered_keys) - 1)
-    return np.where(ordered_keys[positions] == wanted, positions, -1)

@@ -56,7 +56,7 @@ def test_seeds_match_plain_regular_expressions(spark):
     chance = random.Random(11)
     texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(12))) for _ in range(1500)]
     rows = [*enumerate([*texts, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]), *ODD_ROWS, *[(None, "to a@b.org")] * 2]
-    found = find_personal_data(documents_of(spark, rows), Bootstrap(rounds=0)).collect()
+    found = find_personal_data(documents_of(spark, rows), Bootstrap(iterations=0)).collect()
     expected = Counter((doc_id, plain_seeds(text)) for doc_id, text in rows)
     assert {span[2] for _, spans in expected for span in spans} == set(PLAIN_FORMATS)
     assert Counter((row.doc_id, tuple(map(tuple, row.spans))) for row in found) == expected
@@ -65,16 +65,17 @@ def test_seeds_match_plain_regular_expressions(spark):
 def test_long_runs_and_many_matches_stay_linear(spark):
     runs = [unit * 200_000 + " ! z@y.org" for unit in ("a", "7", "7 ", "a-", "+1 ")]
     texts = [*runs, "x@y" + ".z" * 100_000, "é 1.2.3.4 , " * 20_000]
-    found = dict(find_personal_data(documents_of(spark, enumerate(texts)), Bootstrap(rounds=0)).collect())
+    found = dict(find_personal_data(documents_of(spark, enumerate(texts)), Bootstrap(iterations=0)).collect())
     assert [[span.end for span in found[n]] for n in range(6)] == [[len(text)] for text in texts[:6]]
     assert [span.start for span in found[6]] == list(range(2, 12 * 20_000, 12))
 
 
-def test_one_round_finds_what_the_seeds_patterns_lead_to(spark):
-    assert discovered(spark, forum(), Bootstrap(rounds=1)) == {f"handle_{n}": pytest.approx(6 / 10) for n in range(3)}
+def test_one_iteration_finds_what_the_seeds_patterns_lead_to(spark):
+    found = discovered(spark, forum(), Bootstrap(iterations=1))
+    assert found == {f"handle_{n}": pytest.approx(6 / 10) for n in range(3)}
 
 
-def test_later_rounds_learn_from_discoveries_but_not_from_common_words_or_copies(large):
+def test_later_iterations_learn_from_discoveries_but_not_from_common_words_or_copies(large):
     assert set(discovered(large, forum())) == {"handle_0", "handle_1", "handle_2", "(555) 010-0142"}
 
 

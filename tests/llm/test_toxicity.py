@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -105,6 +106,19 @@ def test_scores_are_per_word_and_empty_texts_get_the_prior(spark, model):
     assert by_id[9001].score == by_id[9002].score == pytest.approx(81 / (81 + 242 + 1))
 
 
+def test_a_phrase_of_harmless_words_and_ever_new_forms_of_one_stem_are_learned(spark):
+    first, second = COMMON_WORDS[:2]
+
+    def text(seed):
+        insert = {0: f" {first} {second} ", 4: f" wozzy{prose(seed, 1)} "}.get(seed % 8, f" {second} {first} ")
+        return insert.join(message(4 * seed + part, False, 15) for part in range(4))
+
+    rows = [(n, text(n)) for n in range(120)]
+    documents = documents_of(spark, rows)
+    model = train_toxicity_model(documents, labels_of(spark, [(n, int(n % 4 == 0)) for n in range(80)]))
+    assert kept_rows(model.drop_toxic(documents), documents) == Counter(row for row in rows if row[0] % 4)
+
+
 def test_without_both_classes_nothing_is_toxic(spark, model):
     documents = documents_of(spark, [(1, "zork zork"), (2, None)])
     one_sided = train_toxicity_model(documents, labels_of(spark, [(1, 1)]))
@@ -116,3 +130,10 @@ def test_held_out_accuracy(spark, shop):
     scored = queries.toxicity_scores(spark, shop).where("held_out").join(load(spark, shop, "labels"), "doc_id")
     outcomes = counted(scored, "toxic", "predicted")
     assert outcomes[0, 1] == 0 and outcomes[1, 1] > outcomes[1, 0]
+
+
+def test_with_ten_times_the_labels_precision_and_recall_exceed_nine_tenths(spark, shop):
+    folder = str(Path(shop).with_name("sf0.1"))
+    scored = queries.toxicity_scores(spark, folder).where("held_out").join(load(spark, folder, "labels"), "doc_id")
+    outcomes = counted(scored, "toxic", "predicted")
+    assert outcomes[1, 1] > 9 * max(outcomes[1, 0], outcomes[0, 1])
