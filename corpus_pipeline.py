@@ -8,7 +8,7 @@ Every stage takes a null text as empty, reads texts of any length in full, and g
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.llm.bpe import encode_documents, id_array
+from aislewise.llm.bpe import decode_documents, encode_documents, id_array
 from aislewise.llm.byte_bpe import ByteBpe
 from aislewise.llm.decontamination import drop_contaminated
 from aislewise.llm.exact_dedup import drop_exact_duplicates
@@ -19,8 +19,8 @@ from aislewise.workspace import scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the documents that have a label, and drop those that the model rejects. Repeats share a verdict."""
-    return train_toxicity_model(docs, load(spark, sf_dir, "labels")).drop_toxic(docs)
+    """Learn from the folder's labelled documents, and drop the rows that the model rejects. Repeats share a verdict."""
+    return train_toxicity_model(load(spark, sf_dir, "documents"), load(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +39,10 @@ def remove_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row its `doc_id`, `n_tokens` and the array `token_ids`."""
-    return encode_documents(docs, ByteBpe.load(spark)).withColumn("token_ids", id_array("token_ids"))
+    """For every row its `doc_id`, `n_tokens`, the array `token_ids`, and the `text` that those ids decode to."""
+    vocabulary = ByteBpe.load(spark)
+    decoded = decode_documents(encode_documents(docs, vocabulary), vocabulary)
+    return decoded.withColumn("token_ids", id_array("token_ids"))
 
 
 STAGES = [
