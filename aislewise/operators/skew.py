@@ -15,6 +15,7 @@ from aislewise.workspace import pin
 # 100,000 keys can exceed it, which bounds the broadcast list of heavy keys.
 _MIN_HEAVY_SHARE = 1e-5
 _BYTES_PER_FIELD = 8
+_BYTES_PER_HASH_ENTRY = 48
 
 
 @dataclass(frozen=True)
@@ -81,8 +82,8 @@ class Lookup:
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    """The uncompressed size of a table."""
-    return table.select(F.sum(_value_bytes(F.struct("*"), table.schema))).first()[0] or 0
+    """The size of a table as a hash table in memory."""
+    return table.select(F.sum(_value_bytes(F.struct("*"), table.schema) + _BYTES_PER_HASH_ENTRY)).first()[0] or 0
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:
