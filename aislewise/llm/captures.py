@@ -74,19 +74,18 @@ def with_originals(captures: DataFrame) -> DataFrame:
 
 def _owners(stored: DataFrame) -> DataFrame:
     """The `capture_id` of each linked companion's `record_id`, found by stepping outwards from the answers."""
-    links = stored.select("record_id", "is_answer", F.explode("concurrent_to").alias("other"))
-    both_ways = links.where("NOT is_answer").selectExpr("record_id", "other AS neighbour")
-    both_ways = both_ways.union(links.selectExpr("other AS record_id", "record_id AS neighbour"))
-    reached = stored.where("is_answer").selectExpr("record_id", "record_id AS capture_id")
-    reached = pin(reached.distinct())
+    stated = stored.select("record_id", "is_answer", F.explode("concurrent_to").alias("neighbour"))
+    companions = Lookup(stored.where("NOT is_answer").select("record_id").distinct(), ["record_id"])
+    backwards = companions.attach_to(stated.selectExpr("neighbour AS record_id", "record_id AS neighbour"), "left_semi")
+    open_links = stated.where("NOT is_answer").drop("is_answer").union(backwards)
+    reached = stored.where("is_answer").selectExpr("record_id", "record_id AS capture_id").distinct()
     owners = reached.limit(0)
-    while True:
-        both_ways = pin(both_ways.join(reached, "record_id", "left_anti"))
-        nearest = both_ways.join(reached.withColumnRenamed("record_id", "neighbour"), "neighbour")
+    while not (open_links.isEmpty() or reached.isEmpty()):
+        nearest = Lookup(reached.toDF("neighbour", "capture_id"), ["neighbour"]).attach_to(open_links, "inner")
         reached = pin(nearest.groupBy("record_id").agg(F.min("capture_id").alias("capture_id")))
-        if reached.isEmpty():
-            return owners
         owners = owners.union(reached)
+        open_links = pin(open_links.join(reached, "record_id", "left_anti"))
+    return owners
 
 
 def _records_of_type(record_type: str) -> Column:

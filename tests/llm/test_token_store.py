@@ -4,9 +4,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from aislewise.errors import InputError
 from aislewise.llm import perfect_hash
+from aislewise.llm.byte_bpe import ByteBpe
 from aislewise.llm.token_store import TokenStore, write_token_store
 from tests.llm.support import ODD_ROWS, documents_of, prose
 
@@ -59,6 +61,19 @@ def test_odd_rows_are_all_stored_and_a_repeated_id_leads_to_the_first(spark, tmp
     assert fetched == Counter((doc_id, first_offsets[doc_id]) for doc_id, _ in ODD_ROWS)
 
 
+def test_a_shard_whose_task_is_lost_is_written_again(spark, tmp_path, tokenizer):
+    class LostAtFirst(ByteBpe):
+        def encode_all(self, texts):
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionResetError
+            return super().encode_all(texts)
+
+    rows = [(n, prose(n, 5)) for n in range(30)]
+    store = write_token_store(documents_of(spark, rows), str(tmp_path), LostAtFirst(tokenizer.to_str()), END)
+    assert any(tmp_path.glob(".tokens-*"))
+    assert [store.get(n).tolist() for n, _ in rows] == [stored_ids(tokenizer, text) for _, text in rows]
+
+
 def test_text_keys_and_ids_beyond_16_bits(spark, tmp_path, tokenizer, vocabulary):
     documents = spark.createDataFrame([("b/2", "second"), ("a/1", "first")], "doc_id string, text string")
     store = write_token_store(documents, str(tmp_path), vocabulary, end_id=70_000)

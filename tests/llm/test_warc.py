@@ -5,8 +5,10 @@ import io
 from datetime import UTC, datetime
 
 import pytest
+from pyspark import TaskContext
 
 from aislewise.errors import InputError
+from aislewise.llm import warc
 from aislewise.llm.captures import assemble_captures, with_originals
 from aislewise.llm.warc import read_archives, write_archives
 from aislewise.llm.warc_format import parse_records
@@ -100,6 +102,20 @@ def test_a_crowded_capture_is_spread_over_rows_and_loses_nothing(spark, tmp_path
     assert [row.part for row in rows if row.response] == [0]
 
 
+def test_a_task_that_is_lost_halfway_leaves_no_record_twice(spark, tmp_path, monkeypatch):
+    record_bytes = warc.record_bytes
+
+    def lost_at_first(fields, block):
+        if TaskContext.get().attemptNumber() == 0 and block.startswith(b"n: "):
+            raise ConnectionResetError
+        return record_bytes(fields, block)
+
+    monkeypatch.setattr(warc, "record_bytes", lost_at_first)
+    write_archives(fetches_of(spark, [fetch(number, b"page") for number in range(30)]), str(tmp_path))
+    assert any(tmp_path.glob(".part-*"))
+    assert read_archives(spark, str(tmp_path)).selectExpr("count(*)", "count(DISTINCT record_id)").first() == (90, 90)
+
+
 def test_folded_header_lines_are_joined():
     ((fields, block),) = parse_records(io.BytesIO(b"WARC/1.1\r\nA: b\r\n\tc\r\nContent-Length: 0\r\n\r\n"), "test")
     assert (fields["a"], block) == (["b c"], b"")
