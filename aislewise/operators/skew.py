@@ -51,6 +51,16 @@ def split_by_load(df: DataFrame, key: str) -> list[Lane]:
     ]
 
 
+def skew_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join a large table with one row per key onto `facts`. Both are shuffled, but for the keys heavy in `facts`."""
+    heavy = heavy_keys(facts, keys)
+    if heavy is None:
+        return null_safe_join(facts, table, keys, how)
+    ordinary = null_safe_join(null_safe_join(facts, heavy, keys, "left_anti"), table, keys, how)
+    heavy_entries = F.broadcast(null_safe_join(table, heavy, keys, "left_semi"))
+    return ordinary.union(null_safe_join(null_safe_join(facts, heavy, keys, "left_semi"), heavy_entries, keys, how))
+
+
 class Lookup:
     """A table with one row per key, computed and measured once, for joining onto large and skewed tables."""
 
@@ -62,23 +72,15 @@ class Lookup:
     def attach_to(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join the table onto `facts`; null keys match each other.
 
-        A small table is broadcast. A large one is shuffled, but for the rows of the keys that are heavy in `facts`.
-        A table without keys has a single row, which every fact receives.
+        A small table is broadcast, and a large one takes `skew_join`. A table without keys has a single row, which
+        every fact receives.
         """
         if not self.keys:
             row = self.table.select(F.struct("*")).scalar()
             return facts.withColumn("_lookup", row).select("*", "_lookup.*").drop("_lookup")
         if self.is_small:
             return null_safe_join(facts, F.broadcast(self.table), self.keys, how)
-        heavy = heavy_keys(facts, self.keys)
-        if heavy is None:
-            return null_safe_join(facts, self.table, self.keys, how)
-        ordinary_facts = null_safe_join(facts, heavy, self.keys, "left_anti")
-        heavy_facts = null_safe_join(facts, heavy, self.keys, "left_semi")
-        heavy_entries = F.broadcast(null_safe_join(self.table, heavy, self.keys, "left_semi"))
-        return null_safe_join(ordinary_facts, self.table, self.keys, how).unionByName(
-            null_safe_join(heavy_facts, heavy_entries, self.keys, how)
-        )
+        return skew_join(facts, self.table, self.keys, how)
 
 
 def _size_in_bytes(table: DataFrame) -> int:
