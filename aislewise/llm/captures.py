@@ -7,7 +7,7 @@ response or the response the request, and metadata may name either. The records
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.operators.skew import Lookup
+from aislewise.operators.skew import Lookup, skew_join
 from aislewise.workspace import pin
 
 RECORDS_PER_ROW = 1000
@@ -75,13 +75,14 @@ def with_originals(captures: DataFrame) -> DataFrame:
 def _owners(stored: DataFrame) -> DataFrame:
     """The `capture_id` of each linked companion's `record_id`, found by stepping outwards from the answers."""
     stated = stored.select("record_id", "is_answer", F.explode("concurrent_to").alias("neighbour"))
-    companions = Lookup(stored.where("NOT is_answer").select("record_id").distinct(), ["record_id"])
-    backwards = companions.attach_to(stated.selectExpr("neighbour AS record_id", "record_id AS neighbour"), "left_semi")
-    open_links = stated.where("NOT is_answer").drop("is_answer").union(backwards)
+    companions = stored.where("NOT is_answer").select("record_id").distinct()
+    forwards = stated.where("NOT is_answer").drop("is_answer")
+    backwards = stated.selectExpr("neighbour AS record_id", "record_id AS neighbour")
+    open_links = forwards.union(pin(skew_join(backwards, companions, ["record_id"], "left_semi")))
     reached = stored.where("is_answer").selectExpr("record_id", "record_id AS capture_id").distinct()
     owners = reached.limit(0)
     while not (open_links.isEmpty() or reached.isEmpty()):
-        nearest = Lookup(reached.toDF("neighbour", "capture_id"), ["neighbour"]).attach_to(open_links, "inner")
+        nearest = skew_join(open_links, reached.toDF("neighbour", "capture_id"), ["neighbour"], "inner")
         reached = pin(nearest.groupBy("record_id").agg(F.min("capture_id").alias("capture_id")))
         owners = owners.union(reached)
         open_links = pin(open_links.join(reached, "record_id", "left_anti"))
