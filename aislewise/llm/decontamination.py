@@ -48,8 +48,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     one item, and a null item id reads as empty. Repeated documents and null ids each get their row. Further columns
     are ignored. An empty benchmark hits nothing, and no documents give an empty result.
     """
-    scanned, overlaps = _overlaps(documents, benchmark, window_words)
-    found = Lookup(overlaps, ROW_KEY).attach_to(scanned.drop("passages"))
+    scanned, matches = _match_windows(documents, benchmark, window_words)
+    found = Lookup(_merge_windows(matches), ROW_KEY).attach_to(scanned.drop("passages"))
     return found.selectExpr(
         DOC_ID,
         "n_words",
@@ -61,12 +61,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The documents in which `find_contamination` hits no word, with all their columns and repeats."""
-    _, overlaps = _overlaps(documents, benchmark, window_words)
-    return drop_rows(documents, overlaps)
+    _, matches = _match_windows(documents, benchmark, window_words)
+    return drop_rows(documents, matches)
 
 
-def _overlaps(documents: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[DataFrame, DataFrame]:
-    """Every document's word count, and the overlap of each contaminated one."""
+def _match_windows(documents: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[DataFrame, DataFrame]:
+    """Every document's word count, and each occurrence of a benchmark window."""
     require_columns(benchmark, ["item_id", TEXT], "benchmark")
     if window_words < 1:
         raise InputError("A window needs at least one word.")
@@ -80,7 +80,7 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, window_words: int) ->
     winnow_documents = blockwise_udf(partial(_winnow_documents, _sieves(fingerprints.table)), _WINNOWED)
     scanned = pin(keyed(documents).select(*ROW_KEY, winnow_documents(TEXT).alias("found")).select(*ROW_KEY, "found.*"))
     hits = fingerprints.attach_to(scanned.select(*ROW_KEY, F.inline("passages")), "left_semi")
-    return scanned, _merge_windows(windows.attach_to(_extend(hits), "inner"))
+    return scanned, windows.attach_to(_extend(hits), "inner")
 
 
 def _extend(passages: DataFrame) -> DataFrame:
@@ -91,12 +91,13 @@ def _extend(passages: DataFrame) -> DataFrame:
 
 
 def _merge_windows(matches: DataFrame) -> DataFrame:
-    """Join each document's overlapping or touching windows into spans."""
+    """Join each document's overlapping or touching windows into spans. Repeated rows are merged before they meet."""
     in_order = Window.partitionBy(*ROW_KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     all_items = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids")
     spans = (
         matches.selectExpr(*ROW_KEY, "start", "start + size AS end", "item_ids")
+        .distinct()
         .withColumn("after_gap", F.col("start") > reached)
         .withColumn("span", F.count_if("after_gap").over(in_order))
         .groupBy(*ROW_KEY, "span")
