@@ -5,31 +5,37 @@ parallel across the cluster. Neighbours are then joined up the same tree: the to
 again, in a window that doubles until both of its ends come out as they were. The result is exactly that of encoding
 the text in one go.
 
-Ids are held as binary values, four little-endian bytes each, which Spark moves and hashes without unpacking them.
+Ids come as an `array<int>`, or packed: four little-endian bytes each, which Spark moves and hashes as one value.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.errors import InputError
-from aislewise.llm.byte_bpe import ENCODING_BLOCK_BYTES, ID_TYPE, ByteBpe
+from aislewise.llm.byte_bpe import ID_TYPE, ByteBpe
 from aislewise.llm.corpus import DOC_ID, ROW_KEY, TEXT, keyed
-from aislewise.llm.tasks import blockwise_udf, byte_sizes, python_values, share
+from aislewise.llm.tasks import Batches, blockwise_udf, python_values, row_blocks, share
 
 LEAF_CHARS = 16_384
 
 # How many tokens at each end of a window must come out unchanged. This is well beyond what the word pattern looks at.
 _AGREEING_TOKENS = 32
+_ID_ARRAY = pa.list_(pa.int32())
 
 
-def encode_documents(documents: DataFrame, vocabulary: ByteBpe, leaf_chars: int = LEAF_CHARS) -> DataFrame:
-    """One row per document: `doc_id`, `n_tokens` and the packed `token_ids` of its whole text.
+def encode_documents(
+    documents: DataFrame, vocabulary: ByteBpe, leaf_chars: int = LEAF_CHARS, packed: bool = False, decode: bool = False
+) -> DataFrame:
+    """One row per document: `doc_id`, `n_tokens` and the `token_ids` of its whole text, however long.
+
+    `decode` adds the `text` that the ids stand for. That spares the second Python worker of `decode_documents`.
 
     A text of at most `leaf_chars` code points is a single leaf and is encoded where it lies, without a shuffle. The
     setting never changes the ids. A null or empty text has none. Repeated rows and null ids each get their row.
@@ -37,45 +43,72 @@ def encode_documents(documents: DataFrame, vocabulary: ByteBpe, leaf_chars: int
     """
     if leaf_chars < 1:
         raise InputError("A leaf must hold at least one character.")
-    shared = share(documents.sparkSession, vocabulary)
-    encode = blockwise_udf(partial(_encode_leaves, shared), "binary", ENCODING_BLOCK_BYTES)
+    encoder = _Encoder(share(documents.sparkSession, vocabulary), packed, decode)
     halve = blockwise_udf(partial(_halve_texts, leaf_chars=leaf_chars), "array<string>")
-
-    @F.arrow_udf("binary")
-    def join_leaves(trees: pa.Array) -> pa.Array:
-        return _pack([concatenate(shared.value, _unpack(leaves.values)) for leaves in trees])
+    encode_leaves = blockwise_udf(encoder.leaves, "binary")
 
     rows = keyed(documents)
     is_long = (F.octet_length(TEXT) > leaf_chars) & (F.length(TEXT) > leaf_chars)
     leaves = rows.where(is_long).select(*ROW_KEY, F.posexplode(halve(TEXT)).alias("leaf", TEXT))
     # This shuffle spreads each text's leaves over the cluster, and lets repeated rows share them.
-    spread = leaves.groupBy(*ROW_KEY, "leaf", TEXT).agg(F.count("*").cast("int").alias("copies"))
+    spread = leaves.groupBy(*ROW_KEY, "leaf", TEXT).agg(F.count("*").alias("copies"))
     trees = (
-        spread.withColumn("ids", encode(TEXT))
+        spread.withColumn("ids", encode_leaves(TEXT))
         .groupBy(*ROW_KEY, "copies")
-        .agg(F.sort_array(F.collect_list(F.struct("leaf", "ids"))).alias("leaves"))
-        .select(DOC_ID, "copies", join_leaves("leaves.ids").alias("token_ids"))
+        .agg(F.sort_array(F.collect_list(F.struct("leaf", "ids")))["ids"].alias("leaves"))
+        .select(DOC_ID, "copies", "leaves")
     )
-    long_texts = trees.selectExpr(DOC_ID, "explode(array_repeat(token_ids, copies)) AS token_ids")
-    encoded = rows.where(~is_long).select(DOC_ID, encode(TEXT).alias("token_ids")).union(long_texts)
-    return encoded.selectExpr(DOC_ID, f"octet_length(token_ids) div {ID_TYPE.itemsize} AS n_tokens", "token_ids")
+    joined = trees.mapInArrow(encoder.trees, encoder.schema(trees.drop("leaves")))
+    long_texts = joined.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    short_texts = rows.where(~is_long).select(DOC_ID, TEXT)
+    return short_texts.mapInArrow(encoder.texts, encoder.schema(short_texts.drop(TEXT))).union(long_texts)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
-    """Set the column `text` to what the packed `token_ids` stand for, special tokens included; empty for null."""
+    """Set the column `text` to what `token_ids` of either form stand for, special tokens included.
+
+    Null gives the empty text, and an id that is null or outside the vocabulary stands for nothing.
+    """
     shared = share(encoded.sparkSession, vocabulary)
-    decode = blockwise_udf(lambda ids: pa.array(map(shared.value.decode, _unpack(ids)), pa.string()), "string")
-    return encoded.withColumn(TEXT, decode(F.coalesce("token_ids", F.lit(b""))))
+
+    @F.arrow_udf("string")
+    def decode(token_ids: pa.Array) -> pa.Array:
+        return pa.array(map(shared.value.decode, _sequences(token_ids)), pa.string())
+
+    return encoded.withColumn(TEXT, decode("token_ids"))
 
 
-def id_array(token_ids: Column | str) -> Column:
-    """Packed ids as an `array<int>`; empty for null."""
+@dataclass(frozen=True)
+class _Encoder:
+    """The work inside the tasks, and the form that its results take."""
 
-    def unpack(packed: pa.Array) -> pa.Array:
-        offsets = np.append(0, np.cumsum(byte_sizes(packed) // ID_TYPE.itemsize)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(python_values(packed)), "<i4"))
+    vocabulary: Broadcast
+    packed: bool
+    decode: bool
 
-    return blockwise_udf(unpack, "array<int>")(F.coalesce(token_ids, F.lit(b"")))
+    def schema(self, carried: DataFrame) -> str:
+        ids = "binary" if self.packed else "array<int>"
+        return f"{carried.schema.toDDL()}, n_tokens bigint, token_ids {ids}" + (", text string" if self.decode else "")
+
+    def leaves(self, texts: pa.Array) -> pa.Array:
+        return _pack(self.vocabulary.value.encode_all(texts))
+
+    def texts(self, batches: Batches) -> Batches:
+        for rows in row_blocks(batches, TEXT):
+            yield self._results(rows.drop_columns(TEXT), self.vocabulary.value.encode_all(rows[TEXT]))
+
+    def trees(self, batches: Batches) -> Batches:
+        for tree in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            ids = concatenate(self.vocabulary.value, _sequences(tree["leaves"].flatten()))
+            yield self._results(tree.drop_columns("leaves"), [ids])
+
+    def _results(self, carried: pa.RecordBatch, sequences: list[np.ndarray]) -> pa.RecordBatch:
+        ids = _pack(sequences) if self.packed else pa.array([each.view("<i4") for each in sequences], _ID_ARRAY)
+        rows = carried.append_column("n_tokens", pa.array(map(len, sequences), pa.int64()))
+        rows = rows.append_column("token_ids", ids)
+        if self.decode:
+            return rows.append_column(TEXT, pa.array(map(self.vocabulary.value.decode, sequences), pa.string()))
+        return rows
 
 
 def halves(text: str, leaf_chars: int) -> list[str]:
@@ -121,13 +154,12 @@ def _halve_texts(texts: pa.Array, leaf_chars: int) -> pa.Array:
     return pa.array([halves(text, leaf_chars) for text in python_values(texts)], pa.list_(pa.string()))
 
 
-def _encode_leaves(shared: Broadcast, leaves: pa.Array) -> pa.Array:
-    return _pack(shared.value.encode_all(leaves))
-
-
 def _pack(sequences: Sequence[np.ndarray]) -> pa.Array:
-    return pa.array([ids.data.cast("B") if len(ids) else b"" for ids in sequences], pa.binary())
+    # Bytes and not memoryviews, because Arrow never releases a memoryview that it converts.
+    return pa.array([ids.tobytes() for ids in sequences], pa.binary())
 
 
-def _unpack(packed: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(ids, ID_TYPE) for ids in python_values(packed)]
+def _sequences(token_ids: pa.Array) -> list[np.ndarray]:
+    if pa.types.is_list(token_ids.type):
+        return [ids.values.drop_null().to_numpy().astype(ID_TYPE) for ids in token_ids.fill_null([])]
+    return [np.frombuffer(ids or b"", ID_TYPE) for ids in python_values(token_ids)]

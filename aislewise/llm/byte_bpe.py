@@ -20,7 +20,7 @@ ENCODING_BLOCK_BYTES = 16 * 2**20
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
 _LIBRARY_CALL_BYTES = 2**14
-_SCAN_BYTES = 2**20
+_SCAN_BYTES = 2**16
 # The bytes that stand for themselves in a byte-level vocabulary. The others take the code points from 256 in turn.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _LAST_WHITE_SPACE = 0x3000
@@ -40,6 +40,12 @@ class ByteBpe:
         self._opens_character = np.array([token[:1] < b"\x80" or token[:1] > b"\xbf" for token in self.tokens()])
         self._word_ends, self._space_ends = _cut_tables(list(special.values()))
 
+    def __setstate__(self, state: dict) -> None:
+        """Arrive in a task. It has one core, and would never get the memory of the library's word cache back."""
+        vars(self).update(state)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer.model._resize_cache(0)
+
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> "ByteBpe":
         """Read a tokenizer file; by default the 50k vocabulary in the local folder that `TOKENIZER_DIR` names."""

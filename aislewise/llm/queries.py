@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.llm.bpe import decode_documents, encode_documents
+from aislewise.llm.bpe import encode_documents
 from aislewise.llm.byte_bpe import ByteBpe
 from aislewise.llm.corpus import DOC_ID, in_fold
 from aislewise.llm.decontamination import find_contamination
@@ -61,8 +61,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give the SHA-256 of its ids and of the decoded text."""
-    vocabulary = ByteBpe.load(spark)
-    decoded = decode_documents(encode_documents(load(spark, data_dir, "documents"), vocabulary), vocabulary)
+    decoded = encode_documents(load(spark, data_dir, "documents"), ByteBpe.load(spark), packed=True, decode=True)
     return decoded.select(
         DOC_ID, "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     )
