@@ -8,7 +8,7 @@ Every stage takes a null text as empty, reads texts of any length in full, and g
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.llm.bpe import decode_documents, encode_documents, id_array
+from aislewise.llm.bpe import encode_documents
 from aislewise.llm.byte_bpe import ByteBpe
 from aislewise.llm.decontamination import drop_contaminated
 from aislewise.llm.exact_dedup import drop_exact_duplicates
@@ -40,9 +40,7 @@ def remove_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row its `doc_id`, `n_tokens`, the array `token_ids`, and the `text` that those ids decode to."""
-    vocabulary = ByteBpe.load(spark)
-    decoded = decode_documents(encode_documents(docs, vocabulary), vocabulary)
-    return decoded.withColumn("token_ids", id_array("token_ids"))
+    return encode_documents(docs, ByteBpe.load(spark), decode=True)
 
 
 STAGES = [
