@@ -42,8 +42,14 @@ def side_by_side(*tables: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     This is their full outer join, in one shuffle however many tables there are.
     """
-    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
-    return stacked.groupBy(*by).agg(*[F.max(quoted(name)).alias(name) for name in stacked.columns if name not in by])
+    names = [f"_table_{place}" for place in range(len(tables))]
+    packed = [
+        table.select(*by, F.struct(*[quoted(column) for column in table.columns if column not in by]).alias(name))
+        for name, table in zip(names, tables)
+    ]
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), packed)
+    merged = stacked.groupBy(*by).agg(*[F.first(name, ignorenulls=True).alias(name) for name in names])
+    return merged.select(*by, *[f"{name}.*" for name in names])
 
 
 def fill_grid(counts: DataFrame, by: Sequence[str], index: str, size: int) -> DataFrame:

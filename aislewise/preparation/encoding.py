@@ -1,6 +1,7 @@
 """Encoding a categorical feature by the values seen among training users, however many there are."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -43,12 +44,12 @@ class Vocabulary:
 
     def with_ordinal_code(self, users: DataFrame, name: str = ORDINAL_CODE) -> DataFrame:
         """Add the value's place from 0 in code point order, or -1 for an unseen value."""
-        return self._with_code(users, self.entries.select("value", ORDINAL_CODE), name, UNSEEN)
+        return self._with_code(users, self._ordinal_codes, name, UNSEEN)
 
     def with_vocabulary_code(self, users: DataFrame, name: str = VOCABULARY_CODE) -> DataFrame:
         """Add the value's place from 1 in order of first appearance, or 0 for an unseen value."""
         by_appearance = with_row_number(self.entries, ["first_user", "value"], VOCABULARY_CODE)
-        return self._with_code(users, by_appearance.select("value", VOCABULARY_CODE), name, 0)
+        return self._with_code(users, _code_lookup(by_appearance, VOCABULARY_CODE), name, 0)
 
     def encode(self, users: DataFrame) -> DataFrame:
         """Fill the column and add both codes."""
@@ -60,14 +61,22 @@ class Vocabulary:
         before, after = F.array_repeat(F.lit(0), code), F.array_repeat(F.lit(0), self.size - 1 - code)
         return F.when(code == UNSEEN, after).otherwise(F.concat(before, F.array(F.lit(1)), after))
 
+    @cached_property
+    def _ordinal_codes(self) -> Lookup:
+        return _code_lookup(self.entries, ORDINAL_CODE)
+
     def _filled(self) -> Column:
         return F.coalesce(F.col(quoted(self.column)).cast("string"), F.lit(self.fill))
 
-    def _with_code(self, users: DataFrame, codes: DataFrame, name: str, unseen: int) -> DataFrame:
-        coded = Lookup(codes.toDF(_VALUE, _CODE), [_VALUE]).attach_to(users.withColumn(_VALUE, self._filled()))
+    def _with_code(self, users: DataFrame, codes: Lookup, name: str, unseen: int) -> DataFrame:
+        coded = codes.attach_to(users.withColumn(_VALUE, self._filled()))
         return coded.withColumn(name, F.coalesce(F.col(_CODE).cast("int"), F.lit(unseen))).drop(_VALUE, _CODE)
 
 
+def _code_lookup(entries: DataFrame, code: str) -> Lookup:
+    return Lookup(entries.select("value", code).toDF(_VALUE, _CODE), [_VALUE])
+
+
 def _most_frequent(values: DataFrame) -> str:
     top = values.where("value IS NOT NULL").groupBy("value").count().orderBy(F.desc("count"), "value").first()
     return top.value if top else UNKNOWN
