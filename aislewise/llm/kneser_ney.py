@@ -3,19 +3,23 @@
 Each class has its own counts at every order. Below them all classes back off to the same continuation counts, pooled
 over the classes, so an expression that is rare everywhere is about equally likely under each of them.
 
-Tokens are numbers from 1; 0 pads the start of a text. An n-gram is packed into one number, its last token lowest.
+Tokens are numbers from 1; 0 pads the start of a text. In a table an n-gram is an array of tokens. In memory it is
+packed into one number, its last token lowest. Both forms hold every n-gram that was counted.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import find
+from aislewise.operators.skew import Lookup
+from aislewise.session import broadcast_bytes
 from aislewise.workspace import pin
 
 TOKEN_BITS = 20
@@ -23,6 +27,7 @@ ORDER = 3
 DISCOUNT = 0.75
 
 _POOLED = -1
+_COLLECTED_BYTES_PER_GRAM = 48
 
 
 @dataclass(frozen=True)
@@ -49,7 +54,7 @@ class KneserNeyModels:
     def log_probabilities(self, label: int, grams: np.ndarray) -> np.ndarray:
         """For each packed n-gram, the log probability of its last token after the others, in the class `label`."""
         probabilities = np.full(len(grams), 1 / self.tokens)
-        for owner, order in [(_POOLED, 1), *((label, order) for order in range(1, ORDER + 1))]:
+        for owner, order in _backoff_chain(label):
             if level := self.levels.get((owner, order)):
                 probabilities = level.interpolate(grams & _mask(order), probabilities)
         return np.log(probabilities)
@@ -64,43 +69,96 @@ def packed_grams(tokens: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return grams
 
 
-def fit_kneser_ney(counts: DataFrame, tokens: int, max_grams: int) -> KneserNeyModels:
-    """Fit the models from one row per `label` (from 0) and packed `gram`, with its `count`.
+@dataclass(frozen=True)
+class KneserNeyTable:
+    """The models as rows of `label`, `gram` and its discounted `probability`, over `tokens` different tokens."""
 
-    An n-gram with less than one in `max_grams` of its level's counts gives its probability to the backoff. So no level
-    has more than `max_grams` entries, and every distribution still adds up to one.
-    """
+    tokens: int
+    grams: DataFrame
+
+    def fits_in_memory(self) -> bool:
+        """Whether the n-grams can be packed, and are few enough to broadcast."""
+        size = self.grams.count() * _COLLECTED_BYTES_PER_GRAM
+        return self.tokens < 2**TOKEN_BITS and size <= broadcast_bytes(self.grams.sparkSession)
+
+    def collect(self, tokens: np.ndarray) -> KneserNeyModels:
+        """The models in memory, where the sorted `tokens` are numbered from 1."""
+        rows = self.grams.withColumn("order", F.array_size("gram")).toArrow()
+        levels = {
+            (row["label"], row["order"]): _level(
+                rows.filter((pc.field("label") == row["label"]) & (pc.field("order") == row["order"])), tokens
+            )
+            for row in rows.group_by(["label", "order"]).aggregate([]).to_pylist()
+        }
+        return KneserNeyModels(self.tokens, levels)
+
+    def log_probabilities(self, labels: Mapping[str, int], grams: DataFrame) -> DataFrame:
+        """For each distinct `gram`, the log probability of its last token after the others, in a column per class."""
+        own = self.grams.selectExpr("label", "gram AS part", "probability AS weight", "false AS is_context")
+        contexts = self.grams.groupBy("label", _context(F.col("gram")).alias("part"))
+        leftovers = contexts.agg((1 - F.sum("probability")).alias("weight"), F.lit(True).alias("is_context"))
+        by_label = F.map_from_entries(F.collect_list(F.struct("label", "weight"))).alias("weights")
+        keys = ["part", "is_context"]
+        weights = Lookup(own.unionByName(leftovers).groupBy(keys).agg(by_label), keys)
+
+        parts = grams.select("gram").distinct().withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(ORDER))))
+        parts = parts.withColumn("is_context", F.explode(F.lit([False, True])))
+        ending = F.slice("gram", -F.col("order"), F.col("order"))
+        parts = parts.withColumn("part", F.when(F.col("is_context"), _context(ending)).otherwise(ending))
+
+        def weight(owner: int, order: int, is_context: bool) -> Column:
+            wanted = (F.col("order") == order) & (F.col("is_context") == is_context)
+            return F.max(F.when(wanted, F.try_element_at("weights", F.lit(owner))))
+
+        def log_probability(label: int) -> Column:
+            probability = F.lit(1 / self.tokens)
+            for owner, order in _backoff_chain(label):
+                leftover = F.coalesce(weight(owner, order, True), F.lit(1.0))
+                probability = F.coalesce(weight(owner, order, False), F.lit(0.0)) + leftover * probability
+            return F.log(probability)
+
+        columns = [log_probability(label).alias(name) for name, label in labels.items()]
+        return weights.attach_to(parts).groupBy("gram").agg(*columns)
+
+
+def fit_kneser_ney(counts: DataFrame, tokens: int) -> KneserNeyTable:
+    """Fit the models from one row per `label` (from 0) and `gram` of `ORDER` tokens, with its `count`."""
     by_order = {ORDER: pin(counts.select("label", "gram", "count"))}
     for order in range(ORDER - 1, 0, -1):
         by_order[order] = _continuations(by_order[order + 1], order)
     pooled = _continuations(by_order[2].select(F.lit(_POOLED).alias("label"), "gram").distinct(), 1)
-    tables = [table.withColumn("order", F.lit(order)) for order, table in [*by_order.items(), (1, pooled)]]
-    grams = pin(reduce(DataFrame.unionByName, tables).withColumn("context", F.shiftright("gram", TOKEN_BITS)))
-
-    level, context = ["label", "order"], ["label", "order", "context"]
-    level_totals = grams.groupBy(level).agg(F.sum("count").alias("level_total"))
-    frequent = grams.join(F.broadcast(level_totals), level).where(F.col("count") >= F.col("level_total") / max_grams)
-    kept = grams.groupBy(context).agg(F.sum("count").alias("context_total")).join(frequent, context).toArrow()
-    levels = {
-        (row["label"], row["order"]): _level(
-            kept.filter((pc.field("label") == row["label"]) & (pc.field("order") == row["order"]))
-        )
-        for row in kept.group_by(level).aggregate([]).to_pylist()
-    }
-    return KneserNeyModels(tokens, levels)
+    grams = reduce(DataFrame.unionByName, [*by_order.values(), pooled])
+    grams = pin(grams).withColumn("context", _context(F.col("gram")))
+
+    context = ["label", "context"]
+    totals = Lookup(grams.groupBy(context).agg(F.sum("count").alias("context_total")), context)
+    probability = (F.col("count") - DISCOUNT) / F.col("context_total")
+    fitted = totals.attach_to(grams).select("label", "gram", probability.alias("probability"))
+    return KneserNeyTable(tokens, pin(fitted))
+
+
+def _backoff_chain(label: int) -> list[tuple[int, int]]:
+    """The owner and order of each level that a class draws on, the last backoff first."""
+    return [(_POOLED, 1), *((label, order) for order in range(1, ORDER + 1))]
 
 
 def _mask(order: int) -> int:
     return (1 << (order * TOKEN_BITS)) - 1
 
 
+def _context(gram: Column) -> Column:
+    return F.slice(gram, 1, F.array_size(gram) - 1)
+
+
 def _continuations(longer: DataFrame, order: int) -> DataFrame:
     """For each n-gram of `order` tokens, the number of distinct tokens that it follows."""
-    return longer.groupBy("label", F.col("gram").bitwiseAND(_mask(order)).alias("gram")).count()
+    return longer.groupBy("label", F.slice("gram", -order, order).alias("gram")).count()
 
 
-def _level(rows: pa.Table) -> _Level:
-    rows = rows.sort_by("gram")
-    probabilities = (rows["count"].to_numpy() - DISCOUNT) / rows["context_total"].to_numpy()
-    contexts, context_of = np.unique(rows["context"].to_numpy(), return_inverse=True)
-    return _Level(rows["gram"].to_numpy(), probabilities, contexts, 1 - np.bincount(context_of, probabilities))
+def _level(rows: pa.Table, tokens: np.ndarray) -> _Level:
+    numbers = find(tokens, pc.list_flatten(rows["gram"]).to_numpy()).reshape(len(rows), -1) + 1
+    grams = reduce(lambda packed, token: packed << TOKEN_BITS | token, numbers.T)
+    ascending = np.argsort(grams)
+    grams, probabilities = grams[ascending], rows["probability"].to_numpy()[ascending]
+    contexts, context_of = np.unique(grams >> TOKEN_BITS, return_inverse=True)
+    return _Level(grams, probabilities, contexts, 1 - np.bincount(context_of, probabilities))

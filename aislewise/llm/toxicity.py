@@ -11,24 +11,23 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.errors import InputError
 from aislewise.functions.numeric import sigmoid
 from aislewise.llm.corpus import DOC_ID, TEXT, keyed
 from aislewise.llm.expressions import Telling, longest_expressions, telling_expressions
-from aislewise.llm.kneser_ney import TOKEN_BITS, KneserNeyModels, fit_kneser_ney, packed_grams
+from aislewise.llm.kneser_ney import ORDER, KneserNeyModels, KneserNeyTable, fit_kneser_ney, packed_grams
 from aislewise.llm.tasks import Batches, blockwise_udf, row_blocks, share
-from aislewise.llm.words import Words, letter_words
+from aislewise.llm.words import letter_words
 from aislewise.operators.skew import Lookup
 from aislewise.schemas import require_columns
 from aislewise.workspace import pin
 
 THRESHOLD = 0.5
-MAX_GRAMS = 500_000
 
 _ORDINARY, _TOXIC = 0, 1
+_LABELS = {"toxic": _TOXIC, "ordinary": _ORDINARY}
 _OTHER_WORD = 1
 # The difference in log-likelihood per word is weighed against the prior as if every text had this many words.
 _NOMINAL_WORDS = 100
@@ -36,10 +35,13 @@ _NOMINAL_WORDS = 100
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted keys of the telling expressions, the two language models, and the prior log odds of toxic text."""
+    """The sorted keys of the telling expressions, the two language models, and the prior log odds of toxic text.
+
+    Models that fit in memory are broadcast. Larger ones stay a table and are joined, which gives the same scores.
+    """
 
     vocabulary: np.ndarray
-    models: KneserNeyModels
+    models: KneserNeyModels | KneserNeyTable
     prior_log_odds: float
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -52,40 +54,41 @@ class ToxicityModel:
         return self._scored(documents).select(DOC_ID, "likelihoods.*", "score")
 
     def drop_toxic(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The documents that score below `threshold`, with all their columns and repeats. Nothing is shuffled."""
+        """The documents that score below `threshold`, with all their columns and repeats.
+
+        Nothing is shuffled while the models fit in memory.
+        """
         return self._scored(documents).where(F.col("score") < threshold).select("row.*")
 
     def _scored(self, documents: DataFrame) -> DataFrame:
-        shared = share(documents.sparkSession, self)
-        measure = blockwise_udf(lambda texts: shared.value._likelihoods(texts), "toxic double, ordinary double")
+        measure = self._measured_in_memory if isinstance(self.models, KneserNeyModels) else self._measured_by_join
         evidence = _NOMINAL_WORDS * (F.col("likelihoods.toxic") - F.col("likelihoods.ordinary"))
-        measured = keyed(documents).withColumn("likelihoods", measure(TEXT))
-        return measured.withColumn("score", sigmoid(evidence + self.prior_log_odds))
-
-    def _likelihoods(self, texts: pa.Array) -> pa.Array:
-        words = letter_words(texts)
-        grams = pa.array(_grams(words, self.vocabulary)).dictionary_encode()
-        means = {}
-        for name, label in (("toxic", _TOXIC), ("ordinary", _ORDINARY)):
-            each = self.models.log_probabilities(label, grams.dictionary.to_numpy())[grams.indices]
-            means[name] = np.bincount(words.text_index(), each, len(texts)) / np.maximum(words.counts(), 1)
-        return pa.record_batch(means).to_struct_array()
-
-
-def train_toxicity_model(
-    documents: DataFrame, labels: DataFrame, telling: Telling = Telling(), max_grams: int = MAX_GRAMS
-) -> ToxicityModel:
+        return measure(keyed(documents)).withColumn("score", sigmoid(evidence + self.prior_log_odds))
+
+    def _measured_in_memory(self, rows: DataFrame) -> DataFrame:
+        shared = share(rows.sparkSession, (self.vocabulary, self.models))
+        measure = blockwise_udf(lambda texts: _likelihoods(*shared.value, texts), "toxic double, ordinary double")
+        return rows.withColumn("likelihoods", measure(TEXT))
+
+    def _measured_by_join(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("digest", _digest())
+        grams = _distinct_texts(rows.select("digest", TEXT), self.vocabulary).select("digest", F.inline("grams"))
+        weighed = Lookup(self.models.log_probabilities(_LABELS, grams), ["gram"]).attach_to(grams)
+        means = [(F.sum(F.col(name) * F.col("count")) / F.sum("count")).alias(name) for name in _LABELS]
+        measured = Lookup(weighed.groupBy("digest").agg(*means), ["digest"]).attach_to(rows)
+        return measured.withColumn("likelihoods", F.struct(*[F.zeroifnull(name).alias(name) for name in _LABELS]))
+
+
+def train_toxicity_model(documents: DataFrame, labels: DataFrame, telling: Telling = Telling()) -> ToxicityModel:
     """Learn from the whole text of every document that `labels` (`doc_id`, `toxic` 0 or 1) covers.
 
-    An n-gram needs one in `max_grams` of its level's counts; the rest is left to the backoff. That bounds the model,
-    however much text it is counted from.
+    Every n-gram is kept. A text counts once in each class that it is labelled with, for the prior too, so copies change
+    no score.
 
-    Labels with a null id or value are ignored, and of contradicting labels the toxic one holds. Repeated documents
-    count again. Without an example of each class nothing can be learned, and the model scores every text 0.
+    Labels with a null id or value are ignored, and of an id's contradicting labels the toxic one holds. Without an
+    example of each class nothing can be learned, and the model scores every text 0.
     """
     require_columns(labels, [DOC_ID, "toxic"], "label table")
-    if telling.max_expressions + _OTHER_WORD >= 2**TOKEN_BITS:
-        raise InputError(f"So low a min_rate could give more than {2**TOKEN_BITS} expressions.")
     given = labels.select(DOC_ID, (F.col("toxic").cast("int") > 0).cast("int").alias("label")).dropna()
     verdicts = Lookup(given.groupBy(DOC_ID).agg(F.max("label").alias("label")), [DOC_ID])
     examples = verdicts.attach_to(keyed(documents), "inner").select("label", TEXT)
@@ -93,22 +96,57 @@ def train_toxicity_model(
         examples = pin(examples)
 
     vocabulary = telling_expressions(examples, telling)
-    count_grams = partial(_count_grams, share(documents.sparkSession, vocabulary))
-    counts = examples.mapInArrow(count_grams, "label int, gram bigint, count bigint")
-    counts = counts.groupBy("label", "gram").agg(F.sum("count").alias("count"))
-    models = fit_kneser_ney(counts, len(vocabulary) + _OTHER_WORD, max_grams)
-    toxic, ordinary = examples.selectExpr(f"count_if(label = {_TOXIC})", f"count_if(label = {_ORDINARY})").first()
+    texts = _distinct_texts(examples.withColumn("digest", _digest()), vocabulary)
+    counts = texts.select("label", F.inline("grams")).groupBy("label", "gram").agg(F.sum("count").alias("count"))
+    models = fit_kneser_ney(counts, len(vocabulary) + _OTHER_WORD)
+    if models.fits_in_memory():
+        models = models.collect(_tokens(vocabulary))
+    toxic, ordinary = texts.selectExpr(f"count_if(label = {_TOXIC})", f"count_if(label = {_ORDINARY})").first()
     # The extra ordinary example keeps a text without any evidence when the classes are equally large.
     return ToxicityModel(vocabulary, models, float(np.log(toxic / (ordinary + 1))) if toxic and ordinary else -np.inf)
 
 
-def _grams(words: Words, vocabulary: np.ndarray) -> np.ndarray:
-    return packed_grams(longest_expressions(words, vocabulary) + 1 + _OTHER_WORD, words.text_index())
+def _digest() -> Column:
+    return F.unhex(F.sha2(TEXT, 256))
+
+
+def _tokens(keys: np.ndarray) -> np.ndarray:
+    """The tokens that stand in tables for the other words and for each of the sorted keys."""
+    return np.append(_OTHER_WORD, keys + 1 + _OTHER_WORD)
+
+
+def _likelihoods(keys: np.ndarray, models: KneserNeyModels, texts: pa.Array) -> pa.Array:
+    words = letter_words(texts)
+    owners = words.text_index()
+    grams = pa.array(packed_grams(longest_expressions(words, keys) + 1 + _OTHER_WORD, owners)).dictionary_encode()
+    means = {}
+    for name, label in _LABELS.items():
+        each = models.log_probabilities(label, grams.dictionary.to_numpy())[grams.indices]
+        means[name] = np.bincount(owners, each, len(texts)) / np.maximum(words.counts(), 1)
+    return pa.record_batch(means).to_struct_array()
+
+
+def _distinct_texts(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """The distinct rows, with their counted `grams` in place of the `text`, which is far larger to shuffle."""
+    schema = f"{texts.drop(TEXT).schema.toDDL()}, grams array<struct<gram: array<bigint>, count: bigint>>"
+    return pin(texts.mapInArrow(partial(_count_blocks, share(texts.sparkSession, vocabulary)), schema).distinct())
+
+
+def _count_blocks(vocabulary: Broadcast, batches: Batches) -> Batches:
+    return (_count_grams(rows, vocabulary.value) for rows in row_blocks(batches, TEXT))
 
 
-def _count_grams(vocabulary: Broadcast, batches: Batches) -> Batches:
-    for rows in row_blocks(batches, TEXT):
-        words = letter_words(rows[TEXT])
-        labels = np.repeat(rows["label"].to_numpy(), words.counts())
-        keys, counts = np.unique(_grams(words, vocabulary.value) << 1 | labels, return_counts=True)
-        yield pa.record_batch({"label": (keys & 1).astype(np.int32), "gram": keys >> 1, "count": counts})
+def _count_grams(rows: pa.RecordBatch, keys: np.ndarray) -> pa.RecordBatch:
+    words = letter_words(rows[TEXT])
+    columns = [_tokens(keys)[longest_expressions(words, keys) + 1]]
+    while len(columns) < ORDER:
+        columns.insert(0, words.previous(columns[0]))
+    names = ["owner", *(f"token_{place}" for place in range(ORDER))]
+    groups = pa.table([words.text_index(), *columns], names).group_by(names, use_threads=False)
+    # Sorting makes the lists of equal texts equal, whichever block they stand in.
+    counted = groups.aggregate([([], "count_all")]).sort_by([(name, "ascending") for name in names])
+    tokens = np.column_stack([counted[name].to_numpy() for name in names[1:]]).ravel()
+    grams = pa.ListArray.from_arrays(np.arange(0, len(tokens) + 1, ORDER), tokens)
+    entries = pa.StructArray.from_arrays([grams, counted["count_all"].to_numpy()], ["gram", "count"])
+    starts = np.searchsorted(counted["owner"].to_numpy(), np.arange(len(rows) + 1))
+    return rows.drop_columns([TEXT]).append_column("grams", pa.ListArray.from_arrays(starts, entries))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from aislewise.llm import queries
-from aislewise.llm.kneser_ney import DISCOUNT, fit_kneser_ney, packed_grams
+from aislewise.llm.kneser_ney import DISCOUNT, KneserNeyModels, KneserNeyTable, fit_kneser_ney, packed_grams
 from aislewise.llm.toxicity import train_toxicity_model
 from aislewise.operators.small_tables import small_table
 from aislewise.sources.tables import load
@@ -43,9 +43,10 @@ def textbook_probability(label, gram):
     return probability
 
 
-def fitted(spark, max_grams):
-    counts = [(label, pack(gram), count) for label in SEQUENCES for gram, count in trigrams(label).items()]
-    return fit_kneser_ney(small_table(spark, counts, "label int, gram bigint, count bigint"), len(TOKENS), max_grams)
+def fitted(spark, more_counts=()):
+    counts = [(label, list(gram), count) for label in SEQUENCES for gram, count in trigrams(label).items()]
+    table = small_table(spark, [*counts, *more_counts], "label int, gram array<bigint>, count bigint")
+    return fit_kneser_ney(table, len(TOKENS))
 
 
 def message(seed, toxic, words=80):
@@ -71,15 +72,24 @@ def test_grams_do_not_reach_into_the_text_before():
 
 
 def test_probabilities_match_the_textbook(spark):
-    models, grams = fitted(spark, 1000), list(product([0, *TOKENS], [0, *TOKENS], TOKENS))
+    models, grams = fitted(spark).collect(np.array(TOKENS)), list(product([0, *TOKENS], [0, *TOKENS], TOKENS))
     for label in SEQUENCES:
         found = np.exp(models.log_probabilities(label, np.array([pack(gram) for gram in grams])))
         assert found == pytest.approx([textbook_probability(label, gram) for gram in grams])
 
 
-def test_a_bounded_model_is_still_a_distribution(spark):
-    models = fitted(spark, 5)
-    assert all(len(level.grams) <= 5 for level in models.levels.values())
+def test_joined_probabilities_match_the_textbook(large):
+    grams = list(product([0, *TOKENS], [0, *TOKENS], TOKENS))
+    wanted = small_table(large, [(list(gram),) for gram in grams], "gram array<bigint>")
+    rows = fitted(large).log_probabilities({f"class_{label}": label for label in SEQUENCES}, wanted).collect()
+    for label in SEQUENCES:
+        found = {tuple(row.gram): np.exp(row[f"class_{label}"]) for row in rows}
+        assert found == pytest.approx({gram: textbook_probability(label, gram) for gram in grams})
+
+
+def test_beside_a_dominant_gram_the_model_keeps_all_others_and_is_a_distribution(spark):
+    models = fitted(spark, [(1, [6, 6, 6], 10**9)]).collect(np.array(TOKENS))
+    assert set(models.levels[1, 3].grams) == set(map(pack, [*trigrams(1), (6, 6, 6)]))
     for label, *context in product(SEQUENCES, TOKENS, TOKENS):
         grams = np.array([pack((*context, token)) for token in TOKENS])
         assert np.exp(models.log_probabilities(label, grams)).sum() == pytest.approx(1)
@@ -89,6 +99,31 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(model):
     assert len(model.vocabulary) == len(INSULTS)
 
 
+def test_copies_of_a_long_toxic_text_in_a_third_of_the_rows_change_no_score(spark):
+    long_text = f"{message(1, False, 60_000)} {INSULTS[0]}"
+    unseen = documents_of(spark, [(n, message(n, n % 2)) for n in range(1000, 1040)])
+
+    def scores(copies):
+        rows = [(n, message(n, n % 5 == 0) if n < 300 else long_text) for n in range(300 + copies)]
+        labels = labels_of(spark, [(n, int(n % 5 == 0 or n >= 300)) for n, _ in rows])
+        scored = train_toxicity_model(documents_of(spark, rows), labels).score(unseen)
+        return {(row.doc_id, name): row[name] for row in scored.collect() for name in ("toxic", "ordinary", "score")}
+
+    found = scores(150)
+    assert [n for n in range(1000, 1040) if found[n, "score"] >= 0.5] == list(range(1001, 1040, 2))
+    assert found == pytest.approx(scores(1))
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, large):
+    rows = [(n, message(n, n % 5 == 0)) for n in range(150)] + ODD_ROWS
+    found = {}
+    for session in (spark, large):
+        documents = documents_of(session, rows)
+        model = train_toxicity_model(documents, labels_of(session, [(n, int(n % 5 == 0)) for n in range(100)]))
+        found[type(model.models)] = np.array(sorted(model.score(documents).fillna(-1, "doc_id").collect()))
+    assert found[KneserNeyTable] == pytest.approx(found[KneserNeyModels])
+
+
 def test_unseen_toxic_texts_go_and_all_others_stay(spark, model):
     clean = [(n, message(n, False)) for n in range(1000, 1040)] + [(1, "harmless " * 5), *ODD_ROWS]
     toxic = [(n, message(n, True).upper()) for n in range(2000, 2040)]
@@ -103,7 +138,7 @@ def test_scores_are_per_word_and_empty_texts_get_the_prior(spark, model):
     by_id = {row.doc_id: row for row in found}
     assert len(found) == len(rows) and all(0 <= row.score <= 1 for row in found)
     assert by_id[1].toxic - by_id[1].ordinary == pytest.approx(by_id[2].toxic - by_id[2].ordinary, rel=0.01)
-    assert by_id[9001].score == by_id[9002].score == pytest.approx(81 / (81 + 242 + 1))
+    assert by_id[9001].score == by_id[9002].score == pytest.approx(62 / (62 + 242 + 1))
 
 
 def test_a_phrase_of_harmless_words_and_ever_new_forms_of_one_stem_are_learned(spark):
