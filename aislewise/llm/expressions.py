@@ -4,22 +4,25 @@ An expression is judged by its continuation counts, the number of distinct words
 of a document add nothing to those, so a text that was pasted a million times does not taint its harmless words.
 
 Stems and pairs are sought among the words that do not tell by themselves. A stem pools the forms of a word that are
-each too rare to judge, and a pair catches a phrase that is made of common words.
+each too rare to judge, and a pair catches a phrase that is made of harmless words.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import find, scatter
-from aislewise.llm.corpus import TEXT
-from aislewise.llm.tasks import Batches, row_blocks
+from aislewise.llm.corpus import TEXT, TEXT_KEY
+from aislewise.llm.tasks import Batches, row_blocks, share
 from aislewise.llm.words import Words, letter_words, word_hashes
+from aislewise.operators.skew import Lookup
 from aislewise.workspace import pin
 
 _STEM_LETTERS = 5
@@ -30,36 +33,54 @@ _KEY_BITS = 62 - _CONTEXT_BITS
 _FORM = 2**12 - 1
 _CLASSES = ("in_class_0", "in_class_1")
 
+_BlockFunction = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class Telling:
     """When an expression tells the classes apart.
 
     Its G statistic must reach `min_evidence`, by default that of p = 0.0001, and it must be `min_ratio` times as common
-    in one class. There it needs the share `min_rate` of the continuation counts; each word of a pair, `common_rate`.
+    in one class. How small a share of the corpus it has does not matter.
     """
 
     min_evidence: float = 15.14
     min_ratio: float = 3.0
-    min_rate: float = 6e-6
-    common_rate: float = 5e-5
 
-    @property
-    def max_expressions(self) -> float:
-        """How many expressions of the three kinds can have `min_rate` in either class."""
-        return 3 * len(_CLASSES) / self.min_rate
+
+class Expressions:
+    """The `key`s of any number of expressions. `keys` holds them sorted if they fit a broadcast, and is None if not."""
+
+    def __init__(self, table: DataFrame):
+        self._lookup = Lookup(table.select("key").distinct(), ["key"])
+        self.keys = np.sort(self._lookup.table.toArrow()["key"].to_numpy()) if self._lookup.is_small else None
+
+    def __len__(self) -> int:
+        return self._lookup.table.count() if self.keys is None else len(self.keys)
+
+    def map_blocks(self, texts: DataFrame, function: _BlockFunction, schema: str) -> DataFrame:
+        """Apply `function` to each block of rows and to sorted keys, among them all that occur in the block's `text`.
+
+        Keys too many to broadcast are joined, so that each text brings along its own.
+        """
+        if self.keys is not None:
+            return texts.mapInArrow(partial(_with_shared_keys, function, share(texts.sparkSession, self.keys)), schema)
+        texts = texts.withColumn(TEXT_KEY, F.xxhash64(TEXT))
+        candidates = texts.select(TEXT_KEY, TEXT).mapInArrow(_candidates, f"{TEXT_KEY} bigint, key bigint")
+        present = self._lookup.attach_to(pin(candidates.distinct()), "left_semi")
+        by_text = Lookup(present.groupBy(TEXT_KEY).agg(F.collect_list("key").alias("keys")), [TEXT_KEY])
+        return by_text.attach_to(texts).drop(TEXT_KEY).mapInArrow(partial(_with_own_keys, function), schema)
 
 
-def telling_expressions(examples: DataFrame, rule: Telling) -> np.ndarray:
-    """The sorted keys of the expressions that tell apart rows of a 0/1 `label` and a whole `text`."""
-    higher, lower = F.col("higher_rate"), F.col("lower_rate")
-    tells = (F.col("evidence") >= rule.min_evidence) & (higher >= rule.min_ratio * lower) & (higher >= rule.min_rate)
-    words = _compared(_continuation_counts(examples, None))
-    others = words.where(~tells)
+def telling_expressions(examples: DataFrame, rule: Telling) -> Expressions:
+    """All the expressions that tell apart rows of a 0/1 `label` and a whole `text`."""
+    tells = (F.col("evidence") >= rule.min_evidence) & (F.col("higher_rate") >= rule.min_ratio * F.col("lower_rate"))
+    words = _compared(_continuation_counts(examples.mapInArrow(_word_continuations, "seen bigint")))
     stem = F.col("key").bitwiseAND(~_FORM).alias("key")
-    stems = _compared(others.groupBy(stem).agg(*[F.sum(name).alias(name) for name in _CLASSES]))
-    pairs = _compared(_continuation_counts(examples, _keys(others.where(higher >= rule.common_rate))))
-    return _keys(words.union(stems).union(pairs).where(tells))
+    stems = _compared(words.where(~tells).groupBy(stem).agg(*[F.sum(name).alias(name) for name in _CLASSES]))
+    seen_pairs = Expressions(words.where(tells)).map_blocks(examples, _pair_continuations, "seen bigint")
+    pairs = _compared(_continuation_counts(seen_pairs))
+    return Expressions(words.union(stems).union(pairs).where(tells))
 
 
 def longest_expressions(words: Words, expressions: np.ndarray) -> np.ndarray:
@@ -72,25 +93,51 @@ def longest_expressions(words: Words, expressions: np.ndarray) -> np.ndarray:
     return np.where(as_pairs < 0, alone[words.codes], as_pairs)
 
 
-def _continuation_counts(examples: DataFrame, pairs_of: np.ndarray | None) -> DataFrame:
-    """Per `key` a count for each class: of all words, or of the pairs of the given ones."""
-    seen = examples.mapInArrow(partial(_continuations, pairs_of), "seen bigint").distinct()
+def _with_shared_keys(function: _BlockFunction, keys: Broadcast, batches: Batches) -> Batches:
+    for rows in row_blocks(batches, TEXT):
+        yield function(rows, keys.value)
+
+
+def _with_own_keys(function: _BlockFunction, batches: Batches) -> Batches:
+    for rows in row_blocks(batches, TEXT):
+        yield function(rows.drop_columns(["keys"]), np.unique(rows["keys"].flatten().to_numpy()))
+
+
+def _candidates(batches: Batches) -> Batches:
+    """The keys of all the words, stems and pairs in each text."""
+    for rows in row_blocks(batches, TEXT):
+        words = letter_words(rows[TEXT])
+        keys, owners = _word_keys(words)[words.codes], np.repeat(rows[TEXT_KEY].to_numpy(), words.counts())
+        for kind in (keys, keys & ~_FORM, _pair_keys(words.previous(keys), keys)):
+            yield pa.record_batch({TEXT_KEY: owners, "key": kind})
+
+
+def _continuation_counts(seen: DataFrame) -> DataFrame:
+    """Per `key` and class, the number of distinct words that it was `seen` after."""
     tallies = [F.count_if(F.col("seen") % 2 == label).alias(name) for label, name in enumerate(_CLASSES)]
-    return seen.groupBy(F.shiftright("seen", _CONTEXT_BITS + 1).alias("key")).agg(*tallies)
+    return seen.distinct().groupBy(F.shiftright("seen", _CONTEXT_BITS + 1).alias("key")).agg(*tallies)
 
 
-def _continuations(pairs_of: np.ndarray | None, batches: Batches) -> Batches:
+def _word_continuations(batches: Batches) -> Batches:
     for rows in row_blocks(batches, TEXT):
         words = letter_words(rows[TEXT])
-        known = _word_keys(words)
-        keys, labels = known[words.codes], np.repeat(rows["label"].to_numpy(), words.counts())
-        before = words.previous(keys)
-        if pairs_of is not None:
-            wanted = np.isin(known, pairs_of)[words.codes]
-            ends = wanted & words.previous(wanted)
-            keys, before, labels = _pair_keys(before[ends], keys[ends]), words.previous(before)[ends], labels[ends]
-        seen = (keys << _CONTEXT_BITS | before % 2**_CONTEXT_BITS) << 1 | labels
-        yield pa.record_batch({"seen": pa.array(seen).unique()})
+        keys = _word_keys(words)[words.codes]
+        yield _seen(keys, words.previous(keys), np.repeat(rows["label"].to_numpy(), words.counts()))
+
+
+def _pair_continuations(rows: pa.RecordBatch, telling_words: np.ndarray) -> pa.RecordBatch:
+    words = letter_words(rows[TEXT])
+    known = _word_keys(words)
+    keys, labels = known[words.codes], np.repeat(rows["label"].to_numpy(), words.counts())
+    before = words.previous(keys)
+    harmless = (find(telling_words, known) < 0)[words.codes]
+    ends = harmless & words.previous(harmless)
+    return _seen(_pair_keys(before[ends], keys[ends]), words.previous(before)[ends], labels[ends])
+
+
+def _seen(keys: np.ndarray, before: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
+    seen = (keys << _CONTEXT_BITS | before % 2**_CONTEXT_BITS) << 1 | labels
+    return pa.record_batch({"seen": pa.array(seen).unique()})
 
 
 def _compared(counts: DataFrame) -> DataFrame:
@@ -103,10 +150,6 @@ def _compared(counts: DataFrame) -> DataFrame:
     return counts.withColumns({"higher_rate": F.greatest(*rates), "lower_rate": F.least(*rates), "evidence": evidence})
 
 
-def _keys(table: DataFrame) -> np.ndarray:
-    return np.unique(table.select("key").toArrow()["key"].to_numpy())
-
-
 def _word_keys(words: Words) -> np.ndarray:
     stems = pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS).dictionary_encode()
     stem_keys = (word_hashes(stems.dictionary) >> (64 - _KEY_BITS)).astype(np.int64) & ~_FORM

@@ -6,19 +6,17 @@ other words are one token, whose spelling is equally likely in both classes and
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.numeric import sigmoid
 from aislewise.llm.corpus import DOC_ID, TEXT, keyed
-from aislewise.llm.expressions import Telling, longest_expressions, telling_expressions
+from aislewise.llm.expressions import Expressions, Telling, longest_expressions, telling_expressions
 from aislewise.llm.kneser_ney import ORDER, KneserNeyModels, KneserNeyTable, fit_kneser_ney, packed_grams
-from aislewise.llm.tasks import Batches, blockwise_udf, row_blocks, share
+from aislewise.llm.tasks import blockwise_udf, share
 from aislewise.llm.words import letter_words
 from aislewise.operators.skew import Lookup
 from aislewise.schemas import require_columns
@@ -35,12 +33,12 @@ _NOMINAL_WORDS = 100
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted keys of the telling expressions, the two language models, and the prior log odds of toxic text.
+    """The telling expressions, the two language models, and the prior log odds of toxic text.
 
     Models that fit in memory are broadcast. Larger ones stay a table and are joined, which gives the same scores.
     """
 
-    vocabulary: np.ndarray
+    vocabulary: Expressions
     models: KneserNeyModels | KneserNeyTable
     prior_log_odds: float
 
@@ -66,7 +64,7 @@ class ToxicityModel:
         return measure(keyed(documents)).withColumn("score", sigmoid(evidence + self.prior_log_odds))
 
     def _measured_in_memory(self, rows: DataFrame) -> DataFrame:
-        shared = share(rows.sparkSession, (self.vocabulary, self.models))
+        shared = share(rows.sparkSession, (self.vocabulary.keys, self.models))
         measure = blockwise_udf(lambda texts: _likelihoods(*shared.value, texts), "toxic double, ordinary double")
         return rows.withColumn("likelihoods", measure(TEXT))
 
@@ -99,8 +97,8 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, telling: Telli
     texts = _distinct_texts(examples.withColumn("digest", _digest()), vocabulary)
     counts = texts.select("label", F.inline("grams")).groupBy("label", "gram").agg(F.sum("count").alias("count"))
     models = fit_kneser_ney(counts, len(vocabulary) + _OTHER_WORD)
-    if models.fits_in_memory():
-        models = models.collect(_tokens(vocabulary))
+    if vocabulary.keys is not None and models.fits_in_memory():
+        models = models.collect(_tokens(vocabulary.keys))
     toxic, ordinary = texts.selectExpr(f"count_if(label = {_TOXIC})", f"count_if(label = {_ORDINARY})").first()
     # The extra ordinary example keeps a text without any evidence when the classes are equally large.
     return ToxicityModel(vocabulary, models, float(np.log(toxic / (ordinary + 1))) if toxic and ordinary else -np.inf)
@@ -126,14 +124,10 @@ def _likelihoods(keys: np.ndarray, models: KneserNeyModels, texts: pa.Array) ->
     return pa.record_batch(means).to_struct_array()
 
 
-def _distinct_texts(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+def _distinct_texts(texts: DataFrame, vocabulary: Expressions) -> DataFrame:
     """The distinct rows, with their counted `grams` in place of the `text`, which is far larger to shuffle."""
     schema = f"{texts.drop(TEXT).schema.toDDL()}, grams array<struct<gram: array<bigint>, count: bigint>>"
-    return pin(texts.mapInArrow(partial(_count_blocks, share(texts.sparkSession, vocabulary)), schema).distinct())
-
-
-def _count_blocks(vocabulary: Broadcast, batches: Batches) -> Batches:
-    return (_count_grams(rows, vocabulary.value) for rows in row_blocks(batches, TEXT))
+    return pin(vocabulary.map_blocks(texts, _count_grams, schema).distinct())
 
 
 def _count_grams(rows: pa.RecordBatch, keys: np.ndarray) -> pa.RecordBatch:

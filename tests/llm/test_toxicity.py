@@ -6,11 +6,14 @@ from itertools import product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from aislewise.llm import queries
+from aislewise.llm.expressions import Telling, longest_expressions, telling_expressions
 from aislewise.llm.kneser_ney import DISCOUNT, KneserNeyModels, KneserNeyTable, fit_kneser_ney, packed_grams
 from aislewise.llm.toxicity import train_toxicity_model
+from aislewise.llm.words import letter_words
 from aislewise.operators.small_tables import small_table
 from aislewise.sources.tables import load
 from tests.llm.support import ODD_ROWS, counted, documents_of, kept_rows, prose
@@ -154,6 +157,17 @@ def test_a_phrase_of_harmless_words_and_ever_new_forms_of_one_stem_are_learned(s
     assert kept_rows(model.drop_toxic(documents), documents) == Counter(row for row in rows if row[0] % 4)
 
 
+def test_a_word_and_a_pair_tell_however_small_their_share_of_the_corpus(spark):
+    # Made-up words: "zork" and the phrase "vux wyt" stand in twelve toxic texts among 2.5 million other words.
+    filler = prose(1, 10_000).split()
+    rows = list(product((0, 1), [" ".join(random.Random(n).choices(filler, k=10_000)) for n in range(250)]))
+    for word in sorted(set(COMMON_WORDS))[:12]:
+        rows += [(1, f"{word} zork"), (1, f"{word} vux wyt"), (0, f"{word} vux {word} wyt")]
+    found = telling_expressions(small_table(spark, rows, "label int, text string"), Telling())
+    places = longest_expressions(letter_words(pa.array(["zork vux wyt"])), found.keys)
+    assert (places >= 0).tolist() == [True, False, True]
+
+
 def test_without_both_classes_nothing_is_toxic(spark, model):
     documents = documents_of(spark, [(1, "zork zork"), (2, None)])
     one_sided = train_toxicity_model(documents, labels_of(spark, [(1, 1)]))
