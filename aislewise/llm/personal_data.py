@@ -8,6 +8,7 @@ and a string as good as its best pattern. Trusted patterns thus reveal identifie
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,12 +83,16 @@ class Bootstrap:
     It must lead to `min_support` distinct known identifiers. The mean trust of all the distinct strings that it leads
     to, with one untrusted string added for caution, is its confidence. And of all the places in the corpus where its
     words stand, `min_specificity` must be next to an identifier-like string, which rules out words such as "the".
+
+    Scoring repeats until no string is new and no trust moves by more than `tolerance`. Trust only rises and stays below
+    1, so that always happens. A caller who wants to stop sooner sets `iterations`; with 0, only seeds are found.
     """
 
-    iterations: int = 3
+    iterations: int | None = None
     min_support: int = 3
     min_confidence: float = 0.5
     min_specificity: float = 0.25
+    tolerance: float = 1e-6
 
 
 def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -193,8 +198,7 @@ def _discover(candidates: DataFrame, graph: DataFrame, bootstrap: Bootstrap) ->
     seeds = candidates.where("on_seed").select("value", F.lit(1.0).alias("seed_trust")).distinct()
     graph = pin(Lookup(seeds.join(graph.select("value").distinct(), "value"), ["value"]).attach_to(graph))
     found = Lookup(graph.selectExpr("value", "seed_trust AS trust").limit(0), ["value"])
-    known = 0
-    for _ in range(bootstrap.iterations):
+    for _ in islice(count(), bootstrap.iterations):
         trust = F.coalesce("seed_trust", "trust")
         scores = [F.count(trust).alias("support"), (F.sum(trust) / (F.count("*") + 1)).alias("confidence")]
         patterns = found.attach_to(graph).groupBy("side", "phrase").agg(*scores)
@@ -202,8 +206,9 @@ def _discover(candidates: DataFrame, graph: DataFrame, bootstrap: Bootstrap) ->
             (F.col("support") >= bootstrap.min_support) & (F.col("confidence") >= bootstrap.min_confidence)
         )
         extracted = Lookup(trusted, ["side", "phrase"]).attach_to(graph, "inner")
+        earlier = found.table.withColumnRenamed("trust", "earlier_trust")
         found = Lookup(extracted.groupBy("value").agg(F.max("confidence").alias("trust")), ["value"])
-        known, known_before = found.table.count(), known
-        if known == known_before:
+        moved = F.isnull("earlier_trust") | (F.col("trust") - F.col("earlier_trust") > bootstrap.tolerance)
+        if found.table.join(earlier, "value", "left").where(moved).isEmpty():
             break
     return found

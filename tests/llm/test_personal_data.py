@@ -79,5 +79,13 @@ def test_later_iterations_learn_from_discoveries_but_not_from_common_words_or_co
     assert set(discovered(large, forum())) == {"handle_0", "handle_1", "handle_2", "(555) 010-0142"}
 
 
+def test_scoring_goes_on_while_trust_rises_although_nothing_new_is_found(spark):
+    # "signed" scores 0.36, 0.468 and 0.5004 in the second to fourth iteration.
+    texts = [f"reach user{n}@example.org" for n in range(6)] + ["signed late_comer"]
+    texts += [f"{word} handle_{n}" for word in ("reach", "signed") for n in range(3)]
+    expected = {f"handle_{n}": 6 / 7 for n in range(3)} | {"late_comer": 9 / 14}
+    assert discovered(spark, texts) == pytest.approx(expected, abs=1e-5)
+
+
 def test_an_empty_table(spark):
     assert find_personal_data(documents_of(spark, [])).collect() == []
