@@ -15,14 +15,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.llm.arrays import find, scatter
 from aislewise.llm.corpus import TEXT, TEXT_KEY
 from aislewise.llm.tasks import Batches, row_blocks, share
 from aislewise.llm.words import Words, letter_words, word_hashes
-from aislewise.operators.skew import Lookup
+from aislewise.operators.skew import Lookup, heavy_keys
 from aislewise.workspace import pin
 
 _STEM_LETTERS = 5
@@ -32,6 +32,8 @@ _KEY_BITS = 62 - _CONTEXT_BITS
 # A word's key is that of its stem, but for these low bits, which are never all zero.
 _FORM = 2**12 - 1
 _CLASSES = ("in_class_0", "in_class_1")
+# This share of the rows tells which pairs must be spread over tasks. The counts themselves are of all rows.
+_LOAD_SAMPLE = 0.01
 
 _BlockFunction = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
 
@@ -75,11 +77,11 @@ class Expressions:
 def telling_expressions(examples: DataFrame, rule: Telling) -> Expressions:
     """All the expressions that tell apart rows of a 0/1 `label` and a whole `text`."""
     tells = (F.col("evidence") >= rule.min_evidence) & (F.col("higher_rate") >= rule.min_ratio * F.col("lower_rate"))
-    words = _compared(_continuation_counts(examples.mapInArrow(_word_continuations, "seen bigint")))
+    words = _compared(pin(_continuation_counts(examples.mapInArrow(_word_continuations, "seen bigint"))))
     stem = F.col("key").bitwiseAND(~_FORM).alias("key")
-    stems = _compared(words.where(~tells).groupBy(stem).agg(*[F.sum(name).alias(name) for name in _CLASSES]))
+    stems = _compared(pin(words.where(~tells).groupBy(stem).agg(*[F.sum(name).alias(name) for name in _CLASSES])))
     seen_pairs = Expressions(words.where(tells)).map_blocks(examples, _pair_continuations, "seen bigint")
-    pairs = _compared(_continuation_counts(seen_pairs))
+    pairs = _compared(_pair_counts(seen_pairs))
     return Expressions(words.union(stems).union(pairs).where(tells))
 
 
@@ -112,10 +114,29 @@ def _candidates(batches: Batches) -> Batches:
             yield pa.record_batch({TEXT_KEY: owners, "key": kind})
 
 
+def _seen_key() -> Column:
+    return F.shiftright("seen", _CONTEXT_BITS + 1)
+
+
+def _tallies() -> list[Column]:
+    return [F.count_if(F.col("seen") % 2 == label).alias(name) for label, name in enumerate(_CLASSES)]
+
+
 def _continuation_counts(seen: DataFrame) -> DataFrame:
     """Per `key` and class, the number of distinct words that it was `seen` after."""
-    tallies = [F.count_if(F.col("seen") % 2 == label).alias(name) for label, name in enumerate(_CLASSES)]
-    return seen.distinct().groupBy(F.shiftright("seen", _CONTEXT_BITS + 1).alias("key")).agg(*tallies)
+    return seen.distinct().groupBy(_seen_key().alias("key")).agg(*_tallies())
+
+
+def _pair_counts(seen: DataFrame) -> DataFrame:
+    """The continuation counts of keys that are mostly rare, so that pre-aggregating would hardly shrink a shuffle.
+
+    One shuffle by key serves both to drop repeats and to count. Only heavy keys take a shuffle for each.
+    """
+    heavy = heavy_keys(seen.select(_seen_key().alias("key")), ["key"], _LOAD_SAMPLE)
+    same_key = _seen_key() == F.col("key")
+    rare = seen if heavy is None else seen.join(heavy, same_key, "left_anti")
+    counts = rare.repartition(_seen_key()).withColumn("key", _seen_key()).distinct().groupBy("key").agg(*_tallies())
+    return counts if heavy is None else counts.union(_continuation_counts(seen.join(heavy, same_key, "left_semi")))
 
 
 def _word_continuations(batches: Batches) -> Batches:
@@ -141,10 +162,14 @@ def _seen(keys: np.ndarray, before: np.ndarray, labels: np.ndarray) -> pa.Record
 
 
 def _compared(counts: DataFrame) -> DataFrame:
-    """Add the higher and the lower of each key's rates in the two classes, and its G statistic as `evidence`."""
-    counts = pin(counts)
-    totals = [total or 0 for total in counts.agg(*map(F.sum, _CLASSES)).first()]
-    rates = [F.try_divide(name, F.lit(total)) for name, total in zip(_CLASSES, totals)]
+    """Add the higher and the lower of each key's rates in the two classes, and its G statistic as `evidence`.
+
+    The totals are part of the same plan and read the same shuffle, so the counts need not be stored.
+    """
+    sums = {f"all_{name}": F.sum(name) for name in _CLASSES}
+    counts = counts.crossJoin(F.broadcast(counts.agg(*[total.alias(name) for name, total in sums.items()])))
+    totals = [F.col(name) for name in sums]
+    rates = [F.try_divide(name, total) for name, total in zip(_CLASSES, totals)]
     pooled_rate = sum(map(F.col, _CLASSES)) / sum(totals)
     evidence = sum(2 * F.col(name) * F.zeroifnull(F.log(rate / pooled_rate)) for name, rate in zip(_CLASSES, rates))
     return counts.withColumns({"higher_rate": F.greatest(*rates), "lower_rate": F.least(*rates), "evidence": evidence})

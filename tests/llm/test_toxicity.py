@@ -10,13 +10,15 @@ import pyarrow as pa
 import pytest
 
 from aislewise.llm import queries
-from aislewise.llm.expressions import Telling, longest_expressions, telling_expressions
+from aislewise.llm.expressions import Telling, _compared, _pair_counts, longest_expressions, telling_expressions
 from aislewise.llm.kneser_ney import DISCOUNT, KneserNeyModels, KneserNeyTable, fit_kneser_ney, packed_grams
 from aislewise.llm.toxicity import train_toxicity_model
 from aislewise.llm.words import letter_words
 from aislewise.operators.small_tables import small_table
+from aislewise.session import HEAVY_KEY_ROWS
 from aislewise.sources.tables import load
 from tests.llm.support import ODD_ROWS, counted, documents_of, kept_rows, prose
+from tests.support import session_with
 
 # Made-up insults for the test.
 INSULTS = ("zork", "quux", "wozzy")
@@ -168,6 +170,19 @@ def test_a_word_and_a_pair_tell_however_small_their_share_of_the_corpus(spark):
     assert (places >= 0).tolist() == [True, False, True]
 
 
+@pytest.mark.parametrize(("heavy_rows", "shuffles"), [(20_000, 1), (1000, 3)], ids=["all_rare", "one_heavy"])
+def test_rare_pairs_are_counted_exactly_in_one_shuffle_that_also_gives_the_totals(spark, heavy_rows, shuffles):
+    session = session_with(spark, {HEAVY_KEY_ROWS: str(heavy_rows)})
+    # Pair 0 follows 3,000 words and each other pair three, a third of them in class 1. Every row comes twice.
+    numbers = session.range(12_000).selectExpr("id % 6000 AS n")
+    seen = numbers.selectExpr("shiftleft(if(n < 3000, 0, n div 3), 23) + 2 * n + int(n % 3 = 0) AS seen")
+    pairs = _compared(_pair_counts(seen))
+    found = {row.key: (row.in_class_0, row.in_class_1, row.higher_rate) for row in pairs.collect()}
+    assert found == {0: (2000, 1000, 0.5)} | dict.fromkeys(range(1000, 2000), (2, 1, 1 / 2000))
+    steps = pairs._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0].splitlines()
+    assert sum("- Exchange hashpartitioning" in step for step in steps) == shuffles
+
+
 def test_without_both_classes_nothing_is_toxic(spark, model):
     documents = documents_of(spark, [(1, "zork zork"), (2, None)])
     one_sided = train_toxicity_model(documents, labels_of(spark, [(1, 1)]))
