@@ -1,5 +1,8 @@
 """The learners on a small table with a planted rule."""
 
+import cProfile
+import pstats
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 from aislewise.evaluation.metrics import evaluate
 from aislewise.models.inputs import Preprocessor, TrainingSet
 from aislewise.models.linear import LinearLearner
-from aislewise.models.network import Architecture, NetworkLearner
+from aislewise.models.network import Architecture, NetworkLearner, _ShardTrainer
 from aislewise.models.purchase_model import PurchaseModel
 from aislewise.models.selection import correlated_with_earlier
 from aislewise.models.trees import BoostedLearner, forest_importances
@@ -116,6 +119,39 @@ def test_network_gradient_matches_finite_differences():
     assert np.append(of_embedding, of_layers) == pytest.approx(slopes, abs=1e-6)
 
 
+def shard_trainer(training, batch_size, dropout):
+    network = Architecture(training.preprocessor.width, training.preprocessor.sizes, 8, (128, 64, 32))
+    trainer = _ShardTrainer(network, 1.0, batch_size, learning_rate=0.01, weight_decay=0.1, dropout=dropout, seed=0)
+    return trainer, np.outer([1, 0, 0], network.initial_weights(0))
+
+
+def test_a_mini_batch_takes_few_calls(training):
+    trainer, start = shard_trainer(training, batch_size=32, dropout=0.2)
+    batches = training.rows.toArrow().to_batches()
+    with cProfile.Profile() as profile:
+        summed_steps, users, _ = trainer.run(start, 0, 0, iter(batches))[-3:]
+    assert (users, summed_steps / users) == (2000, 63)
+    assert pstats.Stats(profile).total_calls / 63 < 100
+
+
+def test_steps_follow_adam_when_users_share_category_vectors(training):
+    trainer, state = shard_trainer(training, batch_size=2000, dropout=0)
+    network, table = trainer.network, training.rows.toArrow()
+    labels, inputs, codes = (np.array(table[name].to_pylist()) for name in ("purchased", "inputs", "codes"))
+    looked_up = network.embedding_rows(codes)
+    for step in (1, 2, 3):
+        weights, mean, square = state
+        signals = network.forward(weights, inputs, looked_up)
+        errors = (1 / (1 + np.exp(-signals[-1].ravel())) - labels) / 2000
+        of_vectors, of_layers = network.gradient(weights, signals, [1] * 3, errors)
+        gradient = np.append(np.eye(sum(network.sizes) + 1)[looked_up.ravel()].T @ of_vectors, of_layers) + weights / 10
+        state = trainer.run(state, step - 1, 0, iter(table.to_batches()))[:-3].reshape(3, -1) / 2000
+        assert state[1] == pytest.approx(0.9 * mean + 0.1 * gradient, abs=1e-6)
+        assert state[2] == pytest.approx(0.999 * square + 0.001 * gradient**2, rel=1e-3, abs=1e-10)
+        rate = 0.01 * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        assert state[0] == pytest.approx(weights - rate * state[1] / (state[2] ** 0.5 + 1e-8), abs=1e-6)
+
+
 @pytest.mark.parametrize("settings", [{}, {BROADCAST_BYTES: "0"}], ids=["pairs_fetched", "pairs_in_spark"])
 def test_collinear_inputs_get_the_smallest_coefficients(spark, users, settings):
     """One input repeats another, one repeats a category's own column, and one category follows from another."""
