@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 
 from aislewise.errors import MissingColumnsError
 from aislewise.features.profile import favourite_values, user_profile
+from aislewise.models.inputs import TrainingSet
 from aislewise.models.linear import LinearLearner
 from aislewise.models.network import NetworkLearner
 from aislewise.models.trees import BoostedLearner
 from aislewise.plans.backtest import backtest
-from aislewise.plans.comparison import tune_models
+from aislewise.plans.comparison import tune_models, write_all_predictions
 from aislewise.plans.evaluation import evaluate_predictions
 from aislewise.plans.selection import select_features
 from aislewise.plans.training import train_by_type, train_model
@@ -220,6 +222,22 @@ def test_tuned_thresholds_and_bins_match_brute_force(spark, shop, tmp_path):
         assert run.bin_buyer_share.tolist() == pytest.approx(run.groupby("bin_id").actual.transform("mean").tolist())
 
 
+def watched(owner, method):
+    return patch.object(owner, method, wraps=getattr(owner, method))
+
+
+def test_all_feature_stages_share_one_layout(spark, shop, tmp_path):
+    output = table_path(str(tmp_path), "predictions")
+    with watched(TrainingSet, "build") as layouts:
+        predictions = write_all_predictions(spark, *user_table_paths(shop), output, [LinearLearner()])
+    assert layouts.call_count == 1
+    train, held_out = sides(shop)
+    slopes, intercept = least_squares(standardised(train, train, BASELINE_FEATURES), train.purchased)
+    expected = np.clip(standardised(held_out, train, BASELINE_FEATURES) @ slopes + intercept, 0, 1)
+    found = rows(predictions.where("feature_set = 'baseline'").select("user_id", "pred_score"))
+    assert [score for _, score in found] == pytest.approx(expected, abs=1e-8)
+
+
 def test_all_learners_take_their_inputs_by_column_type(spark, shop, tmp_path):
     raw, users = load(spark, shop, "raw_events"), f"{tmp_path}/users.parquet"
     favourites = favourite_values(raw, {"brand": "top brand", "category_code": "top.code"})

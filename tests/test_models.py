@@ -89,6 +89,18 @@ def test_network_training_ignores_how_its_input_is_stored(users, training):
     assert first.weights == pytest.approx(second.weights)
 
 
+@pytest.mark.parametrize(
+    ("numeric", "categorical"), [(("constant", "signal"), ("region",)), (("noise",), ()), ((), ("kind", "region"))]
+)
+def test_a_restricted_training_set_equals_one_built_anew(users, training, numeric, categorical):
+    features = FeatureSet("fewer", numeric, categorical)
+    restricted = training.restricted_to(features)
+    rebuilt = TrainingSet.build(training_users(users), training.preprocessor.restricted_to(features))
+    assert restricted.rows.rdd.glom().collect() == rebuilt.rows.rdd.glom().collect()
+    assert (restricted.shards, restricted.classes) == (rebuilt.shards, rebuilt.classes)
+    assert restricted.preprocessor.columns == features.columns
+
+
 def test_the_number_of_shards_is_a_setting_that_is_saved_with_the_model(spark, users, tmp_path):
     with changed_settings(spark, {TRAINING_SHARDS: "3"}):
         training = TrainingSet.build(users, Preprocessor.fit(users, FeatureSet("only_kind", (), ("kind",))))
