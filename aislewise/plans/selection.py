@@ -43,17 +43,17 @@ def select_features(
 
         correlated = {row.feature for row in correlated_with_earlier(train, present).collect() if row.dropped}
         distinct = FeatureSet("distinct", tuple(name for name in present if name not in correlated))
-        preprocessor = Preprocessor.fit(train, distinct)
-        sparse = fit_sparse_logistic(TrainingSet.build(train, preprocessor))
+        training = TrainingSet.build(train, Preprocessor.fit(train, distinct))
+        sparse = fit_sparse_logistic(training)
 
-        chosen = preprocessor.restricted_to(FeatureSet("selected", sparse.selected))
-        importances = forest_importances(TrainingSet.build(train, chosen)) if sparse.selected else {}
+        chosen = training.restricted_to(FeatureSet("selected", sparse.selected))
+        importances = forest_importances(chosen) if sparse.selected else {}
 
         outcome = [
             (name, name in correlated, sparse.coefficients.get(name), name in sparse.selected, importances.get(name))
             for name in present
         ]
-        matrix = [USER, LABEL, *chosen.scaler.scaled_columns()]
+        matrix = [USER, LABEL, *chosen.preprocessor.scaler.scaled_columns()]
         report = {
             "features": small_table(spark, outcome, _OUTCOME),
             "missing_candidates": small_table(spark, [(name,) for name in missing], "feature string"),

@@ -241,6 +241,15 @@ def test_all_feature_stages_share_one_layout(spark, shop, tmp_path):
     assert [score for _, score in found] == pytest.approx(expected, abs=1e-8)
 
 
+def test_the_forest_reuses_the_layout_of_the_sparse_fit(spark, shop, tmp_path):
+    candidates = ["zero_price_ratio", "total_carts", "total_views"]
+    with watched(TrainingSet, "build") as layouts:
+        report = select_features(spark, *user_table_paths(shop), str(tmp_path), candidates=candidates)
+    importances = dict(report["features"].where("selected").select("feature", "importance").collect())
+    assert max(importances, key=importances.get) == "total_carts" and sum(importances.values()) == pytest.approx(1)
+    assert layouts.call_count == 1
+
+
 def test_all_learners_take_their_inputs_by_column_type(spark, shop, tmp_path):
     raw, users = load(spark, shop, "raw_events"), f"{tmp_path}/users.parquet"
     favourites = favourite_values(raw, {"brand": "top brand", "category_code": "top.code"})
