@@ -144,6 +144,24 @@ def test_odd_users_are_all_scored_and_the_report_matches_the_predictions(spark,
     assert report["metrics"].first().roc_auc == pytest.approx(roc_auc(held_out.purchased, [row[2] for row in found]))
 
 
+def test_no_user_table_stays_cached_while_the_trees_are_fitted(spark, odd_shop, tmp_path):
+    def stored():
+        return {rdd.id() for rdd in spark._jsc.getPersistentRDDs().values()}
+
+    earlier, held, fit = stored(), [], BoostedLearner.fit
+
+    def observed_fit(learner, training):
+        held.append(stored() - earlier)
+        return fit(learner, training)
+
+    profile, behavior = user_table_paths(odd_shop)
+    with patch.object(BoostedLearner, "fit", observed_fit):
+        report = train_model(spark, BoostedLearner(trees=1, depth=1), profile, str(tmp_path), behavior=behavior)
+    assert held == [set()]
+    _, held_out = sides(odd_shop)
+    assert [row[0] for row in rows(report["predictions"])] == held_out.user_id.tolist()
+
+
 def test_selection_study(spark, shop, tmp_path):
     train, _ = sides(shop)
     paths = user_table_paths(shop)
